@@ -33,7 +33,9 @@ def apply_snapshots(state: DataFrame, batch: DataFrame) -> DataFrame:
     rows = rows.withColumn("_o", order)
     # Same account and end date: only the last one stays.
     w_same = Window.partitionBy("acct_name", "month_end_date")
-    rows = rows.where(F.col("_o") == F.max("_o").over(w_same)).dropDuplicates(["acct_name", "month_end_date", "_o"])
+    rows = (rows.withColumn("_last", F.max("_o").over(w_same))
+            .where(F.col("_o") == F.col("_last")).drop("_last")
+            .dropDuplicates(["acct_name", "month_end_date", "_o"]))
     # A mid-month row is removed by any later row covering its month.
     covers = rows.groupBy("acct_name", F.trunc(F.date_sub("month_end_date", 1), "month").alias("_m")) \
         .agg(F.max("_o").alias("_last_cover"))
@@ -43,7 +45,7 @@ def apply_snapshots(state: DataFrame, batch: DataFrame) -> DataFrame:
     removed = (F.dayofmonth("month_end_date") != 1) & F.coalesce(F.col("_last_cover") > F.col("_o"), F.lit(False))
     return joined.where(~removed).select(
         "acct_name", "month_end_date", "loaded_at",
-        F.when(F.col("loaded_at").isNotNull(), strip_item_nulls(F.col("usage_payload"))).alias("usage_payload"))
+        strip_item_nulls(F.col("usage_payload")).alias("usage_payload"))
 
 
 def start_snapshot_stream(spark: SparkSession, source_dir: str, pattern: str,

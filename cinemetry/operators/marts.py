@@ -35,6 +35,10 @@ EXTENSION_ONLY_COLUMNS = (
     "yrs_residence",
 )
 
+# The movie catalogue is bounded by the number of titles, not by sales.
+MAX_CATALOGUE_ROWS = 1_000_000
+
+
 def build_customer(contact: DataFrame, extension: DataFrame) -> DataFrame:
     """37-column customer table: contact columns plus the extension's others."""
     ext = extension.select("cust_id", *EXTENSION_ONLY_COLUMNS)
@@ -58,19 +62,22 @@ def sales_dashboard(sales: DataFrame, contact: DataFrame, extension: DataFrame,
         list_text("cast", lead="", trail="").alias("cast"),
         (count_text("awards", "Academy Award")).alias("academy_awards"),
         (count_text("nominations", "Academy Award")).alias("academy_nominations"))
+    movie_cols = bounded_broadcast(movie_cols, MAX_CATALOGUE_ROWS)
     ext = extension.select("cust_id", "education", "gender", "household_size",
                            "job_type", "income_level", "segment_id",
                            age_band("age").alias("age_range"))
     cont = contact.select("cust_id", "last_name", "first_name", "country", "city")
     seg = bounded_broadcast(segment.select("segment_id", F.col("short_name").alias("customer_segment")))
     gen = bounded_broadcast(genre.select("genre_id", F.col("name").alias("genre")))
+    # Customer attributes are joined to each other first (both sides keyed by
+    # cust_id), so the fact is shuffled once, on cust_id; genres and movies
+    # are bounded and broadcast.
+    cust = ext.join(cont, "cust_id").join(seg, "segment_id")
     joined = (sales.select("cust_id", "genre_id", "movie_id", "day_id",
                            actual_price().alias("sales"))
               .join(gen, "genre_id")
-              .join(ext, "cust_id")
-              .join(cont, "cust_id")
-              .join(seg, "segment_id")
-              .join(movie_cols, "movie_id"))
+              .join(movie_cols, "movie_id")
+              .join(cust, "cust_id"))
     return joined.select(
         "last_name", "first_name", "customer_segment", "education", "gender",
         "household_size", "job_type", "income_level", "age_range", "country",

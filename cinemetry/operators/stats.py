@@ -99,7 +99,8 @@ def summary_stats(df: DataFrame, columns) -> DataFrame:
         values = df.select(F.col(c).cast("double").alias("value")).where(F.col("value").isNotNull())
         median = exact_median(values, nn)
         mean = head[f"{c}__mean"]
-        out.append((c, head["rows"], nn, None if mean is None else int(mean),
+        # With no values every statistic but the row count is NULL.
+        out.append((c, head["rows"], nn or None, None if mean is None else int(mean),
                     head[f"{c}__min"], head[f"{c}__max"], median))
     schema = ("column_name string, rows long, non_null long, mean_trunc long, "
               "min double, max double, median double")

@@ -37,11 +37,11 @@ def apply_snapshots(state: DataFrame, batch: DataFrame) -> DataFrame:
             .where(F.col("_o") == F.col("_last")).drop("_last")
             .dropDuplicates(["acct_name", "month_end_date", "_o"]))
     # A mid-month row is removed by any later row covering its month.
-    covers = rows.groupBy("acct_name", F.trunc(F.date_sub("month_end_date", 1), "month").alias("_m")) \
+    covers = rows.groupBy(F.col("acct_name").alias("_acct"),
+                          F.trunc(F.date_sub("month_end_date", 1), "month").alias("_m")) \
         .agg(F.max("_o").alias("_last_cover"))
-    joined = rows.join(covers, (rows["acct_name"] == covers["acct_name"])
-                       & (F.trunc(rows["month_end_date"], "month") == covers["_m"]), "left") \
-        .drop(covers["acct_name"])
+    joined = rows.join(covers, (F.col("acct_name") == F.col("_acct"))
+                       & (F.trunc(F.col("month_end_date"), "month") == F.col("_m")), "left")
     removed = (F.dayofmonth("month_end_date") != 1) & F.coalesce(F.col("_last_cover") > F.col("_o"), F.lit(False))
     return joined.where(~removed).select(
         "acct_name", "month_end_date", "loaded_at",

@@ -97,7 +97,8 @@ def corpus_size(corpus: DataFrame) -> int:
 
 def score_queries(queries: DataFrame, elem_toks: DataFrame, n_docs: int,
                   exclude_self: bool = False,
-                  candidates: DataFrame | None = None) -> DataFrame:
+                  candidates: DataFrame | None = None,
+                  matches: DataFrame | None = None) -> DataFrame:
     """Score movies against queries; keeps score > 0.
 
     ``queries``: (query_id, field, ptoks, weight, grp).  A match is worth
@@ -105,8 +106,9 @@ def score_queries(queries: DataFrame, elem_toks: DataFrame, n_docs: int,
     rounded to thousandths first.  Each group counts its best match and the
     score is the sum over groups.  ``candidates`` (query_id, movie_id)
     limits the scored pairs; ``exclude_self`` drops movie_id == query_id.
+    ``matches`` may pass phrase matches already computed for these queries.
     """
-    matches = phrase_matches(elem_toks, queries)
+    matches = matches if matches is not None else phrase_matches(elem_toks, queries)
     dfs = matches.groupBy("field", "ptoks").agg(F.count(F.lit(1)).alias("df"))
     idf = dfs.select("field", "ptoks", F.round(
         1 + F.log10(F.lit(float(n_docs)) / F.col("df")), 3).cast("decimal(12,3)").alias("idf"))
@@ -209,7 +211,7 @@ def similar_movies_batch(corpus: DataFrame, k: int = 10) -> DataFrame:
     return top_k(scored, k).select(F.col("query_id").alias("seed_id"), "rank", "movie_id", "score")
 
 
-def similar_movies_approx(corpus: DataFrame, k: int = 10, max_df_fraction: float = 0.05) -> DataFrame:
+def similar_movies_approx(corpus: DataFrame, k: int = 10, max_df_fraction: float = 0.2) -> DataFrame:
     """Approximate top k for every seed: candidates only via uncommon phrases.
 
     Pairs are proposed only through phrases held by at most
@@ -227,7 +229,8 @@ def similar_movies_approx(corpus: DataFrame, k: int = 10, max_df_fraction: float
     candidates = (queries.join(rare_matches, ["field", "ptoks"])
                   .where(F.col("movie_id") != F.col("query_id"))
                   .select("query_id", "movie_id").distinct())
-    scored = score_queries(queries, elem_toks, n, exclude_self=True, candidates=candidates)
+    scored = score_queries(queries, elem_toks, n, exclude_self=True, candidates=candidates,
+                           matches=matches)
     return top_k(scored, k).select(F.col("query_id").alias("seed_id"), "rank", "movie_id", "score")
 
 

@@ -11,7 +11,7 @@ from cinemetry.config import ANCHOR_MONTH, DEFAULT_SEED
 from cinemetry.operators import activity, churn, marts, model
 from cinemetry.operators.relational import keyed_sample, not_in
 from cinemetry.session import fresh_path, table_path
-from cinemetry.sources.sinks import (months_filter, replace_table,
+from cinemetry.sources.sinks import (replace_table, select_months,
                                      write_month_partitioned)
 from cinemetry.sources.tables import Tables
 
@@ -131,7 +131,13 @@ def move_sales_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_in_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales of November and December 2020, read through month partitions."""
+    """Sales of November and December 2020, read through month partitions.
+
+    The fact is stored partitioned by month_start; the filter names both the
+    day range and the partition values, so only two partitions are listed
+    and read.
+    """
     t = Tables(spark, data_dir)
     months = [dt.date(2020, 11, 1), dt.date(2020, 12, 1)]
-    return t.custsales.where(months_filter("day_id", months))
+    stored = write_month_partitioned(t.custsales, table_path(spark, "custsales_by_month"))
+    return select_months(stored, months).select(*churn.SALES_COLUMNS)

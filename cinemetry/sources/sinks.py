@@ -66,3 +66,13 @@ def months_filter(ts: str, months) -> F.Column:
         one = (F.col(ts) >= F.lit(m).cast("timestamp_ntz")) & (F.col(ts) < F.lit(nxt).cast("timestamp_ntz"))
         cond = one if cond is None else cond | one
     return cond
+
+
+def select_months(fact: DataFrame, months, ts: str = "day_id") -> DataFrame:
+    """Rows of the given calendar months from a month-partitioned fact.
+
+    The month_start predicate prunes partitions; the day range keeps the
+    meaning exact for rows of old history sharing one partition.
+    """
+    starts = [F.lit(m) for m in months]
+    return fact.where(F.col("month_start").isin(*starts) & months_filter(ts, months))

@@ -22,6 +22,12 @@ def duckdb_rows(data_dir: str, sql: str):
 
 
 def _norm(v):
+    if hasattr(v, "asDict"):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, decimal.Decimal):
         return float(v)
     if isinstance(v, float):
@@ -32,7 +38,7 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    return tuple((x is None, str(type(x)), repr(x)) for x in row)
 
 
 def normalised(rows):

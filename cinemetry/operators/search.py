@@ -239,3 +239,26 @@ def similar_movies_json(similar: DataFrame) -> DataFrame:
     obj = F.struct("score", "movie_id", "title")
     agg = similar.groupBy().agg(F.sort_array(F.collect_list(F.struct("rank", obj.alias("o")))).alias("a"))
     return agg.select(F.to_json(F.transform("a", lambda e: e["o"])).alias("similar"))
+
+
+def register_similar_movies_function(spark, corpus: DataFrame, batch: DataFrame,
+                                     name: str = "similar_movies") -> None:
+    """Register a SQL table function ``name(seed_id => ..., seed_title => ...)``.
+
+    The function looks up the precomputed top-k of every seed (``batch``,
+    as returned by :func:`similar_movies_batch`), so each call is a small
+    filtered read.  A title seed takes the lowest movie_id with that exact
+    title; an unknown seed returns no rows.
+    """
+    batch.join(corpus.select("movie_id", "title"), "movie_id").createOrReplaceTempView(f"{name}_ranked")
+    corpus.select("movie_id", "title").createOrReplaceTempView(f"{name}_titles")
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION {name}(seed_id BIGINT DEFAULT NULL,
+                                                   seed_title STRING DEFAULT NULL)
+        RETURNS TABLE (rank INT, movie_id BIGINT, title STRING, score DOUBLE)
+        RETURN SELECT r.rank, r.movie_id, r.title, r.score
+        FROM {name}_ranked r
+        JOIN (SELECT min(t.movie_id) AS seed FROM {name}_titles t
+              WHERE (seed_id IS NOT NULL AND t.movie_id = seed_id)
+                 OR (seed_id IS NULL AND t.title = seed_title)) k
+        ON r.seed_id = k.seed""")

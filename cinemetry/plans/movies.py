@@ -97,3 +97,17 @@ def similar_movies_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_movies_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.similar_movies_json(similar_movies(spark, data_dir))
+
+
+def register_similar_movies_function(spark: SparkSession, data_dir: str,
+                                     name: str = "similar_movies") -> DataFrame:
+    """Store every seed's top ten and register the SQL table function ``name``.
+
+    Afterwards ``SELECT * FROM similar_movies(seed_id => 17)`` or
+    ``similar_movies(seed_title => 'Wild')`` works in Spark SQL.  Returns the
+    stored all-seeds table.
+    """
+    corpus = _corpus(spark, data_dir)
+    stored = replace_table(search.similar_movies_batch(corpus), table_path(spark, "similar_movies"))
+    search.register_similar_movies_function(spark, corpus, stored, name)
+    return stored

@@ -95,3 +95,65 @@ def test_exact_median_by_selection(spark):
     even = values[:-1]
     df2 = spark.createDataFrame([(v,) for v in even], "value double")
     assert stats.exact_median(df2, len(even)) == statistics.median(even)
+
+
+def test_table_function_matches_direct_ranking(spark, sf001):
+    from cinemetry.plans import movies as movie_jobs
+    movie_jobs.register_similar_movies_function(spark, sf001)
+    corpus = movies.corpus(read_table(spark, sf001, "movie_docs"))
+    direct = [tuple(r) for r in search.similar_movies(corpus, movie_id=17).collect()]
+    via_sql = [tuple(r) for r in spark.sql("SELECT * FROM similar_movies(seed_id => 17) ORDER BY rank").collect()]
+    assert sorted(direct) == via_sql
+    title = corpus.where("movie_id = 17").first().title
+    by_title = [tuple(r) for r in spark.sql(
+        f"SELECT * FROM similar_movies(seed_title => '{title}') ORDER BY rank").collect()]
+    lowest = corpus.where(F.col("title") == title).agg(F.min("movie_id")).first()[0]
+    if lowest == 17:
+        assert by_title == via_sql
+    assert spark.sql("SELECT * FROM similar_movies(seed_id => -1)").count() == 0
+
+
+def test_similar_movies_equal_direct_scoring(spark, sf001):
+    corpus = movies.corpus(read_table(spark, sf001, "movie_docs"))
+    rows = corpus.collect()
+    seed = next(r for r in rows if r.movie_id == 17)
+
+    def elems(r, f):
+        if f == "year":
+            return [] if r.year is None else [str(r.year)]
+        if f == "title":
+            return [] if r.title is None else [r.title]
+        if f == "crew":
+            return [n for e in (r.crew or []) for n in (e.names or [])]
+        return list(getattr(r, f) or [])
+
+    def tf(r, f, p):
+        return sum(sum(1 for i in range(len(toks(e)) - len(p) + 1) if toks(e)[i:i + len(p)] == p)
+                   for e in elems(r, f))
+
+    query = []
+    if seed.year is not None:
+        for off, w in ((-2, .05), (-1, .1), (0, .2), (1, .1), (2, .04)):
+            query.append(("year", toks(str(seed.year + off)), w, "year"))
+    if seed.title:
+        query.append(("title", toks(seed.title), 1.0, "title"))
+    for f in ("genre", "cast", "crew"):
+        for i, e in enumerate(elems(seed, f)):
+            query.append((f, toks(e), 1.0, f"{f}{i}"))
+    query = [q for q in query if q[1]]
+    N = len(rows)
+    scores = {}
+    for f, p, w, g in query:
+        df = sum(1 for r in rows if tf(r, f, p) > 0)
+        if not df:
+            continue
+        idf = round(1 + math.log10(N / df) + 1e-12, 3)
+        for r in rows:
+            v = w * tf(r, f, p) * idf
+            if v > 0 and r.movie_id != 17:
+                best = scores.setdefault(r.movie_id, {})
+                best[g] = max(best.get(g, 0), v)
+    ranked = sorted(((sum(g.values()), m) for m, g in scores.items()), key=lambda x: (-round(x[0], 9), x[1]))[:10]
+    got = search.similar_movies(corpus, movie_id=17).orderBy("rank").collect()
+    assert [r.movie_id for r in got] == [m for _, m in ranked]
+    assert all(abs(r.score - s) < 1e-9 for r, (s, _) in zip(got, ranked))

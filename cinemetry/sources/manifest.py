@@ -104,8 +104,8 @@ def load_warehouse(spark: SparkSession, data_dir: str, target: str,
     manifest = manifest if manifest is not None else read_table(spark, data_dir, "dataset_manifest")
     entries = [r.asDict() for r in manifest.collect()]
     loaded: dict[str, DataFrame] = {}
-    report = []
-    for entry in load_order(entries):
+    ordered = load_order(entries)
+    for entry in ordered:
         name = entry["table_name"].upper()
         if entry["source_uri"]:
             df = _read_source(spark, data_dir, entry)
@@ -115,17 +115,20 @@ def load_warehouse(spark: SparkSession, data_dir: str, target: str,
             raise ValueError(f"no source or derivation for {name}")
         path = f"{target.rstrip('/')}/{name.lower()}"
         df.write.mode("overwrite").parquet(path)
-        stored = spark.read.parquet(path)
         spark.sql(f"DROP TABLE IF EXISTS {name.lower()}")
         spark.catalog.createTable(name.lower(), path=path, source="parquet")
-        loaded[name] = stored
+        loaded[name] = spark.read.parquet(path)
+    # Constraints are checked once every dataset is stored, so a foreign key
+    # may reference a dataset loaded later in the same step.
+    report = []
+    for entry in ordered:
+        name = entry["table_name"].upper()
+        stored = loaded[name]
         cons = parse_constraints(entry["constraints"])
         pk = quality.count_primary_key_violations(stored, cons["pk"]) if cons["pk"] else 0
         refs = [(c, loaded[t].select(F.col(pc)), pc) for c, t, pc in cons["fks"] if t in loaded]
         fk = quality.count_foreign_key_violations(stored, refs)
-        js = 0
-        for col in cons["json"]:
-            js += quality.invalid_json_rows(stored, col).count()
+        js = sum(quality.invalid_json_rows(stored, col).count() for col in cons["json"])
         report.append((entry["table_name"], entry["seq"], stored.count(), pk, fk, js))
     return spark.createDataFrame(
         report, "table_name string, seq int, rows long, pk_violations long, "

@@ -117,3 +117,29 @@ def count_text(arr: Column | str, needle: str) -> Column:
         F.lit(0)))
     total = F.aggregate(per, F.lit(0.0), lambda acc, x: acc + x)
     return F.coalesce(total.cast("long"), F.lit(0).cast("long"))
+
+
+def concat_text(*cols: Column | str) -> Column:
+    """Concatenation that treats NULL as empty and gives NULL for empty text."""
+    joined = F.concat_ws("", *[col_or(c) for c in cols])
+    return F.when(joined != "", joined)
+
+
+def count_pattern(text: Column | str, pattern: str) -> Column:
+    """Number of regex matches in a text, 0 for NULL."""
+    return F.coalesce(F.regexp_count(col_or(text), F.lit(pattern)), F.lit(0)).cast("long")
+
+
+def month_key(d: Column | str) -> Column:
+    """Month of a date as text ``yyyy-MM``."""
+    return F.date_format(col_or(d), "yyyy-MM")
+
+
+def month_from_key(text: Column | str) -> Column:
+    """First day of the month named by ``yyyy-MM`` text (NULL if not a month)."""
+    return F.try_to_date(col_or(text), "yyyy-MM")
+
+
+def load_stamp(at=None) -> Column:
+    """Load time for stamping rows: now, or a fixed moment for replays."""
+    return F.current_timestamp() if at is None else F.lit(at)

@@ -180,3 +180,41 @@ def churn_features(sales: DataFrame, contact: DataFrame, extension: DataFrame,
 def _delta(n1, d1, n2, d2):
     num = n1.cast("long") * d2.cast("long") - n2.cast("long") * d1.cast("long")
     return rounded_ratio(num, d1.cast("long") * d2.cast("long"), 2)
+
+
+def calendar_dimension(days: DataFrame) -> DataFrame:
+    """Calendar attributes of each date in ``days`` (column ``day_id``).
+
+    Weeks count from the first day of the month or year (days 1-7 are week
+    1), not ISO weeks; day_of_week takes Sunday as 1.
+    """
+    d = F.col("day_id")
+    return days.select(
+        d.alias("day_id"),
+        F.upper(F.date_format(d, "EEEE")).alias("day_name"),
+        F.dayofweek(d).alias("day_of_week"),
+        F.dayofmonth(d).alias("day_of_month"),
+        F.dayofyear(d).alias("day_of_year"),
+        (F.floor((F.dayofmonth(d) - 1) / 7) + 1).cast("int").alias("week_of_month"),
+        (F.floor((F.dayofyear(d) - 1) / 7) + 1).cast("int").alias("week_of_year"),
+        F.upper(F.date_format(d, "MMMM")).alias("month_name"),
+        F.upper(F.date_format(d, "MMM")).alias("month_short_name"),
+        F.month(d).alias("month_of_year"),
+        F.concat(F.lit("Q"), F.quarter(d).cast("string"), F.lit("-"), F.year(d).cast("string")).alias("quarter_name"),
+        F.quarter(d).alias("quarter_of_year"),
+        F.year(d).alias("year_name"),
+    )
+
+
+def sales_calendar_days(sales: DataFrame, floor=None) -> DataFrame:
+    """Every date from the first to the last sale day on or after ``floor``.
+
+    The span comes from one global aggregate; the dates are generated from
+    it, so the result grows with the history's length, not its rows.
+    """
+    from cinemetry.config import PARTITION_FLOOR
+    floor = floor or PARTITION_FLOOR
+    day = F.to_date("day_id")
+    span = sales.where(F.col("day_id") >= F.lit(floor).cast("timestamp_ntz")).agg(
+        F.min(day).alias("first"), F.max(day).alias("last"))
+    return span.select(F.explode(F.sequence("first", "last")).alias("day_id"))

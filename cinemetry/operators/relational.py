@@ -51,3 +51,54 @@ def latest_load(df: DataFrame, ts_col: str = "loaded_at") -> DataFrame:
     day = F.to_date(F.col(ts_col))
     last = df.agg(F.max(day).alias("_last"))
     return df.join(F.broadcast(last), day == F.col("_last"), "left_semi")
+
+
+def update_where(df: DataFrame, cond, assignments: dict) -> DataFrame:
+    """Multi-column update: where ``cond`` holds, set columns to new values.
+
+    Every right-hand side sees the old row (one projection), as in SQL
+    ``UPDATE ... SET a = .., b = ..``.  A NULL condition leaves the row as is.
+    """
+    hit = F.coalesce(cond, F.lit(False))
+    return df.select(*[F.when(hit, assignments[c]).otherwise(F.col(c)).alias(c)
+                       if c in assignments else F.col(c) for c in df.columns])
+
+
+def delete_where(df: DataFrame, cond) -> DataFrame:
+    """Rows that SQL ``DELETE ... WHERE cond`` would keep (NULL keeps the row)."""
+    return df.where(~F.coalesce(cond, F.lit(False)))
+
+
+def semi_join_any(df: DataFrame, others, key: str) -> DataFrame:
+    """``key IN (a) OR key IN (b) ...`` without duplicating rows.
+
+    The key sets are unioned and deduplicated, then joined once.
+    """
+    keys = None
+    for o in others:
+        k = o.select(F.col(key)).where(F.col(key).isNotNull())
+        keys = k if keys is None else keys.unionByName(k)
+    return df.join(keys.distinct(), key, "left_semi")
+
+
+def semi_join_where(df: DataFrame, other: DataFrame, on, cond) -> DataFrame:
+    """Correlated ``IN``: rows with a match in ``other`` on keys and ``cond``.
+
+    ``cond`` may refer to columns of both sides (as df[...] and other[...]).
+    """
+    keys = [df[k] == other[k] for k in on]
+    predicate = keys[0]
+    for k in keys[1:]:
+        predicate = predicate & k
+    return df.join(other, predicate & cond, "left_semi")
+
+
+def random_row(df: DataFrame, seed: int, keys) -> DataFrame:
+    """One row chosen by a keyed draw (the same row for the same seed)."""
+    from cinemetry.functions.columns import keyed_uniform
+    return df.orderBy(keyed_uniform(seed, "random_row", *keys), *keys).limit(1)
+
+
+def top_rows(df: DataFrame, order, k: int, tie_break) -> DataFrame:
+    """Best k rows by ``order`` columns, ties broken by ``tie_break`` columns."""
+    return df.orderBy(*order, *tie_break).limit(k)

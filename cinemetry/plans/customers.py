@@ -119,3 +119,9 @@ def churn_features(spark: SparkSession, data_dir: str, anchor: dt.date | None =
     kwargs = {"anchor": anchor} if anchor else {}
     return marts.churn_features(t.custsales, t.customer_contact, t.customer_extension,
                                 t.customer_segment, t.genre, **kwargs)
+
+
+def sales_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar dimension over the days of the sales history, written."""
+    days = marts.sales_calendar_days(Tables(spark, data_dir).custsales)
+    return replace_table(marts.calendar_dimension(days), table_path(spark, "time"))

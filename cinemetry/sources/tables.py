@@ -95,3 +95,32 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return read_table(self.spark, self.data_dir, name)
+
+
+def scan_parquet(spark: SparkSession, glob: str, schema_from: str = "first",
+                 schema: str | None = None) -> DataFrame:
+    """Read Parquet files with the schema of the first file or of all files.
+
+    ``schema_from="all"`` merges the schemas of every file; ``"first"``
+    takes the schema Spark reads from the first file and applies it to all
+    of them.  An explicit ``schema`` wins over both.
+    """
+    reader = spark.read
+    if schema:
+        return reader.schema(schema).parquet(glob)
+    if schema_from == "all":
+        return reader.option("mergeSchema", "true").parquet(glob)
+    first = spark.read.option("mergeSchema", "false").parquet(glob).schema
+    return spark.read.schema(first).parquet(glob)
+
+
+def register_external_table(spark: SparkSession, name: str, path: str,
+                            fmt: str = "parquet", schema: str | None = None) -> DataFrame:
+    """Name files as a catalog table queried in place (files are not moved)."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if schema:
+        from pyspark.sql.types import StructType
+        spark.catalog.createTable(name, path=path, source=fmt, schema=StructType.fromDDL(schema))
+    else:
+        spark.catalog.createTable(name, path=path, source=fmt)
+    return spark.table(name)

@@ -93,3 +93,19 @@ def test_model_beats_base_rate_on_holdout(spark, sf001):
     s = scores.collect()
     assert len(s) == sales.select("cust_id").distinct().count()
     assert all(0 <= r.prob_churn <= 1 and r.will_churn == int(r.prob_churn >= 0.5) for r in s)
+
+
+def test_calendar_attributes_of_new_years_eve(spark):
+    from cinemetry.operators.marts import calendar_dimension
+    days = spark.createDataFrame([("2019-12-31",)], "d string").select(F.to_date("d").alias("day_id"))
+    r = calendar_dimension(days).first()
+    assert (r.day_name, r.week_of_year, r.week_of_month, r.quarter_name) == ("TUESDAY", 53, 5, "Q4-2019")
+    assert r.day_of_week == 3 and r.month_short_name == "DEC"
+
+
+def test_update_and_delete_keep_sql_meaning(spark):
+    from cinemetry.operators.relational import delete_where, update_where
+    df = spark.createDataFrame([(1, 10, 0.2), (2, None, 0.3)], "id long, a long, d double")
+    upd = update_where(df, F.col("a") > 5, {"a": F.col("a") + 1, "d": F.col("a") * 0.0})
+    assert sorted(tuple(r) for r in upd.collect()) == [(1, 11, 0.0), (2, None, 0.3)]
+    assert sorted(r.id for r in delete_where(df, F.col("a") > 5).collect()) == [2]

@@ -84,7 +84,9 @@ def churn_scores(labels: DataFrame, feats: DataFrame, seed: int = DEFAULT_SEED,
     Returns (scores, metrics): scores is cust_id, will_churn, prob_churn;
     metrics is a one-row DataFrame with hold-out and base-rate log loss.
     """
-    prepared = _prepared(feats)
+    from cinemetry.session import materialize
+    # Features are used for fitting, scoring and evaluation: store them once.
+    prepared = materialize(_prepared(feats))
     cols = feature_columns(prepared)
     labelled = prepared.join(labels.select("cust_id", F.col("is_churner").cast("double").alias("label")),
                              "cust_id")

@@ -27,13 +27,16 @@ def not_in(df: DataFrame, other: DataFrame, col: str, other_col: str | None = No
     The NULL test is a small aggregate; the filter itself is an anti-join
     on non-NULL keys, which Spark may run as a shuffle or broadcast join.
     """
+    from cinemetry.session import materialize
     other_col = other_col or col
-    keys = other.select(F.col(other_col).alias("_k"))
+    # The distinct keys are computed once and stored in the checkpoint folder:
+    # both the NULL test and the anti-join read the stored set.
+    keys = materialize(other.select(F.col(other_col).alias("_k")).distinct())
     has_null = keys.where(F.col("_k").isNull()).limit(1).count() > 0
     if has_null:
         return df.limit(0)
     return (df.where(F.col(col).isNotNull())
-            .join(keys.distinct(), F.col(col) == F.col("_k"), "left_anti"))
+            .join(keys, F.col(col) == F.col("_k"), "left_anti"))
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = 10_000) -> DataFrame:

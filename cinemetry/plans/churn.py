@@ -19,12 +19,15 @@ SEED = DEFAULT_SEED
 
 
 def _cohorts(t: Tables) -> DataFrame:
-    return churn.churn_cohorts(t.custsales, t.customer_extension, seed=SEED)
+    """The churner cohorts, stored once so later steps read a small table
+    instead of re-aggregating the fact."""
+    cohort = churn.churn_cohorts(t.custsales, t.customer_extension, seed=SEED)
+    return replace_table(cohort, table_path(t.spark, "all_churners"))
 
 
 def churn_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """November and December churner cohorts, written as a table."""
-    return replace_table(_cohorts(Tables(spark, data_dir)), table_path(spark, "all_churners"))
+    return _cohorts(Tables(spark, data_dir))
 
 
 def shift_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +60,7 @@ def _rewritten_sales(t: Tables, cohort: DataFrame) -> DataFrame:
 def training_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled sample over customer totals of the rewritten fact, written."""
     t = Tables(spark, data_dir)
-    cohort = replace_table(_cohorts(t), table_path(spark, "all_churners"))
+    cohort = _cohorts(t)
     rewritten = _rewritten_sales(t, cohort)
     sample = churn.training_sample(rewritten, cohort, seed=SEED).select(
         "cust_id", "is_churner", "views", "paid_views", "discounted_views")
@@ -67,7 +70,7 @@ def training_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole preparation: cohorts, rewrites, recomputed features, labelled table."""
     t = Tables(spark, data_dir)
-    cohort = replace_table(_cohorts(t), table_path(spark, "all_churners"))
+    cohort = _cohorts(t)
     rewritten = write_month_partitioned(_rewritten_sales(t, cohort),
                                         fresh_path(spark, "custsales_rewritten")).drop("month_start")
     feats = marts.churn_features(rewritten, t.customer_contact, t.customer_extension,

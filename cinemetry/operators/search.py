@@ -39,27 +39,34 @@ def search_corpus(corpus: DataFrame) -> DataFrame:
                          crew_text.alias("crew"))
 
 
-def field_elements(corpus: DataFrame) -> DataFrame:
-    """(movie_id, field, elem, text): one row per element of each field."""
+SEED_FIELDS = ("year", "title", "genre", "cast", "crew")
+
+
+def field_elements(corpus: DataFrame, fields=None) -> DataFrame:
+    """(movie_id, field, elem, text): one row per element of each field.
+
+    ``fields`` limits the fields indexed (all six by default).
+    """
     def arr(name: str, values: Column) -> Column:
         return F.struct(F.lit(name).alias("field"), values.alias("vals"))
     single = lambda c: F.when(c.isNotNull(), F.array(c))
-    fields = F.array(
-        arr("year", single(F.col("year").cast("string"))),
-        arr("title", single(F.col("title"))),
-        arr("summary", single(F.col("summary"))),
-        arr("genre", F.col("genre")),
-        arr("cast", F.col("cast")),
-        arr("crew", crew_names(F.col("crew"))),
-    )
-    per_field = corpus.select("movie_id", F.explode(fields).alias("f")).select(
+    available = {
+        "year": lambda: arr("year", single(F.col("year").cast("string"))),
+        "title": lambda: arr("title", single(F.col("title"))),
+        "summary": lambda: arr("summary", single(F.col("summary"))),
+        "genre": lambda: arr("genre", F.col("genre")),
+        "cast": lambda: arr("cast", F.col("cast")),
+        "crew": lambda: arr("crew", crew_names(F.col("crew"))),
+    }
+    wanted = fields or tuple(available)
+    per_field = corpus.select("movie_id", F.explode(F.array(*[available[f]() for f in wanted])).alias("f")).select(
         "movie_id", "f.field", "f.vals")
     return per_field.select("movie_id", "field", F.posexplode("vals").alias("elem", "text"))
 
 
-def element_tokens(corpus: DataFrame) -> DataFrame:
+def element_tokens(corpus: DataFrame, fields=None) -> DataFrame:
     """(movie_id, field, elem, toks) for every field element with tokens."""
-    return (field_elements(corpus).select("movie_id", "field", "elem", tokens(F.col("text")).alias("toks"))
+    return (field_elements(corpus, fields).select("movie_id", "field", "elem", tokens(F.col("text")).alias("toks"))
             .where(F.size("toks") > 0))
 
 
@@ -78,18 +85,25 @@ def phrase_matches(elem_toks: DataFrame, phrases: DataFrame) -> DataFrame:
     """
     positions = elem_toks.select("movie_id", "field", "elem",
                                  F.posexplode("toks").alias("pos", "token"))
-    ph = phrases.select("field", "ptoks").where(F.size("ptoks") > 0).distinct() \
-        .withColumn("token", F.col("ptoks")[0]).withColumn("plen", F.size("ptoks"))
+    ph = (phrases.where(F.size("ptoks") > 0).select("field", phrase_key("ptoks").alias("pkey"))
+          .distinct()
+          .withColumn("ptoks", F.split("pkey", " "))
+          .withColumn("token", F.col("ptoks")[0]).withColumn("plen", F.size("ptoks")))
     cand = ph.join(positions, ["field", "token"])
-    single = cand.where(F.col("plen") == 1).select("field", "ptoks", "movie_id")
+    single = cand.where(F.col("plen") == 1).select("field", "pkey", "movie_id")
     multi = (cand.where(F.col("plen") > 1)
              .join(elem_toks, ["movie_id", "field", "elem"])
              .where(F.slice("toks", F.col("pos") + 1, F.col("plen")) == F.col("ptoks"))
-             .select("field", "ptoks", "movie_id"))
-    return (single.unionByName(multi).groupBy("field", "ptoks", "movie_id")
+             .select("field", "pkey", "movie_id"))
+    return (single.unionByName(multi).groupBy("field", "pkey", "movie_id")
             .agg(F.count(F.lit(1)).alias("tf")))
 
 
+def phrase_key(ptoks) -> Column:
+    """A phrase's tokens as one text key (tokens never contain a space)."""
+    return F.array_join(F.col(ptoks) if isinstance(ptoks, str) else ptoks, " ")
+
+
 def corpus_size(corpus: DataFrame) -> int:
     """Number of corpus movies (one small aggregate)."""
     return corpus.count()
@@ -109,22 +123,25 @@ def score_queries(queries: DataFrame, elem_toks: DataFrame, n_docs: int,
     ``matches`` may pass phrase matches already computed for these queries.
     """
     matches = matches if matches is not None else phrase_matches(elem_toks, queries)
-    dfs = matches.groupBy("field", "ptoks").agg(F.count(F.lit(1)).alias("df"))
-    idf = dfs.select("field", "ptoks", F.round(
-        1 + F.log10(F.lit(float(n_docs)) / F.col("df")), 3).cast("decimal(12,3)").alias("idf"))
-    q = queries.select("query_id", "field", "ptoks", "grp",
-                       F.round(F.col("weight").cast("double"), 3).cast("decimal(12,3)").alias("w"))
-    hits = q.join(matches, ["field", "ptoks"])
+    dfs = matches.groupBy("field", "pkey").agg(F.count(F.lit(1)).alias("df"))
+    # Weight and idf rounded to thousandths are carried as integer
+    # thousandths, so products and sums are exact integers (millionths).
+    idf = dfs.select("field", "pkey", F.round(
+        (1 + F.log10(F.lit(float(n_docs)) / F.col("df"))) * 1000).cast("long").alias("idf_milli"))
+    q = queries.select("query_id", "field", phrase_key("ptoks").alias("pkey"), "grp",
+                       F.round(F.col("weight").cast("double") * 1000).cast("long").alias("w_milli"))
+    hits = q.join(matches, ["field", "pkey"])
     if exclude_self:
         hits = hits.where(F.col("movie_id") != F.col("query_id"))
     if candidates is not None:
         hits = hits.join(candidates, ["query_id", "movie_id"], "left_semi")
-    valued = hits.join(idf, ["field", "ptoks"]).select(
+    valued = hits.join(idf, ["field", "pkey"]).select(
         "query_id", "movie_id", "grp",
-        (F.col("w") * F.col("tf").cast("decimal(20,0)") * F.col("idf")).alias("value"))
+        (F.col("w_milli") * F.col("tf") * F.col("idf_milli")).alias("value"))
     best = valued.groupBy("query_id", "movie_id", "grp").agg(F.max("value").alias("value"))
-    scored = best.groupBy("query_id", "movie_id").agg(F.sum("value").alias("score"))
-    return scored.where(F.col("score") > 0).withColumn("score", F.col("score").cast("double"))
+    scored = best.groupBy("query_id", "movie_id").agg(F.sum("value").alias("score_micro"))
+    return (scored.where(F.col("score_micro") > 0)
+            .select("query_id", "movie_id", (F.col("score_micro") / 1e6).alias("score")))
 
 
 def phrase_query(rows, query_id: int = 1) -> list[tuple]:
@@ -198,7 +215,8 @@ def similar_movies(corpus: DataFrame, movie_id: int | None = None,
     """The k movies most similar to one seed: rank, movie_id, title, score."""
     seed = resolve_seed(corpus, movie_id, title)
     queries = seed_queries(corpus, seed)
-    scored = score_queries(queries, element_tokens(corpus), corpus_size(corpus), exclude_self=True)
+    scored = score_queries(queries, element_tokens(corpus, SEED_FIELDS), corpus_size(corpus),
+                           exclude_self=True)
     best = top_k(scored, k)
     titles = corpus.select("movie_id", "title")
     return best.join(titles, "movie_id").select("rank", "movie_id", "title", "score")
@@ -206,7 +224,7 @@ def similar_movies(corpus: DataFrame, movie_id: int | None = None,
 
 def similar_movies_batch(corpus: DataFrame, k: int = 10) -> DataFrame:
     """Top k similar movies for every corpus movie as seed."""
-    elem_toks = element_tokens(corpus)
+    elem_toks = element_tokens(corpus, SEED_FIELDS)
     scored = score_queries(seed_queries(corpus), elem_toks, corpus_size(corpus), exclude_self=True)
     return top_k(scored, k).select(F.col("query_id").alias("seed_id"), "rank", "movie_id", "score")
 
@@ -219,14 +237,15 @@ def similar_movies_approx(corpus: DataFrame, k: int = 10, max_df_fraction: float
     common genres and years; every proposed pair is then scored in full, so
     returned scores are exact.
     """
-    elem_toks = element_tokens(corpus)
+    elem_toks = element_tokens(corpus, SEED_FIELDS)
     n = corpus_size(corpus)
     queries = seed_queries(corpus)
     matches = phrase_matches(elem_toks, queries)
-    dfs = matches.groupBy("field", "ptoks").agg(F.count(F.lit(1)).alias("df"))
+    dfs = matches.groupBy("field", "pkey").agg(F.count(F.lit(1)).alias("df"))
     rare = dfs.where(F.col("df") <= max(1, int(max_df_fraction * n)))
-    rare_matches = matches.join(rare.select("field", "ptoks"), ["field", "ptoks"], "left_semi")
-    candidates = (queries.join(rare_matches, ["field", "ptoks"])
+    rare_matches = matches.join(rare.select("field", "pkey"), ["field", "pkey"], "left_semi")
+    candidates = (queries.withColumn("pkey", phrase_key("ptoks"))
+                  .join(rare_matches, ["field", "pkey"])
                   .where(F.col("movie_id") != F.col("query_id"))
                   .select("query_id", "movie_id").distinct())
     scored = score_queries(queries, elem_toks, n, exclude_self=True, candidates=candidates,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinemetry.operators import movies, search
-from cinemetry.session import table_path
+from cinemetry.session import materialize, table_path
 from cinemetry.sources.json_lines import load_json_collection
 from cinemetry.sources.sinks import replace_table
 from cinemetry.sources.tables import Tables
@@ -24,7 +24,13 @@ SEED_MOVIE = 17
 
 
 def _corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    return movies.corpus(Tables(spark, data_dir).movie_docs)
+    """The deduplicated catalogue, stored once in the checkpoint folder.
+
+    Search jobs read it from several branches of one plan; storing it avoids
+    re-parsing and re-deduplicating the documents in each branch.  Its size
+    is bounded by the number of titles.
+    """
+    return materialize(movies.corpus(Tables(spark, data_dir).movie_docs).drop("doc"))
 
 
 def shred_movies(spark: SparkSession, data_dir: str) -> DataFrame:

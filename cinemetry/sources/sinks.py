@@ -43,10 +43,12 @@ def write_month_partitioned(df: DataFrame, path: str, ts: str = "day_id") -> Dat
     """Write a fact partitioned by ``month_start`` and read it back.
 
     Rows are clustered by month before writing so each task writes few
-    partition files.
+    partition files.  The ``rebalance`` hint lets adaptive execution split a
+    large month over several tasks (and merge small ones), so no single
+    task writes a whole month of a large fact.
     """
     out = df.withColumn("month_start", month_start(ts))
-    (out.repartition("month_start").write.mode("overwrite")
+    (out.hint("rebalance", "month_start").write.mode("overwrite")
      .partitionBy("month_start").parquet(path))
     return read_month_partitioned(df.sparkSession, path, df.columns)
 

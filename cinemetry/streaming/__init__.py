@@ -1,7 +1,8 @@
 """Structured Streaming jobs with idempotent, versioned state tables.
 
-Each micro-batch writes the complete new state to ``<target>/v=<batch id>``
-computed from the last committed version before that batch, so a replayed
-batch rewrites the same version with the same content, and a restart from
-the stream checkpoint neither loses nor duplicates rows.
+Each micro-batch writes to ``<target>/v=<batch id>``: either its own partial
+results (appended state, read back as the union of versions) or the new
+state computed from the last committed version before the batch.  Either
+way a replayed batch rewrites the same folder with the same content, and a
+restart from the stream checkpoint neither loses nor duplicates rows.
 """

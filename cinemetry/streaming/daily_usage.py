@@ -1,10 +1,11 @@
 """Daily capacity totals per tenant and region from streaming metrics.
 
 Exact replays are dropped by Spark's streaming deduplication, whose state is
-bounded by the event-time watermark (lateness bound 130 days).  Per-database
-daily partials (sum and count of CPU, peak utilisation) are merged into a
-versioned state table per micro-batch; the daily totals are an aggregate of
-that state.
+bounded by the event-time watermark (lateness bound 130 days).  Each
+micro-batch writes only its own per-database daily partials (sum and count
+of CPU, peak utilisation) under its batch id, so a batch costs its own size
+and a replayed batch rewrites the same folder.  The daily totals are an
+aggregate over all committed partials.
 """
 
 from __future__ import annotations
@@ -56,8 +57,7 @@ def start_daily_stream(spark: SparkSession, source_dir: str, pattern: str, targe
                .withColumn("day", F.to_date("collection_ts")))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        state = versioned.read_before(spark, target, batch_id, STATE_SCHEMA)
-        versioned.write_version(merge_partials(state, _partials(batch)), target, batch_id)
+        versioned.write_version(_partials(batch), target, batch_id)
 
     writer = deduped.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -71,4 +71,5 @@ def stream_daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     name = single_file_glob(table_file("", "database_metrics").lstrip("/"))
     q = start_daily_stream(spark, data_dir, name, target, checkpoint)
     q.awaitTermination()
-    return daily_totals(versioned.read_latest(spark, target, STATE_SCHEMA))
+    return daily_totals(merge_partials(
+        spark.createDataFrame([], STATE_SCHEMA), versioned.read_all(spark, target, STATE_SCHEMA)))

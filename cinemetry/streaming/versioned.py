@@ -44,6 +44,14 @@ def read_latest(spark: SparkSession, target: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(version_path(target, versions[-1]))
 
 
+def read_all(spark: SparkSession, target: str, schema: str) -> DataFrame:
+    """Union of every committed version (for append-only batch outputs)."""
+    versions = committed_versions(spark, target)
+    if not versions:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[version_path(target, v) for v in versions])
+
+
 def write_version(df: DataFrame, target: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(version_path(target, batch_id))
 

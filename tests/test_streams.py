@@ -79,3 +79,24 @@ def test_superseded_rule_keeps_closing_snapshot(spark):
     rows = df.select(F.to_date("d").alias("d")).select(
         "d", superseded_by(F.col("d"), F.lit("2022-09-01").cast("date")).alias("gone")).collect()
     assert {str(r.d): r.gone for r in rows} == {"2022-08-01": False, "2022-08-20": True, "2022-09-01": True}
+
+
+def test_daily_usage_restart_counts_once(spark, sf001):
+    metrics = read_table(spark, sf001, "database_metrics")
+    landing = tempfile.mkdtemp(prefix="landing-")
+    target = tempfile.mkdtemp(prefix="state-") + "/t"
+    ckpt = tempfile.mkdtemp(prefix="ckpt-") + "/c"
+    cut = F.lit("2022-10-01").cast("timestamp_ntz")
+    metrics.where(F.col("collection_ts") < cut).coalesce(1).write.parquet(f"{landing}/part1")
+    daily_usage.start_daily_stream(spark, landing, "part*/*.parquet", target, ckpt).awaitTermination()
+    # The second file replays every row of the first one as well.
+    metrics.coalesce(1).write.parquet(f"{landing}/part2")
+    daily_usage.start_daily_stream(spark, landing, "part*/*.parquet", target, ckpt).awaitTermination()
+    partials = versioned.read_all(spark, target, daily_usage.STATE_SCHEMA)
+    got = daily_usage.daily_totals(daily_usage.merge_partials(
+        spark.createDataFrame([], daily_usage.STATE_SCHEMA), partials))
+    once = daily_usage.stream_daily_usage(spark, sf001)
+    key = lambda r: (r.tenant_id, r.fk_region_key or "", r.day)
+    a, b = sorted(got.collect(), key=key), sorted(once.collect(), key=key)
+    assert [(key(x), x.databases) for x in a] == [(key(y), y.databases) for y in b]
+    assert all(abs((x.cpu_used or 0) - (y.cpu_used or 0)) < 1e-6 for x, y in zip(a, b))

@@ -15,10 +15,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinemetry.config import ANCHOR_MONTH, DEFAULT_SEED, GENRE_GROUPS
+from cinemetry.config import DEFAULT_SEED, GENRE_GROUPS
 from cinemetry.functions.columns import (keyed_int, keyed_uniform,
-                                         month_number, month_offset,
-                                         shift_months)
+                                         month_number, shift_months)
 from cinemetry.operators.activity import customer_totals
 from cinemetry.operators.relational import bounded_broadcast
 from cinemetry.sources.sinks import months_filter

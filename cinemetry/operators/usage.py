@@ -21,7 +21,8 @@ from cinemetry.operators.relational import bounded_broadcast, latest_load
 SNAPSHOT_COLUMNS = ("acct_name", "month_end_date", "loaded_at", "usage_payload")
 
 
-def _items_variant(payload: Column) -> Column:
+def payload_items(payload: Column) -> Column:
+    """The ``items`` array of a JSON-object payload as variants, else NULL."""
     v = F.when(looks_like_object(payload), F.try_parse_json(payload))
     return F.try_variant_get(v, "$.items", "array<variant>")
 
@@ -56,7 +57,7 @@ def good_snapshots(snapshots: DataFrame) -> DataFrame:
 
     Adds ``items``: the typed items, in order.
     """
-    items = _items_variant(F.col("usage_payload"))
+    items = payload_items(F.col("usage_payload"))
     return (snapshots.withColumn("_iv", items).where(F.col("_iv").isNotNull())
             .withColumn("items", F.transform("_iv", _item_struct)).drop("_iv"))
 
@@ -105,7 +106,7 @@ def latest_usage_load(snapshots: DataFrame) -> DataFrame:
 
 def strip_usage_nulls(snapshots: DataFrame) -> DataFrame:
     """Good snapshots with null members removed from each usage item."""
-    good = snapshots.where(_items_variant(F.col("usage_payload")).isNotNull())
+    good = snapshots.where(payload_items(F.col("usage_payload")).isNotNull())
     return good.select("acct_name", "month_end_date", "loaded_at",
                        strip_item_nulls(F.col("usage_payload")).alias("usage_payload"))
 
@@ -137,7 +138,7 @@ def refresh_month_to_date(snapshots: DataFrame, end_date: dt.date) -> DataFrame:
     e = F.lit(end_date)
     snaps = snapshots.select(*SNAPSHOT_COLUMNS)
     good_at_e = snaps.where((F.col("month_end_date") == e)
-                            & _items_variant(F.col("usage_payload")).isNotNull())
+                            & payload_items(F.col("usage_payload")).isNotNull())
     w = Window.partitionBy("acct_name").orderBy(F.col("loaded_at").desc(),
                                                 F.col("usage_payload").desc())
     incoming = (good_at_e.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)

@@ -6,7 +6,12 @@ dated in the month of E minus one day other than its 1st, then is stored
 with null item members removed.  The result of applying a set of rows in
 order has a closed form: a row survives unless a later good row of the same
 account has the same end date or covers its month (mid-month rows only).
-Each micro-batch applies that rule to the stored state plus the batch.
+Each micro-batch applies that rule to the stored rows of the accounts it
+touches plus the batch.  The stored table is partitioned by an account
+bucket; a batch reads and rewrites only its buckets (dynamic partition
+overwrite), so its cost follows the accounts it touches, not the table.
+Applying the rule is idempotent, so a batch replayed after a partial write
+leaves the same table.
 """
 
 from __future__ import annotations
@@ -15,11 +20,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinemetry.functions.json import strip_item_nulls
-from cinemetry.operators.usage import SNAPSHOT_COLUMNS, _items_variant
+from cinemetry.operators.usage import SNAPSHOT_COLUMNS, payload_items
 from cinemetry.session import fresh_path
 from cinemetry.sources.tables import SCHEMAS, table_file
-from cinemetry.streaming import versioned
-from cinemetry.streaming.versioned import single_file_glob
+from cinemetry.session import materialize
+from cinemetry.streaming.versioned import path_exists, single_file_glob
 
 STATE_SCHEMA = ("acct_name string, month_end_date date, loaded_at timestamp_ntz, "
                 "usage_payload string")
@@ -27,7 +32,7 @@ STATE_SCHEMA = ("acct_name string, month_end_date date, loaded_at timestamp_ntz,
 
 def apply_snapshots(state: DataFrame, batch: DataFrame) -> DataFrame:
     """Stored snapshots after applying ``batch`` to ``state``, in order."""
-    good = batch.where(_items_variant(F.col("usage_payload")).isNotNull()).select(*SNAPSHOT_COLUMNS)
+    good = batch.where(payload_items(F.col("usage_payload")).isNotNull()).select(*SNAPSHOT_COLUMNS)
     rows = state.select(*SNAPSHOT_COLUMNS).unionByName(good)
     order = F.struct("loaded_at", "month_end_date", "usage_payload")
     rows = rows.withColumn("_o", order)
@@ -48,6 +53,40 @@ def apply_snapshots(state: DataFrame, batch: DataFrame) -> DataFrame:
         strip_item_nulls(F.col("usage_payload")).alias("usage_payload"))
 
 
+BUCKETS = 64
+
+
+def account_bucket(acct: F.Column, buckets: int = BUCKETS) -> F.Column:
+    return F.pmod(F.xxhash64(acct), F.lit(buckets)).cast("int")
+
+
+def read_snapshot_table(spark: SparkSession, target: str) -> DataFrame:
+    """The stored snapshot table (empty before the first batch)."""
+    if not path_exists(spark, target):
+        return spark.createDataFrame([], STATE_SCHEMA)
+    return spark.read.schema(STATE_SCHEMA + ", bucket int").parquet(target).drop("bucket")
+
+
+def apply_batch(spark: SparkSession, batch: DataFrame, target: str, buckets: int = BUCKETS) -> None:
+    """Fold one batch into the stored table, rewriting only touched buckets."""
+    rows = batch.select(*SNAPSHOT_COLUMNS).withColumn("bucket", account_bucket(F.col("acct_name"), buckets))
+    touched = [r.bucket for r in rows.select("bucket").distinct().collect()]
+    if not touched:
+        return
+    if path_exists(spark, target):
+        state = (spark.read.schema(STATE_SCHEMA + ", bucket int").parquet(target)
+                 .where(F.col("bucket").isin(touched)).drop("bucket"))
+    else:
+        state = spark.createDataFrame([], STATE_SCHEMA)
+    new = apply_snapshots(state, rows.drop("bucket")).withColumn(
+        "bucket", account_bucket(F.col("acct_name"), buckets))
+    # The new rows are stored in the checkpoint folder first: the overwrite
+    # below replaces files that the computation reads.
+    new = materialize(new)
+    (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket").parquet(target))
+
+
 def start_snapshot_stream(spark: SparkSession, source_dir: str, pattern: str,
                           target: str, checkpoint: str, available_now: bool = True):
     """Start the stream over landing files matching ``pattern`` in ``source_dir``."""
@@ -55,8 +94,7 @@ def start_snapshot_stream(spark: SparkSession, source_dir: str, pattern: str,
               .parquet(f"{source_dir.rstrip('/')}/{pattern}"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        state = versioned.read_before(spark, target, batch_id, STATE_SCHEMA)
-        versioned.write_version(apply_snapshots(state, batch), target, batch_id)
+        apply_batch(spark, batch, target)
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -65,9 +103,9 @@ def start_snapshot_stream(spark: SparkSession, source_dir: str, pattern: str,
 
 def stream_usage_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the snapshot stream over the landed usage table, starting empty."""
-    target = fresh_path(spark, "usage_snapshot_state")
+    target = fresh_path(spark, "usage_snapshot_table")
     checkpoint = fresh_path(spark, "usage_snapshot_checkpoint")
     name = single_file_glob(table_file("", "usage_snapshots").lstrip("/"))
     q = start_snapshot_stream(spark, data_dir, name, target, checkpoint)
     q.awaitTermination()
-    return versioned.read_latest(spark, target, STATE_SCHEMA)
+    return read_snapshot_table(spark, target)

@@ -59,3 +59,8 @@ def write_version(df: DataFrame, target: str, batch_id: int) -> None:
 def single_file_glob(name: str) -> str:
     """A glob matching exactly one file name (a file source needs a pattern)."""
     return f"{name[:-1]}[{name[-1]}]"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p, _ = _fs(spark, path)
+    return fs.exists(p)

@@ -52,10 +52,21 @@ def test_snapshot_stream_restart_gives_the_same_table(spark, sf001):
     snaps.where(F.col("loaded_at") >= cut).coalesce(1).write.parquet(f"{landing}/part2")
     q = usage_snapshots.start_snapshot_stream(spark, landing, "part*/*.parquet", target, ckpt)
     q.awaitTermination()
-    got = versioned.read_latest(spark, target, usage_snapshots.STATE_SCHEMA)
+    got = usage_snapshots.read_snapshot_table(spark, target)
     assert sorted((r.acct_name, r.month_end_date, r.loaded_at) for r in got.collect()) == replay(snaps.collect())
 
 
+def test_snapshot_batch_replay_changes_nothing(spark, sf001):
+    snaps = read_table(spark, sf001, "usage_snapshots")
+    target = tempfile.mkdtemp(prefix="state-") + "/t"
+    first = snaps.where(F.col("loaded_at") < F.lit("2022-06-01").cast("timestamp_ntz"))
+    usage_snapshots.apply_batch(spark, first, target)
+    before = sorted(tuple(r) for r in usage_snapshots.read_snapshot_table(spark, target).collect())
+    usage_snapshots.apply_batch(spark, first, target)
+    after = sorted(tuple(r) for r in usage_snapshots.read_snapshot_table(spark, target).collect())
+    assert before == after
+
+
 def test_daily_usage_stream_counts_replays_once(spark, sf001):
     metrics = read_table(spark, sf001, "database_metrics")
     got = daily_usage.stream_daily_usage(spark, sf001)

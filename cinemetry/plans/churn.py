@@ -18,16 +18,17 @@ from cinemetry.sources.tables import Tables
 SEED = DEFAULT_SEED
 
 
-def _cohorts(t: Tables) -> DataFrame:
+def _cohorts(t: Tables, path: str | None = None) -> DataFrame:
     """The churner cohorts, stored once so later steps read a small table
-    instead of re-aggregating the fact."""
+    instead of re-aggregating the fact.  Steps that only use the cohort
+    store it at a fresh location of their own."""
     cohort = churn.churn_cohorts(t.custsales, t.customer_extension, seed=SEED)
-    return replace_table(cohort, table_path(t.spark, "all_churners"))
+    return replace_table(cohort, path or fresh_path(t.spark, "all_churners"))
 
 
 def churn_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """November and December churner cohorts, written as a table."""
-    return _cohorts(Tables(spark, data_dir))
+    """November and December churner cohorts, written as the cohort table."""
+    return _cohorts(Tables(spark, data_dir), table_path(spark, "all_churners"))
 
 
 def shift_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,5 +143,5 @@ def sales_in_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     t = Tables(spark, data_dir)
     months = [dt.date(2020, 11, 1), dt.date(2020, 12, 1)]
-    stored = write_month_partitioned(t.custsales, table_path(spark, "custsales_by_month"))
+    stored = write_month_partitioned(t.custsales, fresh_path(spark, "custsales_by_month"))
     return select_months(stored, months).select(*churn.SALES_COLUMNS)

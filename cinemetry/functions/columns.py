@@ -40,12 +40,6 @@ def month_offset(ts: Column | str, anchor: dt.date) -> Column:
     return F.lit(month_number(anchor) + 1) - month_index(ts)
 
 
-def month_start_of_index(idx: Column) -> Column:
-    """First day of the month for an integer month key."""
-    return F.make_date(F.floor(idx / 12).cast("int"),
-                       (F.pmod(idx, F.lit(12)) + 1).cast("int"), F.lit(1))
-
-
 def age_band(age: Column | str) -> Column:
     """Generation band of an age; NULL below the youngest band or for NULL."""
     a = col_or(age)

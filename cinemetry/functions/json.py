@@ -28,11 +28,6 @@ def json_object(text: Column) -> Column:
     return F.when(looks_like_object(text), F.try_parse_json(text))
 
 
-def is_valid_json(text: Column) -> Column:
-    """True for text that parses as any JSON value."""
-    return F.try_parse_json(text).isNotNull()
-
-
 def member_kind(v: Column, path: str) -> Column:
     """Upper-case kind name of a member: STRING, BIGINT, ARRAY<...>, ..."""
     return F.schema_of_variant(F.variant_get(v, path, "variant"))

@@ -32,10 +32,6 @@ def _discounted() -> Column:
     return F.col("discount_percent") > 0
 
 
-def _month_in(offset: Column, k: int) -> Column:
-    return offset == k
-
-
 def customer_totals(sales: DataFrame) -> DataFrame:
     """Views, paid views and discounted views per customer, repeats included."""
     return sales.groupBy("cust_id").agg(

@@ -144,11 +144,6 @@ def score_queries(queries: DataFrame, elem_toks: DataFrame, n_docs: int,
             .select("query_id", "movie_id", (F.col("score_micro") / 1e6).alias("score")))
 
 
-def phrase_query(rows, query_id: int = 1) -> list[tuple]:
-    """Query rows (field, phrase text, weight, group) with a query id."""
-    return [(query_id, f, p, float(w), str(g)) for f, p, w, g in rows]
-
-
 def query_frame(spark, rows) -> DataFrame:
     """DataFrame of (query_id, field, ptoks, weight, grp) from phrase texts."""
     df = spark.createDataFrame(rows, "query_id long, field string, phrase string, weight double, grp string")

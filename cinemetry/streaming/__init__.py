@@ -1,8 +1,8 @@
-"""Structured Streaming jobs with idempotent, versioned state tables.
+"""Structured Streaming jobs whose sinks survive replays and restarts.
 
-Each micro-batch writes to ``<target>/v=<batch id>``: either its own partial
-results (appended state, read back as the union of versions) or the new
-state computed from the last committed version before the batch.  Either
-way a replayed batch rewrites the same folder with the same content, and a
-restart from the stream checkpoint neither loses nor duplicates rows.
+Both jobs are replay-safe.  The snapshot stream folds each batch into the
+account buckets it touches with an idempotent rule; the daily-usage stream
+writes each batch's partial aggregates to ``<target>/v=<batch id>``.  A
+replayed batch therefore rewrites the same data, and a restart from the
+stream checkpoint neither loses nor duplicates rows.
 """

@@ -1,4 +1,4 @@
-"""Versioned state tables for ``foreachBatch`` sinks."""
+"""Per-batch output folders for ``foreachBatch`` sinks and small file-system checks."""
 
 from __future__ import annotations
 
@@ -29,21 +29,6 @@ def version_path(target: str, batch_id: int) -> str:
     return f"{target.rstrip('/')}/v={batch_id:010d}"
 
 
-def read_before(spark: SparkSession, target: str, batch_id: int, schema: str) -> DataFrame:
-    """State as of the last version committed before ``batch_id`` (or empty)."""
-    earlier = [v for v in committed_versions(spark, target) if v < batch_id]
-    if not earlier:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(version_path(target, earlier[-1]))
-
-
-def read_latest(spark: SparkSession, target: str, schema: str) -> DataFrame:
-    versions = committed_versions(spark, target)
-    if not versions:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(version_path(target, versions[-1]))
-
-
 def read_all(spark: SparkSession, target: str, schema: str) -> DataFrame:
     """Union of every committed version (for append-only batch outputs)."""
     versions = committed_versions(spark, target)

@@ -4,7 +4,7 @@ The exact median is found by distributed selection rather than by sorting
 or by gathering values into one task: each round buckets the remaining
 values by approximate quantiles, counts the buckets in one aggregate, and
 keeps only the bucket holding the wanted rank.  Only bucket counts (a fixed
-number per round) reach the driver, and the last bucket is pulled only
+number per round) reach the Spark driver, and the last bucket is pulled only
 once it is at most ``gather_limit`` rows.
 """
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_queries() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL for every ``.sql`` file of this package."""
     out = {}
     for item in resources.files(__name__).iterdir():

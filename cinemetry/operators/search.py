@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinemetry.functions.text import tokens
+from cinemetry.session import materialize
 from cinemetry.operators.movies import crew_names
 
 ARRAY_FIELDS = ("genre", "cast", "crew")
@@ -235,9 +236,16 @@ def similar_movies_approx(corpus: DataFrame, k: int = 10, max_df_fraction: float
     elem_toks = element_tokens(corpus, SEED_FIELDS)
     n = corpus_size(corpus)
     queries = seed_queries(corpus)
-    matches = phrase_matches(elem_toks, queries)
+    # Matches feed both the document-frequency test and the scoring; they
+    # are bounded by the catalogue and stored once.
+    matches = materialize(phrase_matches(elem_toks, queries))
     dfs = matches.groupBy("field", "pkey").agg(F.count(F.lit(1)).alias("df"))
-    rare = dfs.where(F.col("df") <= max(1, int(max_df_fraction * n)))
+    cap = max(1, int(max_df_fraction * n))
+    if dfs.where(F.col("df") > cap).limit(1).count() == 0:
+        # No phrase is common: every pair would be proposed, so score them all.
+        scored = score_queries(queries, elem_toks, n, exclude_self=True, matches=matches)
+        return top_k(scored, k).select(F.col("query_id").alias("seed_id"), "rank", "movie_id", "score")
+    rare = dfs.where(F.col("df") <= cap)
     rare_matches = matches.join(rare.select("field", "pkey"), ["field", "pkey"], "left_semi")
     candidates = (queries.withColumn("pkey", phrase_key("ptoks"))
                   .join(rare_matches, ["field", "pkey"])

@@ -157,3 +157,18 @@ def test_similar_movies_equal_direct_scoring(spark, sf001):
     got = search.similar_movies(corpus, movie_id=17).orderBy("rank").collect()
     assert [r.movie_id for r in got] == [m for _, m in ranked]
     assert all(abs(r.score - s) < 1e-9 for r, (s, _) in zip(got, ranked))
+
+
+def test_pruned_candidates_keep_exact_scores(spark, sf001):
+    corpus = movies.corpus(read_table(spark, sf001, "movie_docs"))
+    exact = {(r.seed_id, r.movie_id): r.score for r in search.similar_movies_batch(corpus).collect()}
+    approx = search.similar_movies_approx(corpus, max_df_fraction=0.02).collect()
+    per_seed = {}
+    for r in approx:
+        per_seed.setdefault(r.seed_id, []).append(r)
+    assert all(len(v) <= 10 for v in per_seed.values())
+    full = search.score_queries(search.seed_queries(corpus), search.element_tokens(corpus, search.SEED_FIELDS),
+                                corpus.count(), exclude_self=True)
+    truth = {(r.query_id, r.movie_id): r.score for r in full.collect()}
+    assert all(abs(truth[(r.seed_id, r.movie_id)] - r.score) < 1e-9 for r in approx)
+    assert all(abs(exact[k] - truth[k]) < 1e-9 for k in exact)

@@ -110,7 +110,8 @@ def scan_parquet(spark: SparkSession, glob: str, schema_from: str = "first",
         return reader.schema(schema).parquet(glob)
     if schema_from == "all":
         return reader.option("mergeSchema", "true").parquet(glob)
-    first = spark.read.option("mergeSchema", "false").parquet(glob).schema
+    files = sorted(spark.read.parquet(glob).inputFiles())
+    first = spark.read.parquet(files[0]).schema
     return spark.read.schema(first).parquet(glob)
 
 

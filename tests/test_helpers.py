@@ -43,6 +43,7 @@ def test_parquet_scan_external_table_and_append(spark):
     spark.createDataFrame([(1, "a")], "k long, v string").write.parquet(f"{folder}/t/part=1")
     spark.createDataFrame([(2, "b", 0.5)], "k long, v string, w double").write.parquet(f"{folder}/t/part=2")
     assert "w" in scan_parquet(spark, f"{folder}/t", "all").columns
+    assert "w" not in scan_parquet(spark, f"{folder}/t", "first").columns
     assert scan_parquet(spark, f"{folder}/t", schema="k long").count() == 2
     append_rows(spark.createDataFrame([(3,)], "k long"), f"{folder}/u", ["k", "v"])
     t = register_external_table(spark, "helper_test_table", f"{folder}/u")

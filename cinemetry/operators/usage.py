@@ -33,6 +33,11 @@ def iso_utc(text: Column) -> Column:
     return F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
 
 
+ITEM_MEMBERS = ("tenantName", "compartmentName", "compartmentPath", "region", "service",
+                "resourceId", "skuName", "unit", "timeUsageStarted", "timeUsageEnded",
+                "computedQuantity", "tags")
+
+
 def _item_struct(e: Column) -> Column:
     def s(name):
         return F.try_variant_get(e, f"$.{name}", "string")
@@ -63,11 +68,17 @@ def good_snapshots(snapshots: DataFrame) -> DataFrame:
 
 
 def usage_items(snapshots: DataFrame) -> DataFrame:
-    """One row per item of every good payload, beside its snapshot columns."""
-    good = good_snapshots(snapshots)
-    return good.select("acct_name", "month_end_date", "loaded_at",
-                       F.explode("items").alias("it")).select(
-        "acct_name", "month_end_date", "loaded_at", "it.*")
+    """One row per item of every good payload, beside its snapshot columns.
+
+    Items are exploded as variants and each member is a separate column, so
+    a job that selects a few members extracts only those.
+    """
+    items = payload_items(F.col("usage_payload"))
+    exploded = (snapshots.withColumn("_items", items).where(F.col("_items").isNotNull())
+                .select("acct_name", "month_end_date", "loaded_at", F.explode("_items").alias("_e")))
+    members = _item_struct(F.col("_e"))
+    return exploded.select("acct_name", "month_end_date", "loaded_at",
+                           *[members[n].alias(n) for n in ITEM_MEMBERS])
 
 
 def _normalised(items: DataFrame) -> DataFrame:
@@ -156,10 +167,11 @@ def latest_per_month(snapshots: DataFrame) -> DataFrame:
     """Per account and usage month, the good snapshot that counts.
 
     The usage month of a snapshot is the month of its end date minus one day;
-    the latest end date wins, then the latest load.
+    the latest end date wins, then the latest load.  The choice is made on
+    snapshot rows before any item is extracted.
     """
-    good = good_snapshots(snapshots).withColumn(
-        "_period", F.trunc(F.date_sub("month_end_date", 1), "month"))
+    good = (snapshots.where(payload_items(F.col("usage_payload")).isNotNull())
+            .withColumn("_period", F.trunc(F.date_sub("month_end_date", 1), "month")))
     w = Window.partitionBy("acct_name", "_period").orderBy(
         F.col("month_end_date").desc(), F.col("loaded_at").desc(), F.col("usage_payload").desc())
     return good.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", "_period")
@@ -168,8 +180,7 @@ def latest_per_month(snapshots: DataFrame) -> DataFrame:
 def summarize_usage(snapshots: DataFrame, start: dt.date = dt.date(2022, 1, 1),
                     end: dt.date = dt.date(2023, 1, 1), depth: int = 2) -> DataFrame:
     """Quantity per account, month, compartment prefix, SKU and unit in a range."""
-    items = (latest_per_month(snapshots)
-             .select("acct_name", F.explode("items").alias("it")).select("acct_name", "it.*"))
+    items = usage_items(latest_per_month(snapshots))
     started = F.col("timeUsageStarted")
     in_range = (started >= F.lit(start).cast("timestamp_ntz")) & (started < F.lit(end).cast("timestamp_ntz"))
     return (items.where(in_range)
@@ -197,8 +208,7 @@ def filter_usage(snapshots: DataFrame, dimensions: dict | None = None, tags=())
 
 def cross_charge(snapshots: DataFrame, rate_card: DataFrame) -> DataFrame:
     """Usage of the counted snapshots priced at cross-charge and list rates."""
-    items = (latest_per_month(snapshots)
-             .select("acct_name", F.explode("items").alias("it")).select("acct_name", "it.*"))
+    items = usage_items(latest_per_month(snapshots))
     rates = bounded_broadcast(rate_card.select(
         F.upper(F.trim("resource_name")).alias("_key"), "cross_charge_price", "list_price"))
     priced = items.withColumn("_key", F.upper(F.trim("skuName"))).join(rates, "_key", "left")

@@ -67,6 +67,13 @@ def rounded_ratio(num: Column, den: Column, scale: int = 2) -> Column:
     return F.when(d != 0, value.cast(f"decimal(18,{scale})"))
 
 
+def rounded_ratio_difference(n1: Column, d1: Column, n2: Column, d2: Column,
+                             scale: int = 2) -> Column:
+    """n1/d1 - n2/d2 rounded half away from zero, exactly (one denominator)."""
+    num = n1.cast("long") * d2.cast("long") - n2.cast("long") * d1.cast("long")
+    return rounded_ratio(num, d1.cast("long") * d2.cast("long"), scale)
+
+
 def keyed_uniform(seed: int, step: str, *keys: Column | str) -> Column:
     """Uniform draw in [0, 1) from a hash of (seed, step, keys).
 

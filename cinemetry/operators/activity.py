@@ -21,7 +21,7 @@ from cinemetry.config import (ANCHOR_MONTH, GENRE_GROUPS, GENRES,
                               HISTORY_MONTHS, HISTORY_START)
 from cinemetry.functions.columns import (actual_price, month_index,
                                          month_number, month_offset,
-                                         rounded_ratio)
+                                         rounded_ratio, rounded_ratio_difference)
 
 
 def _paid() -> Column:
@@ -223,13 +223,6 @@ def trend_vs_lifetime(sales: DataFrame, anchor: dt.date = ANCHOR_MONTH,
         F.col("dr"), F.col("vr"), F.col("dl"), F.col("vl")).alias("trend"))
 
 
-def _ratio_difference(n1: Column, d1: Column, n2: Column, d2: Column) -> Column:
-    """n1/d1 - n2/d2 rounded half away from zero to 2 decimals, exactly."""
-    num = n1.cast("long") * d2.cast("long") - n2.cast("long") * d1.cast("long")
-    den = d1.cast("long") * d2.cast("long")
-    return rounded_ratio(num, den, 2)
-
-
 def trend_delta(sales: DataFrame, anchor: dt.date = ANCHOR_MONTH,
                 recent_months: int = 4, start: dt.date = HISTORY_START,
                 months: int = HISTORY_MONTHS) -> DataFrame:
@@ -244,8 +237,8 @@ def trend_delta(sales: DataFrame, anchor: dt.date = ANCHOR_MONTH,
         F.count_if(life & _discounted()).alias("dl"))
     return agg.select(
         "cust_id",
-        _ratio_difference(F.col("pr"), F.col("vr"), F.col("pl"), F.col("vl")).alias("paid_ratio_trend"),
-        _ratio_difference(F.col("dr"), F.col("vr"), F.col("dl"), F.col("vl")).alias("discount_ratio_trend"),
+        rounded_ratio_difference(F.col("pr"), F.col("vr"), F.col("pl"), F.col("vl")).alias("paid_ratio_trend"),
+        rounded_ratio_difference(F.col("dr"), F.col("vr"), F.col("dl"), F.col("vl")).alias("discount_ratio_trend"),
     )
 
 

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from cinemetry.config import ANCHOR_MONTH, GENRE_GROUPS, GENRES
 from cinemetry.functions.columns import (actual_price, age_band, count_text,
-                                         list_text, month_offset, rounded_ratio)
+                                         list_text, month_offset, rounded_ratio,
+                                         rounded_ratio_difference)
 from cinemetry.operators.activity import genre_group_counts
 from cinemetry.operators.relational import bounded_broadcast
 
@@ -159,8 +160,8 @@ def churn_features(sales: DataFrame, contact: DataFrame, extension: DataFrame,
         "*",
         rounded_ratio(F.col("views_total"), F.lit(24)).alias("views_monthly_avg"),
         rounded_ratio(F.col("views_m3"), F.col("views_m4")).alias("views_m3_pr_month_ratio"),
-        _delta(recent("paid"), views4, F.col("paid_total"), F.col("views_total")).alias("paid_ratio_trend"),
-        _delta(recent("discount"), views4, F.col("discount_total"), F.col("views_total")).alias("discount_ratio_trend"),
+        rounded_ratio_difference(recent("paid"), views4, F.col("paid_total"), F.col("views_total")).alias("paid_ratio_trend"),
+        rounded_ratio_difference(recent("discount"), views4, F.col("discount_total"), F.col("views_total")).alias("discount_ratio_trend"),
     )
     attrs = _customer_attributes(contact, extension, segment)
     out = attrs.join(calcs, "cust_id")
@@ -177,11 +178,6 @@ def churn_features(sales: DataFrame, contact: DataFrame, extension: DataFrame,
         *GENRE_GROUPS.keys(), *GENRES)
 
 
-def _delta(n1, d1, n2, d2):
-    num = n1.cast("long") * d2.cast("long") - n2.cast("long") * d1.cast("long")
-    return rounded_ratio(num, d1.cast("long") * d2.cast("long"), 2)
-
-
 def calendar_dimension(days: DataFrame) -> DataFrame:
     """Calendar attributes of each date in ``days`` (column ``day_id``).
 

@@ -44,9 +44,21 @@ def _kth_smallest(values: DataFrame, k: int, gather_limit: int = GATHER_LIMIT) -
                   .agg(F.count(F.lit(1)).alias("n")).collect())
         by_bucket = {r.bucket: r.n for r in counts}
         if max(by_bucket.values()) == stats.n:
-            # The quantiles did not split the values: select among the
-            # distinct values of this range instead.
-            return _kth_by_distinct(part, rank)
+            # One value dominates the range and the quantiles all fall on
+            # it: count the rows below and at that value, then either it is
+            # the answer or the range shrinks to one side of it.
+            v = bounds[0]
+            row = part.agg(F.count_if(F.col("value") < v).alias("below"),
+                           F.count_if(F.col("value") == v).alias("at"),
+                           F.max(F.when(F.col("value") < v, F.col("value"))).alias("prev")).first()
+            if rank <= row.below:
+                hi = row.prev
+            elif rank <= row.below + row.at:
+                return float(v)
+            else:
+                rank -= row.below + row.at
+                lo = v
+            continue
         seen = 0
         edges = [lo] + bounds + [hi]
         for b in range(len(bounds) + 1):
@@ -60,21 +72,6 @@ def _kth_smallest(values: DataFrame, k: int, gather_limit: int = GATHER_LIMIT) -
             seen += n
 
 
-def _kth_by_distinct(part: DataFrame, rank: int) -> float:
-    """k-th smallest through the value -> count table of a range."""
-    counted = part.groupBy("value").agg(F.count(F.lit(1)).alias("n"))
-    return float(_select_counted(counted, rank))
-
-
-def _select_counted(counted: DataFrame, rank: int) -> float:
-    seen = 0
-    for row in counted.orderBy("value").toLocalIterator():
-        seen += row.n
-        if seen >= rank:
-            return row.value
-    raise ValueError("rank beyond the number of values")
-
-
 def exact_median(values: DataFrame, n: int) -> float | None:
     """Median of ``value`` (n non-NULL rows); mean of the middle two if even."""
     if n == 0:

@@ -172,3 +172,22 @@ def test_pruned_candidates_keep_exact_scores(spark, sf001):
     truth = {(r.query_id, r.movie_id): r.score for r in full.collect()}
     assert all(abs(truth[(r.seed_id, r.movie_id)] - r.score) < 1e-9 for r in approx)
     assert all(abs(exact[k] - truth[k]) < 1e-9 for k in exact)
+
+
+def test_exact_median_with_a_dominant_value(spark):
+    values = [5.0] * 60000 + [float(i) for i in range(1000)] + [1e6 + i for i in range(3000)]
+    df = spark.createDataFrame([(v,) for v in values], "value double")
+    assert stats.exact_median(df, len(values)) == statistics.median(values)
+    assert stats._kth_smallest(df, 10) == sorted(values)[9]
+    assert stats._kth_smallest(df, len(values)) == max(values)
+    assert stats._kth_smallest(df, 3) == sorted(values)[2]
+
+
+def test_exact_median_when_quantiles_collapse(spark):
+    # Nearly every value equal: the approximate quantiles all fall on it.
+    values = [7.0] * 200000 + [1.0, 2.0, 9.0]
+    df = spark.createDataFrame([(v,) for v in values], "value double")
+    assert stats._kth_smallest(df, 1) == 1.0
+    assert stats._kth_smallest(df, 2) == 2.0
+    assert stats._kth_smallest(df, len(values)) == 9.0
+    assert stats.exact_median(df, len(values)) == 7.0

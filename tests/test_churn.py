@@ -109,3 +109,22 @@ def test_update_and_delete_keep_sql_meaning(spark):
     upd = update_where(df, F.col("a") > 5, {"a": F.col("a") + 1, "d": F.col("a") * 0.0})
     assert sorted(tuple(r) for r in upd.collect()) == [(1, 11, 0.0), (2, None, 0.3)]
     assert sorted(r.id for r in delete_where(df, F.col("a") > 5).collect()) == [2]
+
+
+def test_churn_features_agree_with_totals(spark, sf001):
+    from cinemetry.operators import marts
+    from cinemetry.config import GENRES
+    sales = read_table(spark, sf001, "custsales")
+    feats = marts.churn_features(sales, read_table(spark, sf001, "customer_contact"),
+                                 read_table(spark, sf001, "customer_extension"),
+                                 read_table(spark, sf001, "customer_segment"), read_table(spark, sf001, "genre"))
+    assert len(feats.columns) == 69
+    rows = {r.cust_id: r for r in feats.collect()}
+    assert len(rows) == feats.count()
+    in_genres = sales.where(F.col("genre_id").between(1, 24))
+    totals = {r.cust_id: r for r in activity.customer_totals(in_genres).collect()}
+    for cid, r in rows.items():
+        t = totals[cid]
+        assert (r.views_total, r.paid_total, r.discount_total) == (t.views, t.paid_views, t.discounted_views)
+        assert sum(r[g] for g in GENRES) == r.views_total
+        assert r.views_m3 + r.views_m4 + r.views_m5 + r.views_m6 <= r.views_total

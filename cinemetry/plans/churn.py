@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from cinemetry.config import ANCHOR_MONTH, DEFAULT_SEED
 from cinemetry.operators import activity, churn, marts, model
 from cinemetry.operators.relational import keyed_sample, not_in
-from cinemetry.session import fresh_path, table_path
-from cinemetry.sources.sinks import (replace_table, select_months,
+from cinemetry.session import fresh_path, materialize, table_path
+from cinemetry.sources.sinks import (read_month_partitioned, replace_table,
+                                     rewrite_months, select_months,
                                      write_month_partitioned)
+from cinemetry.sources.files import _fs
 from cinemetry.sources.tables import Tables
 
 SEED = DEFAULT_SEED
@@ -121,17 +123,26 @@ def sample_customers(spark: SparkSession, data_dir: str, percent: float = 0.2) -
 def move_sales_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """December 2020 sales of profile customers moved back one month.
 
-    The fact is first stored month-partitioned; the change is then written
-    as a new version of the table at a new location, so a month the change
-    empties carries no stale rows and readers of the old version are not
-    disturbed.
+    The fact is stored month-partitioned by this job; only the December and
+    November 2020 partitions are then read (partition pruning) and
+    rewritten.  A month the move empties is removed from the table this
+    job created, so no stale rows remain.
     """
     t = Tables(spark, data_dir)
-    stored = write_month_partitioned(t.custsales, fresh_path(spark, "custsales"))
-    profile = marts.at_risk_profile(t.custsales, t.customer_extension).select("cust_id")
+    path = fresh_path(spark, "custsales")
+    stored = write_month_partitioned(t.custsales, path)
+    profile = materialize(marts.at_risk_profile(t.custsales, t.customer_extension).select("cust_id"))
     december = [dt.date(2020, 12, 1)]
-    moved = churn.shift_months_for(stored.drop("month_start"), profile, december, -1)
-    return write_month_partitioned(moved, fresh_path(spark, "custsales_moved"))
+    affected = [dt.date(2020, 11, 1), dt.date(2020, 12, 1)]
+    emptied = rewrite_months(stored, path, affected,
+                             lambda rows: churn.shift_months_for(rows, profile, december, -1))
+    # The table at ``path`` was created above by this job: a month the move
+    # emptied is removed from it.
+    for folder in emptied:
+        fs, p, _ = _fs(spark, folder)
+        if fs.exists(p):
+            fs.delete(p, True)
+    return read_month_partitioned(spark, path, churn.SALES_COLUMNS)
 
 
 def sales_in_months(spark: SparkSession, data_dir: str) -> DataFrame:

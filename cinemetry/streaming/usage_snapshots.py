@@ -24,7 +24,8 @@ from cinemetry.operators.usage import SNAPSHOT_COLUMNS, payload_items
 from cinemetry.session import fresh_path
 from cinemetry.sources.tables import SCHEMAS, table_file
 from cinemetry.session import materialize
-from cinemetry.streaming.versioned import path_exists, single_file_glob
+from cinemetry.sources.files import path_exists
+from cinemetry.streaming.versioned import single_file_glob
 
 STATE_SCHEMA = ("acct_name string, month_end_date date, loaded_at timestamp_ntz, "
                 "usage_payload string")

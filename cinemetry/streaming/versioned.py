@@ -4,11 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+from cinemetry.sources.files import _fs
 
 
 def committed_versions(spark: SparkSession, target: str) -> list[int]:
@@ -45,7 +41,3 @@ def single_file_glob(name: str) -> str:
     """A glob matching exactly one file name (a file source needs a pattern)."""
     return f"{name[:-1]}[{name[-1]}]"
 
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p, _ = _fs(spark, path)
-    return fs.exists(p)

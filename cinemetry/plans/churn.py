@@ -33,16 +33,39 @@ def churn_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _cohorts(Tables(spark, data_dir), table_path(spark, "all_churners"))
 
 
+def _months(first: dt.date, last: dt.date) -> list[dt.date]:
+    out, m = [], first
+    while m <= last:
+        out.append(m)
+        m = dt.date(m.year + (m.month == 12), m.month % 12 + 1, 1)
+    return out
+
+
+def _drop_emptied(spark: SparkSession, folders) -> None:
+    """Remove month folders emptied by a rewrite of a table this job created."""
+    for folder in folders:
+        fs, p, _ = _fs(spark, folder)
+        if fs.exists(p):
+            fs.delete(p, True)
+
+
 def shift_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort sales of November and December 2020 moved back 3-11 months.
 
-    The rewritten fact is written month-partitioned to a new location, so
-    no stale row of an emptied month can remain.
+    The fact is stored month-partitioned by this job; the rewrite then
+    touches only the months rows can leave or reach (December 2019 to
+    December 2020), read through partition pruning, so no stale row
+    remains and the rest of the history is not rewritten.
     """
     t = Tables(spark, data_dir)
-    shifted = churn.shift_activity(t.custsales, _cohorts(t), seed=SEED)
-    stored = write_month_partitioned(shifted, fresh_path(spark, "custsales_shifted"))
-    return stored.drop("month_start")
+    cohort = _cohorts(t)
+    path = fresh_path(spark, "custsales")
+    stored = write_month_partitioned(t.custsales, path)
+    affected = _months(dt.date(2019, 12, 1), dt.date(2020, 12, 1))
+    emptied = rewrite_months(stored, path, affected,
+                             lambda rows: churn.shift_activity(rows, cohort, seed=SEED))
+    _drop_emptied(spark, emptied)
+    return read_month_partitioned(spark, path, churn.SALES_COLUMNS).drop("month_start")
 
 
 def remove_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,12 +159,7 @@ def move_sales_months(spark: SparkSession, data_dir: str) -> DataFrame:
     affected = [dt.date(2020, 11, 1), dt.date(2020, 12, 1)]
     emptied = rewrite_months(stored, path, affected,
                              lambda rows: churn.shift_months_for(rows, profile, december, -1))
-    # The table at ``path`` was created above by this job: a month the move
-    # emptied is removed from it.
-    for folder in emptied:
-        fs, p, _ = _fs(spark, folder)
-        if fs.exists(p):
-            fs.delete(p, True)
+    _drop_emptied(spark, emptied)
     return read_month_partitioned(spark, path, churn.SALES_COLUMNS)
 
 

@@ -128,3 +128,14 @@ def test_churn_features_agree_with_totals(spark, sf001):
         assert (r.views_total, r.paid_total, r.discount_total) == (t.views, t.paid_views, t.discounted_views)
         assert sum(r[g] for g in GENRES) == r.views_total
         assert r.views_m3 + r.views_m4 + r.views_m5 + r.views_m6 <= r.views_total
+
+
+def test_partition_rewrite_equals_direct_shift(spark, odd):
+    from cinemetry.plans import churn as churn_jobs
+    sales = read_table(spark, odd, "custsales")
+    ext = read_table(spark, odd, "customer_extension")
+    via_table = churn_jobs.shift_activity(spark, odd)
+    direct = churn.shift_activity(sales, churn.churn_cohorts(sales, ext, seed=churn_jobs.SEED),
+                                  seed=churn_jobs.SEED)
+    assert via_table.columns == direct.columns
+    assert via_table.exceptAll(direct).count() == 0 and direct.exceptAll(via_table).count() == 0

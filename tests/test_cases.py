@@ -105,3 +105,25 @@ def test_rewrite_months_reports_emptied_month(spark):
         F.col("month_start") != F.lit(dt.date(2020, 12, 1))).collect()
     assert len(out) == 4
     assert sorted(str(r.day_id.date()) for r in out) == ["2020-10-02", "2020-11-02", "2020-11-05", "2020-11-30"]
+
+
+def test_rounded_ratio_matches_exact_fractions(spark):
+    import random
+    from decimal import Decimal
+    from fractions import Fraction
+    from cinemetry.functions.columns import rounded_ratio
+
+    rng = random.Random(7)
+    pairs = [(rng.randint(-10**9, 10**9), rng.choice([0, rng.randint(1, 10**6)])) for _ in range(2000)]
+    pairs += [(57, 200), (-57, 200), (1, 8), (5, 24), (0, 3)]
+
+    def half_away(n, d):
+        if d == 0:
+            return None
+        q = Fraction(abs(n) * 100, d)
+        whole = int(q + Fraction(1, 2))
+        return Decimal(whole * (1 if n >= 0 else -1)) / 100
+
+    df = spark.createDataFrame(pairs, "n long, d long")
+    got = [r.r for r in df.select(rounded_ratio(F.col("n"), F.col("d")).alias("r")).collect()]
+    assert got == [half_away(n, d) for n, d in pairs]

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from cinemetry.llm import bpe, chat, decontaminate, language, licenses, pii, simhash, token_files, vectors
+from cinemetry.llm import bpe, chat, decontaminate, language, licenses, pii, repeats, simhash, token_files, vectors
 from cinemetry.session import fresh_path
 
 
@@ -25,7 +25,6 @@ def vocabulary(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-@arrow_udf("string")
 def _ids_sha256(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for lists in batches:
         flat = np.ascontiguousarray(lists.flatten().to_numpy().astype("<u4", copy=False))
@@ -77,7 +76,7 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     docs, path = table(spark, data_dir, "documents"), vocabulary("byte_bpe_50k.json")
     ids = docs.select("doc_id", bpe.encode("text", path, docs).alias("ids"))
-    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), _ids_sha256("ids").alias("ids_sha256"),
+    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), arrow_udf(_ids_sha256, "string")("ids").alias("ids_sha256"),
                       F.sha2(bpe.decode("ids", path, docs).cast("binary"), 256).alias("decoded_sha256"))
 
 
@@ -120,3 +119,9 @@ def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents are, as a whole, the text of a known licence."""
     return licenses.scan(table(spark, data_dir, "documents"), licenses.known_licenses(spark))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages that occur elsewhere too."""
+    return repeats.without_repeats(table(spark, data_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

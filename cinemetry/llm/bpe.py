@@ -15,6 +15,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.functions import arrow_udf
@@ -27,7 +28,9 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _STRETCH = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
-_GROUP = 1 << 18  # stretches looked up together
+_SLICE = 4 << 20  # bytes of text encoded together
+_DEEP = 400  # bytes
+_GROUP = 1 << 17  # stretches looked up together
 _KEPT = 400_000  # encoded words and stretches that a worker holds
 
 
@@ -100,33 +103,42 @@ class WordTrieEncoder:
         """Encode distinct words by walking their trie depth first.
 
         Sorted order visits the trie depth first: ``last`` holds the states
-        from the root to the current node.
+        from the root to the current node, -1 where none was needed yet.
         """
-        tokens, fits, size, letters = self._tokens, self._fits, self._size, self._letters
+        tokens, fits, size, letters, longest = self._tokens, self._fits, self._size, self._letters, self._longest
         path, last = b"", [-1]
+
+        def state(end: int) -> int:
+            """Last token of the path's first ``end`` bytes, from the states before it."""
+            for start in range(max(0, end - longest), end):
+                token = tokens.get(path[start:end])
+                if token is None:
+                    continue
+                if start:
+                    if (left := last[start]) < 0:
+                        left = state(start)
+                    pair = (left, token)
+                    if (fit := fits.get(pair)) is None:
+                        fit = fits[pair] = self._fit(left, token)
+                    if not fit:
+                        continue
+                last[end] = token
+                return token
+            raise ValueError("the vocabulary lacks a byte")
+
         for key, word in sorted((w.encode(), w) for w in words):
             shared = 0
             for a, b in zip(path, key):
                 if a != b:
                     break
                 shared += 1
-            del last[shared + 1:]
-            for end in range(shared + 1, len(key) + 1):
-                # Most often the last token grows or a new one starts.
-                grown = end - 1 - size[last[end - 1]] if end > 1 else 0
-                for start in (grown, end - 1, *range(max(0, end - self._longest), end - 1)):
-                    token = tokens.get(key[start:end])
-                    if token is None:
-                        continue
-                    if start:
-                        pair = (last[start], token)
-                        if (fit := fits.get(pair)) is None:
-                            fit = fits[pair] = self._fit(*pair)
-                        if not fit:
-                            continue
-                    last.append(token)
-                    break
             path = key
+            last[shared + 1:] = [-1] * (len(key) - shared)
+            if len(key) > _DEEP:  # no deep recursion: every state in turn
+                for end in range(shared + 1, len(key)):
+                    state(end)
+            if last[len(key)] < 0:
+                state(len(key))
             ids, end = [], len(key)
             while end:
                 ids.append(letters[last[end]])
@@ -188,6 +200,12 @@ class WordTrieEncoder:
         settle()
         return [b"".join(ids) for ids in out]
 
+    def slices(self, texts: pa.Array) -> Iterator[pa.Array]:
+        """An array in parts of a few megabytes, at least one text each."""
+        ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)) // _SLICE
+        cuts = [0, *(np.flatnonzero(np.diff(ends)) + 1).tolist(), len(texts)]
+        return (texts.slice(a, b - a) for a, b in zip(cuts, cuts[1:]))
+
     def encode_all(self, texts: pa.Array) -> pa.Array:
         """Id lists of an array of texts."""
         ids = self.encode(texts.to_pylist())
@@ -207,8 +225,8 @@ class WordTrieEncoder:
         return pa.array([bytes(raw[a:b]).decode("utf-8", "replace") for a, b in zip(edges[:-1], edges[1:])], pa.string())
 
 
-def _share(docs: DataFrame, path: str):
-    """The encoder for a vocabulary file, sent to the executors."""
+def share(docs: DataFrame, path: str):
+    """The encoder for a vocabulary file, sent to the executors: ``.value.get()`` in a task."""
     with open(path, encoding="utf-8") as file:
         return docs.sparkSession.sparkContext.broadcast(_Lazy(file.read()))
 
@@ -228,19 +246,20 @@ class _Lazy:
 
 def encode(text: Column | str, path: str, docs: DataFrame) -> Column:
     """Column with the token ids of whole texts; an empty list for null and empty texts."""
-    shared = _share(docs, path)
+    shared = share(docs, path)
 
     @arrow_udf("array<int>")
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield shared.value.get().encode_all(texts)
+            encoder = shared.value.get()
+            yield from map(encoder.encode_all, encoder.slices(texts))
 
     return apply.asNondeterministic()(text)
 
 
 def decode(ids: Column | str, path: str, docs: DataFrame) -> Column:
     """Column with the texts of token ids; an empty text for null and empty lists."""
-    shared = _share(docs, path)
+    shared = share(docs, path)
 
     @arrow_udf("string")
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

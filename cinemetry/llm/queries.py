@@ -10,7 +10,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.functions import arrow_udf
 
 from cinemetry.llm import bpe, chat, decontaminate, language, licenses, pii, repeats, simhash, token_files, vectors
 from cinemetry.session import fresh_path
@@ -25,13 +24,6 @@ def vocabulary(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def _ids_sha256(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for lists in batches:
-        flat = np.ascontiguousarray(lists.flatten().to_numpy().astype("<u4", copy=False))
-        ends = np.cumsum([0, *lists.value_lengths().to_pylist()])
-        yield pa.array([hashlib.sha256(flat[a:b]).hexdigest() for a, b in zip(ends[:-1], ends[1:])])
-
-
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document, from a model that never saw the held-out fifth."""
     docs = table(spark, data_dir, "documents")
@@ -74,10 +66,24 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
-    docs, path = table(spark, data_dir, "documents"), vocabulary("byte_bpe_50k.json")
-    ids = docs.select("doc_id", bpe.encode("text", path, docs).alias("ids"))
-    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), arrow_udf(_ids_sha256, "string")("ids").alias("ids_sha256"),
-                      F.sha2(bpe.decode("ids", path, docs).cast("binary"), 256).alias("decoded_sha256"))
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    shared = bpe.share(docs, vocabulary("byte_bpe_50k.json"))
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = shared.value.get()
+        for batch in batches:
+            at = 0
+            for texts in encoder.slices(batch["text"]):
+                ids = encoder.encode_all(texts)
+                flat, ends = np.ascontiguousarray(ids.flatten().to_numpy()), ids.offsets.to_numpy()
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"].slice(at, len(texts)), pa.array(np.diff(ends).astype(np.int64)),
+                     pa.array([hashlib.sha256(flat[a:b]).hexdigest() for a, b in zip(ends[:-1], ends[1:])], pa.string()),
+                     pa.array([hashlib.sha256(t.as_py().encode()).hexdigest() for t in encoder.decode_all(ids)], pa.string())],
+                    names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+                at += len(texts)
+
+    return docs.mapInArrow(digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -119,8 +119,8 @@ def _hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         rows = []
         for text, runs in zip(batch["text"], batch["runs"].to_pylist(), strict=True):
-            raw = text.as_py().encode()
-            for run in runs:
+            raw = text.as_py().encode() if runs else b""
+            for run in runs or ():
                 part = raw[run["first"]:run["first"] + run["n"] + WINDOW - 1]
                 own = _Hashes(part).of(slice(0, run["n"]), slice(WINDOW, None))
                 own ^= np.uint64(run["key"] & (1 << 64) - 1)
@@ -129,9 +129,10 @@ def _hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 cuts = np.flatnonzero(np.diff(place // _SLOT)) + 1
                 for a, b in zip([0, *cuts], [*cuts, run["n"]], strict=True):
                     rows.append((run["key"], run["whole"], int(place[a]) // _SLOT, int(a), own[a:b].tobytes()))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()), strict=True)],
-            names=["key", "whole", "slot", "first", "windows"])
+        if rows:
+            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)],
+                                             names=["key", "whole", "slot", "first", "windows"])
 
 
 def _find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,14 +161,18 @@ def _find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         (first + offset).astype(np.int32), (last + 1 + offset).astype(np.int32)])
 
 
+def _keyed(docs: DataFrame, key: str, text: str) -> DataFrame:
+    return docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
+
+
 def repeated_ranges(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Byte ranges of each document that repeated windows cover: doc, spans.
 
     Windows are compared across and within documents and never cross them.
     Documents without repeats have no row.  ``key`` is a unique integer.
     """
-    docs = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text")).where("doc is not null")
-    runs = docs.where(F.octet_length("text") >= WINDOW).mapInArrow(_find_runs, _RUN)
+    docs = _keyed(docs, key, text)
+    runs = docs.where(F.col("doc").isNotNull() & (F.octet_length("text") >= WINDOW)).mapInArrow(_find_runs, _RUN)
     anchors = (runs.groupBy("key").agg(F.count("*").alias("n"), (F.min("whole") != F.max("whole")).alias("differ"))
                .where("n > 1").select("key", "differ"))
     shared = materialize(runs.join(anchors, "key"))
@@ -176,7 +181,8 @@ def repeated_ranges(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         F.min(F.struct("doc", "first", "n", "lead")).alias("one"))
     compared = (kinds.where("differ").select("one.*", "key", "whole")
                 .groupBy("doc").agg(F.collect_list(F.struct("key", "whole", "first", "n", "lead")).alias("runs")))
-    found = (docs.join(compared, "doc").select("text", "runs").mapInArrow(_hash_windows, _PIECE)
+    # Left like the last join, and so served by the same shuffle of the texts.
+    found = (docs.join(compared, "doc", "left").select(F.when(F.col("runs").isNotNull(), F.col("text")).alias("text"), "runs").mapInArrow(_hash_windows, _PIECE)
              .repartition("key", "slot").mapInArrow(_find_repeats, "key long, whole long, low int, high int"))
     ranges = kinds.where("copies > 1").select("key", "whole", F.lit(0).alias("low"), F.col("n").alias("high")).unionAll(found)
     start = F.col("first") + F.col("low")
@@ -212,7 +218,6 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     Both copies of a passage go.  ``kept`` is binary, as a cut may part the
     bytes of a character.  Null texts are empty, and texts shorter than a window stay whole.
     """
-    found = repeated_ranges(docs, key, text).withColumnRenamed("doc", key)
-    joined = docs.select(key, F.col(text).alias("text")).join(found, key, "left")
+    joined = _keyed(docs, key, text).join(repeated_ranges(docs, key, text), "doc", "left")
     cut = arrow_udf(_cut, "n_bytes long, n_removed long, n_spans long, kept binary").asNondeterministic()
-    return joined.select(key, cut("text", "spans").alias("r")).select(key, "r.*")
+    return joined.select(F.col("doc").alias(key), cut("text", "spans").alias("r")).select(key, "r.*")

@@ -48,7 +48,7 @@ class LanguageModel:
         width = len(languages)
         shorter = np.full((256, width), 8.0)  # below the empty context all bytes are alike
         self._levels = []
-        for order in range(4):
+        for order in range(4 if languages else 0):
             bits = 8 * (order + 1)
             keep = np.uint64((1 << bits) - 1)
             own = []

@@ -53,16 +53,14 @@ def age_band(age: Column | str) -> Column:
 def rounded_ratio(num: Column, den: Column, scale: int = 2) -> Column:
     """num / den rounded half away from zero to ``scale`` decimals, exactly.
 
-    Works on integers only, so no floating-point step can move a value across
-    a rounding boundary.  NULL when ``den`` is 0 or NULL.
+    Works on whole decimals, so no floating-point step can move a value across
+    a rounding boundary and large counts do not overflow.  NULL when ``den`` is 0 or NULL.
     """
-    n = num.cast("long")
-    d = den.cast("long")
+    n, d = num.cast("decimal(38,0)"), den.cast("decimal(38,0)")
     factor = 10 ** scale
     scaled = F.abs(n) * (2 * factor) + d
     step = d * 2
-    # (scaled - scaled mod step) is an exact multiple of step: exact quotient.
-    q = ((scaled - F.pmod(scaled, step)) / step).cast("long") * F.signum(n).cast("long")
+    q = F.call_function("div", scaled, F.when(step != 0, step)) * F.when(n < 0, -1).otherwise(1)
     value = q.cast("decimal(38,0)") / F.lit(factor).cast("decimal(38,0)")
     return F.when(d != 0, value.cast(f"decimal(18,{scale})"))
 
@@ -70,8 +68,8 @@ def rounded_ratio(num: Column, den: Column, scale: int = 2) -> Column:
 def rounded_ratio_difference(n1: Column, d1: Column, n2: Column, d2: Column,
                              scale: int = 2) -> Column:
     """n1/d1 - n2/d2 rounded half away from zero, exactly (one denominator)."""
-    num = n1.cast("long") * d2.cast("long") - n2.cast("long") * d1.cast("long")
-    return rounded_ratio(num, d1.cast("long") * d2.cast("long"), scale)
+    n1, d1, n2, d2 = (c.cast("decimal(19,0)") for c in (n1, d1, n2, d2))
+    return rounded_ratio(n1 * d2 - n2 * d1, d1 * d2, scale)
 
 
 def keyed_uniform(seed: int, step: str, *keys: Column | str) -> Column:

@@ -55,15 +55,19 @@ def member_array(v: Column, path: str, element_type: str = "string") -> Column:
 def strip_item_nulls(payload: Column, items_key: str = "items") -> Column:
     """Payload JSON with null members removed from each element of ``items``.
 
-    One level deep only: nested objects and arrays keep their nulls, and the
+    Elements that are not objects stay as they are.  One level deep only: nested objects and arrays keep their nulls, and the
     other top-level members are unchanged.  Expects a JSON object that has an
     ``items`` array.
     """
     v = F.try_parse_json(payload)
     top = F.try_variant_get(v, "$", "map<string,variant>")
     others = F.map_filter(top, lambda k, _: k != items_key)
-    items = F.try_variant_get(v, f"$.{items_key}", "array<map<string,variant>>")
-    cleaned = F.transform(items, lambda m: F.map_filter(
-        m, lambda _, val: ~F.is_variant_null(val)))
+    items = F.try_variant_get(v, f"$.{items_key}", "array<variant>")
+
+    def clean(item: Column) -> Column:
+        members = F.map_filter(F.try_variant_get(item, "$", "map<string,variant>"), lambda _, m: ~F.is_variant_null(m))
+        return F.when(F.schema_of_variant(item).startswith("OBJECT"), F.to_variant_object(members)).otherwise(item)
+
+    cleaned = F.transform(items, clean)
     return F.to_json(F.map_concat(
         others, F.create_map(F.lit(items_key), F.to_variant_object(cleaned))))

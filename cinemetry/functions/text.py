@@ -11,5 +11,5 @@ TOKEN_PATTERN = r"[\p{L}\p{N}]+"
 
 def tokens(text: Column) -> Column:
     """Lower-cased tokens of a text, in order (empty for NULL)."""
-    return F.coalesce(F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0),
+    return F.coalesce(F.transform(F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0), F.lower),
                       F.array().cast("array<string>"))

@@ -173,8 +173,8 @@ def rolling_share(grid: DataFrame) -> DataFrame:
 def _compare_shares(n1: Column, d1: Column, n2: Column, d2: Column) -> Column:
     """'up'/'down'/'flat' for n1/d1 against n2/d2, by cross-multiplying."""
     valid = (d1 > 0) & (d2 > 0)
-    left = n1.cast("long") * d2.cast("long")
-    right = n2.cast("long") * d1.cast("long")
+    left = n1.cast("decimal(19,0)") * d2.cast("decimal(19,0)")
+    right = n2.cast("decimal(19,0)") * d1.cast("decimal(19,0)")
     return (F.when(valid & (left > right), "up")
             .when(valid & (left < right), "down")
             .otherwise("flat"))

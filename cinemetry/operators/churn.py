@@ -4,8 +4,7 @@ Every random choice is a keyed hash draw (see ``keyed_uniform``): the same
 seed gives the same cohorts and rewrites under any partitioning, retries of
 lost tasks redraw the same values, and each draw has its own step name so
 draws are independent.  Cohort membership is attached to the fact with a
-join on ``cust_id``; the cohort is broadcast only when its size is proven
-small, otherwise it is shuffled like any other side.
+join on ``cust_id``.
 """
 
 from __future__ import annotations
@@ -19,15 +18,13 @@ from cinemetry.config import DEFAULT_SEED, GENRE_GROUPS
 from cinemetry.functions.columns import (keyed_int, keyed_uniform,
                                          month_number, shift_months)
 from cinemetry.operators.activity import customer_totals
-from cinemetry.operators.relational import bounded_broadcast
 from cinemetry.sources.sinks import months_filter
+from cinemetry.session import materialize
 
 SALES_COLUMNS = ("day_id", "genre_id", "movie_id", "cust_id", "app", "device",
                  "os", "payment_method", "list_price", "discount_type",
                  "discount_percent")
 
-COHORT_BROADCAST_ROWS = 2_000_000
-
 
 def _ts(d: dt.date) -> F.Column:
     return F.lit(d).cast("timestamp_ntz")
@@ -66,8 +63,7 @@ def churn_cohorts(sales: DataFrame, extension: DataFrame, seed: int = DEFAULT_SE
 
 
 def _with_cohort_flag(sales: DataFrame, cohort: DataFrame, name: str = "_in_cohort") -> DataFrame:
-    ids = bounded_broadcast(cohort.select("cust_id").distinct()
-                            .withColumn(name, F.lit(True)), COHORT_BROADCAST_ROWS)
+    ids = cohort.select("cust_id").distinct().withColumn(name, F.lit(True))
     return (sales.join(ids, "cust_id", "left")
             .withColumn(name, F.coalesce(F.col(name), F.lit(False))))
 
@@ -105,35 +101,41 @@ def remove_discounts(sales: DataFrame, cohort: DataFrame, seed: int = DEFAULT_SE
           else F.col(c) for c in SALES_COLUMNS])
 
 
-def reassign_genres(sales: DataFrame, cohort: DataFrame, seed: int = DEFAULT_SEED,
-                    genres=GENRE_GROUPS["action_adventure"], percent: float = 15.0,
-                    max_donors: int = 5_000_000) -> DataFrame:
+def reassign_genres(sales: DataFrame, cohort: DataFrame, movies: DataFrame, seed: int = DEFAULT_SEED,
+                    genres=GENRE_GROUPS["action_adventure"], percent: float = 15.0) -> DataFrame:
     """Give a sample of cohort customers' other sales a random target-genre movie.
 
     Donors are the distinct (genre, movie, price) combinations of the target
-    genres; their number is bounded by the catalogue, not by the fact.  Each
-    sampled sale draws a donor index from a hash of its values and takes that
-    donor's genre, movie and list price.
+    genres whose movie is in the catalogue ``movies``.  Each sampled sale draws
+    a donor from a hash of its values and takes that donor's genre, movie and
+    list price; all donors are equally likely.
     """
     target = F.col("genre_id").isin(*genres)
-    donors = (sales.where(target).select("genre_id", "movie_id", "list_price").distinct())
-    numbered = donors.withColumn(
-        "_donor", F.row_number().over(Window.orderBy("genre_id", "movie_id", "list_price")) - 1)
-    n = numbered.count()
+    donors = (sales.where(target).select("genre_id", "movie_id", "list_price").distinct()
+              .join(movies.select("movie_id").distinct(), "movie_id", "left_semi"))
+    # Donors are numbered within their genre; a drawn number falls to one genre's stretch.
+    numbered = materialize(donors.select(
+        F.col("genre_id").alias("_g"), F.col("movie_id").alias("_m"), F.col("list_price").alias("_p"),
+        F.row_number().over(Window.partitionBy("genre_id").orderBy("movie_id", "list_price")).alias("_donor")))
+    sizes = [(r["_g"], r["count"]) for r in numbered.groupBy("_g").count().orderBy("_g").collect()]
     flagged = _with_cohort_flag(sales.select(*SALES_COLUMNS), cohort)
+    n = sum(size for _, size in sizes)
     if n == 0:
         return flagged.select(*SALES_COLUMNS)
-    if n > max_donors:
-        raise ValueError(f"{n} donor combinations exceed the bound {max_donors}")
     pick = (F.col("_in_cohort") & ~target
             & (keyed_uniform(seed, "reassign_sample", *SALES_COLUMNS) < percent / 100.0))
-    idx = F.floor(keyed_uniform(seed, "reassign_donor", *SALES_COLUMNS) * n).cast("long")
-    with_idx = flagged.withColumn("_pick", pick).withColumn("_want", F.when(F.col("_pick"), idx))
-    donor_side = numbered.select(F.col("_donor").alias("_want"),
-                                 F.col("genre_id").alias("_g"), F.col("movie_id").alias("_m"),
-                                 F.col("list_price").alias("_p"))
-    donor_side = bounded_broadcast(donor_side, 1_000_000)
-    joined = with_idx.join(donor_side, "_want", "left")
+    drawn = F.floor(keyed_uniform(seed, "reassign_donor", *SALES_COLUMNS) * n).cast("long")
+    genre, number, before = F.lit(None).cast("long"), F.lit(None).cast("long"), n
+    for g, size in reversed(sizes):
+        before -= size
+        here = F.col("_drawn") < before + size
+        genre, number = F.when(here, F.lit(g)).otherwise(genre), F.when(here, F.col("_drawn") - before + 1).otherwise(number)
+    # Sales that keep their movie join nothing, under many keys so that no task gets them all.
+    other = -F.pmod(F.xxhash64(*SALES_COLUMNS), F.lit(10_000)) - 1
+    with_idx = flagged.withColumn("_pick", pick).withColumn("_drawn", drawn).select(
+        "*", F.when(F.col("_pick"), genre).otherwise(F.lit(0)).alias("_g0"),
+        F.when(F.col("_pick"), number).otherwise(other).alias("_want"))
+    joined = with_idx.join(numbered, (F.col("_g0") == F.col("_g")) & (F.col("_want") == F.col("_donor")), "left")
     return joined.select(
         F.col("day_id"),
         F.when(F.col("_pick"), F.col("_g")).otherwise(F.col("genre_id")).alias("genre_id"),

@@ -19,7 +19,6 @@ from cinemetry.functions.columns import (actual_price, age_band, count_text,
                                          list_text, month_offset, rounded_ratio,
                                          rounded_ratio_difference)
 from cinemetry.operators.activity import genre_group_counts
-from cinemetry.operators.relational import bounded_broadcast
 
 CONTACT_COLUMNS = (
     "cust_id", "last_name", "first_name", "email", "street_address",
@@ -36,9 +35,6 @@ EXTENSION_ONLY_COLUMNS = (
     "yrs_residence",
 )
 
-# The movie catalogue is bounded by the number of titles, not by sales.
-MAX_CATALOGUE_ROWS = 1_000_000
-
 
 def build_customer(contact: DataFrame, extension: DataFrame) -> DataFrame:
     """37-column customer table: contact columns plus the extension's others."""
@@ -63,16 +59,15 @@ def sales_dashboard(sales: DataFrame, contact: DataFrame, extension: DataFrame,
         list_text("cast", lead="", trail="").alias("cast"),
         (count_text("awards", "Academy Award")).alias("academy_awards"),
         (count_text("nominations", "Academy Award")).alias("academy_nominations"))
-    movie_cols = bounded_broadcast(movie_cols, MAX_CATALOGUE_ROWS)
     ext = extension.select("cust_id", "education", "gender", "household_size",
                            "job_type", "income_level", "segment_id",
                            age_band("age").alias("age_range"))
     cont = contact.select("cust_id", "last_name", "first_name", "country", "city")
-    seg = bounded_broadcast(segment.select("segment_id", F.col("short_name").alias("customer_segment")))
-    gen = bounded_broadcast(genre.select("genre_id", F.col("name").alias("genre")))
+    seg = segment.select("segment_id", F.col("short_name").alias("customer_segment"))
+    gen = genre.select("genre_id", F.col("name").alias("genre"))
     # Customer attributes are joined to each other first (both sides keyed by
-    # cust_id), so the fact is shuffled once, on cust_id; genres and movies
-    # are bounded and broadcast.
+    # cust_id), so the fact is shuffled once, on cust_id; Spark broadcasts genres
+    # and movies while they are small in bytes.
     cust = ext.join(cont, "cust_id").join(seg, "segment_id")
     joined = (sales.select("cust_id", "genre_id", "movie_id", "day_id",
                            actual_price().alias("sales"))
@@ -117,7 +112,7 @@ def _customer_attributes(contact: DataFrame, extension: DataFrame,
     cont = contact.groupBy("cust_id").agg(F.max(F.struct(
         "last_name", "first_name", "city", "state_province", "country",
         "loc_lat", "loc_long")).alias("c")).select("cust_id", "c.*")
-    seg = bounded_broadcast(segment.select("segment_id", F.col("short_name").alias("customer_segment")))
+    seg = segment.select("segment_id", F.col("short_name").alias("customer_segment"))
     ext = extension.select(
         "cust_id", age_band("age").alias("age_range"), "education", "full_time",
         "gender", "household_size", "income", "insuff_funds_incidents",
@@ -149,7 +144,7 @@ def churn_features(sales: DataFrame, contact: DataFrame, extension: DataFrame,
     aggs += genre_group_counts()
     aggs += [F.count_if(F.col("genre_id") == i).alias(name)
              for i, name in enumerate(GENRES, start=1)]
-    gen = bounded_broadcast(genre.select("genre_id"))
+    gen = genre.select("genre_id")
     agg = sales.join(gen, "genre_id", "left_semi").groupBy("cust_id").agg(*aggs)
 
     def recent(prefix: str) -> F.Column:

@@ -28,6 +28,10 @@ NUMERIC_ATTRIBUTES = (
 )
 
 
+# Times the squared ratio of features to training rows: small sets overfit soonest.
+REGULARISATION = 15.0
+
+
 def model_features(sales: DataFrame, extension: DataFrame,
                    anchor: dt.date = ANCHOR_MONTH, first_month: int = 3,
                    history: int = 12) -> DataFrame:
@@ -63,17 +67,19 @@ def feature_columns(feats: DataFrame) -> list[str]:
 
 
 def _prepared(feats: DataFrame) -> DataFrame:
-    cols = feature_columns(feats)
-    return feats.select("cust_id", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c)
-                                     for c in cols])
+    """Features as doubles: a missing attribute takes its mean, a missing count is 0."""
+    means = feats.agg(*[F.avg(c).alias(c) for c in NUMERIC_ATTRIBUTES]).first().asDict()
+    return feats.select("cust_id", *[F.coalesce(F.col(c).cast("double"), F.lit(means.get(c) or 0.0)).alias(c)
+                                     for c in feature_columns(feats)])
 
 
 def fit_churn_model(train: DataFrame, feature_cols: list[str]) -> PipelineModel:
     """Fit scaling and logistic regression on (features..., label)."""
+    strength = REGULARISATION * (len(feature_cols) / max(1, train.count())) ** 2
     assembler = VectorAssembler(inputCols=feature_cols, outputCol="raw_features")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label",
-                            maxIter=100, regParam=0.01, elasticNetParam=0.0)
+                            maxIter=100, regParam=strength, elasticNetParam=0.0)
     return Pipeline(stages=[assembler, scaler, lr]).fit(train)
 
 

@@ -39,16 +39,6 @@ def not_in(df: DataFrame, other: DataFrame, col: str, other_col: str | None = No
             .join(keys, F.col(col) == F.col("_k"), "left_anti"))
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = 10_000) -> DataFrame:
-    """Broadcast a side only after proving it is at most ``max_rows`` rows.
-
-    The proof is a count of at most max_rows + 1 rows; a side past the bound
-    is returned as is, and Spark joins it by shuffle.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def latest_load(df: DataFrame, ts_col: str = "loaded_at") -> DataFrame:
     """Rows whose load falls on the latest calendar date of ``ts_col``."""
     day = F.to_date(F.col(ts_col))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinemetry.functions.json import looks_like_object, strip_item_nulls
-from cinemetry.operators.relational import bounded_broadcast, latest_load
+from cinemetry.operators.relational import latest_load
 
 SNAPSHOT_COLUMNS = ("acct_name", "month_end_date", "loaded_at", "usage_payload")
 
@@ -28,8 +28,10 @@ def payload_items(payload: Column) -> Column:
 
 
 def iso_utc(text: Column) -> Column:
-    """ISO-8601 text to a zone-less timestamp of the UTC wall clock."""
-    ts = F.try_to_timestamp(text)
+    """ISO-8601 text to a zone-less timestamp of the UTC wall clock; UTC where it names no zone."""
+    zoned = text.rlike(r"[T ].*(?:[A-Za-z]|[+-]\d{2}(?::?\d{2})?)$")
+    ts = F.try_to_timestamp(F.when(zoned, text).when(text.rlike("[T ]"), F.concat(text, F.lit("Z")))
+                            .otherwise(F.concat(text, F.lit("T00:00:00Z"))))
     return F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
 
 
@@ -209,8 +211,8 @@ def filter_usage(snapshots: DataFrame, dimensions: dict | None = None, tags=())
 def cross_charge(snapshots: DataFrame, rate_card: DataFrame) -> DataFrame:
     """Usage of the counted snapshots priced at cross-charge and list rates."""
     items = usage_items(latest_per_month(snapshots))
-    rates = bounded_broadcast(rate_card.select(
-        F.upper(F.trim("resource_name")).alias("_key"), "cross_charge_price", "list_price"))
+    rates = rate_card.select(
+        F.upper(F.trim("resource_name")).alias("_key"), "cross_charge_price", "list_price")
     priced = items.withColumn("_key", F.upper(F.trim("skuName"))).join(rates, "_key", "left")
     q = F.col("computedQuantity")
     return priced.select(

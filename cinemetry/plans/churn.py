@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinemetry.config import ANCHOR_MONTH, DEFAULT_SEED
-from cinemetry.operators import activity, churn, marts, model
+from cinemetry.operators import activity, churn, marts, model, movies
 from cinemetry.operators.relational import keyed_sample, not_in
 from cinemetry.session import fresh_path, materialize, table_path
 from cinemetry.sources.sinks import (read_month_partitioned, replace_table,
@@ -75,7 +75,7 @@ def remove_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reassign_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return churn.reassign_genres(t.custsales, _cohorts(t), seed=SEED)
+    return churn.reassign_genres(t.custsales, _cohorts(t), movies.shred(t.movie_docs), seed=SEED)
 
 
 def _rewritten_sales(t: Tables, cohort: DataFrame) -> DataFrame:
@@ -102,7 +102,7 @@ def churn_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     feats = marts.churn_features(rewritten, t.customer_contact, t.customer_extension,
                                  t.customer_segment, t.genre)
     labelled = churn.training_sample(rewritten, cohort, seed=SEED, features=feats)
-    return replace_table(labelled, table_path(spark, "moviestream_churn"))
+    return replace_table(labelled, table_path(spark, "churn_training_set"))
 
 
 def downsample_negatives(spark: SparkSession, data_dir: str) -> DataFrame:

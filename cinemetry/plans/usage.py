@@ -80,12 +80,14 @@ def incremental_usage(spark: SparkSession, data_dir: str,
                       stored_before: dt.date = dt.date(2022, 10, 1)) -> DataFrame:
     """Daily usage rows to append per account since its last stored run.
 
-    Usage days come from the flattened payloads.  Rows of snapshots loaded
+    Payloads hold month-to-date totals, so only the snapshot that counts for
+    each account and month is flattened; a month restated later is counted
+    once, as restated.  Rows of snapshots loaded
     before ``stored_before`` stand for what earlier runs stored; accounts
     with nothing stored by then load their first 90 days.
     """
     snaps = _snapshots(spark, data_dir)
-    records = usage.monthly_usage(snaps).select(
+    records = usage.monthly_usage(usage.latest_per_month(snaps)).select(
         "acct_name", F.to_date("time_usage_ended").alias("usage_date"), "month_end_date",
         "compartment", "region", "sku", "resource_id", "unit", "ocpu_hours", "tb")
     stored = usage.monthly_usage(snaps.where(F.col("loaded_at") < F.lit(stored_before).cast("timestamp_ntz"))) \

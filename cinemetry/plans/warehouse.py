@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinemetry.operators import churn, movies, quality
-from cinemetry.operators.relational import bounded_broadcast
 from cinemetry.session import table_path
 from cinemetry.sources.manifest import load_warehouse as load_from_manifest
 from cinemetry.sources.sinks import replace_table, write_month_partitioned
@@ -44,7 +43,7 @@ def check_sales_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     movie_ids = movies.shred(t.movie_docs).select("movie_id")
     cust_ids = t.customer_contact.select("cust_id").join(
         t.customer_extension.select("cust_id"), "cust_id", "left_semi")
-    genre_ids = bounded_broadcast(t.genre.select("genre_id"))
+    genre_ids = t.genre.select("genre_id")
     parts = []
     for ref, parent in (("movie_id", movie_ids), ("cust_id", cust_ids), ("genre_id", genre_ids)):
         missing = quality.missing_parent_keys(sales, parent, ref, ref)

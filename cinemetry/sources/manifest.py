@@ -10,6 +10,7 @@ violations.  Constraints are checked, never enforced.
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -98,9 +99,20 @@ def _read_source(spark: SparkSession, data_dir: str, entry) -> DataFrame:
     raise ValueError(f"unsupported format {kind}")
 
 
+def database_of(target: str) -> str:
+    """Name of the catalog database that holds the tables loaded into ``target``."""
+    return f"loaded_{hashlib.sha256(target.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def load_warehouse(spark: SparkSession, data_dir: str, target: str,
                    manifest: DataFrame | None = None) -> DataFrame:
-    """Load every manifest dataset into ``target``; report rows and violations."""
+    """Load every manifest dataset into ``target``; report rows and violations.
+
+    The tables are named in a database of their own for each target folder
+    (see ``database_of``), so no other table is ever replaced.
+    """
+    database = database_of(target)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     manifest = manifest if manifest is not None else read_table(spark, data_dir, "dataset_manifest")
     entries = [r.asDict() for r in manifest.collect()]
     loaded: dict[str, DataFrame] = {}
@@ -115,8 +127,8 @@ def load_warehouse(spark: SparkSession, data_dir: str, target: str,
             raise ValueError(f"no source or derivation for {name}")
         path = f"{target.rstrip('/')}/{name.lower()}"
         df.write.mode("overwrite").parquet(path)
-        spark.sql(f"DROP TABLE IF EXISTS {name.lower()}")
-        spark.catalog.createTable(name.lower(), path=path, source="parquet")
+        spark.sql(f"DROP TABLE IF EXISTS {database}.{name.lower()}")
+        spark.catalog.createTable(f"{database}.{name.lower()}", path=path, source="parquet")
         loaded[name] = spark.read.parquet(path)
     # Constraints are checked once every dataset is stored, so a foreign key
     # may reference a dataset loaded later in the same step.

@@ -30,7 +30,7 @@ DICTIONARY_BYTES = 1 << 16
 SAMPLE_DOCS = 1000  # documents that the dictionary is trained on, about
 SAMPLE_TEXT_BYTES = 20_000  # and the longest text among them
 
-_KEPT = 400_000
+_KEPT = 300_000
 
 
 class TextEncoder:
@@ -47,11 +47,22 @@ class TextEncoder:
         self._end = b"" if end_id is None else np.uint32(end_id).tobytes()
         self._drops_blanks = not self._ids([" \n\t"])[0]
         self._known: dict[bytes, bytes] = {}
+        marks = (t for t in self._library.get_added_tokens_decoder().items() if t[1].special and not t[1].normalized)
+        self._mark, mark = next(marks, (None, None))
+        self._mark_text = mark and mark.content
         self.width = 2 if self._library.get_vocab_size() <= 1 << 16 and (end_id or 0) < 1 << 16 else 4
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self._library.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _learn(self, words: list[str]) -> list[bytes]:
+        """Ids of distinct stretches, encoded as one text with a special token between them."""
+        if self._mark is None or any("<" in w and "|" in w for w in words):
+            return self._ids(words)
+        ids = np.frombuffer(self._ids([self._mark_text.join(words)])[0], "<u4")
+        ends = np.append(np.flatnonzero(ids == self._mark), len(ids)).tolist()
+        return [ids[a:b].tobytes() for a, b in zip([0, *(e + 1 for e in ends)], ends)]
+
     def encode(self, text: str | None) -> bytes:
         """Little-endian 32-bit ids, with the end id; null counts as empty."""
         if not self._drops_blanks:
@@ -62,10 +73,23 @@ class TextEncoder:
                 self._known.clear()
                 new = set(words)
             new = list(new)
-            self._known.update(zip(new, self._ids([w.decode() for w in new]), strict=True))
+            self._known.update(zip(new, self._learn([w.decode() for w in new]), strict=True))
         return b"".join(map(self._known.__getitem__, words)) + self._end
 
 
+class _Setup:
+    """What the tasks need; each Python worker builds the encoder once."""
+
+    def __init__(self, vocabulary: str, end_id: int | None, dictionary: bytes = b""):
+        self.vocabulary, self.end_id, self.dictionary = vocabulary, end_id, dictionary
+        self._encoder = None
+
+    def encoder(self) -> TextEncoder:
+        if self._encoder is None:
+            self._encoder = TextEncoder(self.vocabulary, self.end_id)
+        return self._encoder
+
+
 def _narrow(ids: bytes, width: int) -> bytes:
     return np.frombuffer(ids, "<u4").astype(f"<u{width}").tobytes()
 
@@ -76,8 +100,10 @@ def _train(docs: DataFrame, vocabulary: str, end_id: int | None) -> bytes:
     draw = F.pmod(F.xxhash64("key", F.lit("dictionary sample")), F.lit(1 << 30)) / F.lit(float(1 << 30))
     sample = docs.where((draw < share) & (F.octet_length("text") <= SAMPLE_TEXT_BYTES)).select("text")
 
+    shared = docs.sparkSession.sparkContext.broadcast(_Setup(vocabulary, end_id))
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(vocabulary, end_id)
+        encoder = shared.value.encoder()
         for batch in batches:
             ids = [_narrow(encoder.encode(t), encoder.width) for t in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.binary())], names=["ids"])
@@ -102,11 +128,10 @@ def write_token_files(docs: DataFrame, path: str, vocabulary_file: str, end_id:
     spark = docs.sparkSession
     dictionary = _train(docs, vocabulary, end_id)
     digest = hashlib.sha256(dictionary).hexdigest()
-    shared = spark.sparkContext.broadcast((vocabulary, dictionary))
+    shared = spark.sparkContext.broadcast(_Setup(vocabulary, end_id, dictionary))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        text_of_vocabulary, own = shared.value
-        encoder = TextEncoder(text_of_vocabulary, end_id)
+        encoder, own = shared.value.encoder(), shared.value.dictionary
         packer = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(own)) if own else zstandard.ZstdCompressor()
         part, block = TaskContext.get().partitionId(), 0
         keys, counts, frames, size = [], [], [], 0

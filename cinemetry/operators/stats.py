@@ -1,104 +1,47 @@
 """Column summaries: counts, truncated mean, extremes and an exact median.
 
-The exact median is found by distributed selection rather than by sorting
-or by gathering values into one task: each round buckets the remaining
-values by approximate quantiles, counts the buckets in one aggregate, and
-keeps only the bucket holding the wanted rank.  Only bucket counts (a fixed
-number per round) reach the Spark driver, and the last bucket is pulled only
-once it is at most ``gather_limit`` rows.
+The median needs no task that holds all values: equal values are counted
+first, the counts are dealt into ranges, and only the range in which the
+middle lies is looked at value by value.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BUCKETS = 64
-GATHER_LIMIT = 50_000
+from cinemetry.session import materialize
 
 
-def _kth_smallest(values: DataFrame, k: int, gather_limit: int = GATHER_LIMIT) -> float:
-    """The k-th smallest (1-based) of a non-NULL ``value`` column."""
-    lo = None
-    hi = None
-    rank = k
-    while True:
-        part = values
-        if lo is not None:
-            part = part.where(F.col("value") > F.lit(lo))
-        if hi is not None:
-            part = part.where(F.col("value") <= F.lit(hi))
-        stats = part.agg(F.count(F.lit(1)).alias("n"), F.min("value").alias("mn"),
-                         F.max("value").alias("mx")).first()
-        if stats.n <= gather_limit or stats.mn == stats.mx:
-            if stats.mn == stats.mx:
-                return float(stats.mn)
-            vals = sorted(r.value for r in part.select("value").collect())
-            return float(vals[rank - 1])
-        qs = [i / BUCKETS for i in range(1, BUCKETS)]
-        bounds = part.agg(F.percentile_approx("value", qs, 10_000).alias("b")).first().b
-        bounds = sorted(set(float(b) for b in bounds))
-        bucket = F.size(F.filter(F.array(*[F.lit(b) for b in bounds]),
-                                 lambda b: b < F.col("value")))
-        counts = (part.groupBy(bucket.alias("bucket"))
-                  .agg(F.count(F.lit(1)).alias("n")).collect())
-        by_bucket = {r.bucket: r.n for r in counts}
-        if max(by_bucket.values()) == stats.n:
-            # One value dominates the range and the quantiles all fall on
-            # it: count the rows below and at that value, then either it is
-            # the answer or the range shrinks to one side of it.
-            v = bounds[0]
-            row = part.agg(F.count_if(F.col("value") < v).alias("below"),
-                           F.count_if(F.col("value") == v).alias("at"),
-                           F.max(F.when(F.col("value") < v, F.col("value"))).alias("prev")).first()
-            if rank <= row.below:
-                hi = row.prev
-            elif rank <= row.below + row.at:
-                return float(v)
-            else:
-                rank -= row.below + row.at
-                lo = v
-            continue
-        seen = 0
-        edges = [lo] + bounds + [hi]
-        for b in range(len(bounds) + 1):
-            n = by_bucket.get(b, 0)
-            if seen + n >= rank:
-                rank -= seen
-                new_lo, new_hi = edges[b], edges[b + 1]
-                lo = new_lo if new_lo is not None else lo
-                hi = new_hi if new_hi is not None else hi
-                break
-            seen += n
-
-
-def exact_median(values: DataFrame, n: int) -> float | None:
-    """Median of ``value`` (n non-NULL rows); mean of the middle two if even."""
-    if n == 0:
-        return None
-    lower = _kth_smallest(values, (n + 1) // 2)
-    upper = lower if n % 2 == 1 else _kth_smallest(values, n // 2 + 1)
-    return (lower + upper) / 2.0
+def exact_medians(values: DataFrame) -> DataFrame:
+    """Median of the non-NULL ``value`` of every ``column_name``; the mean of the middle two if even."""
+    counts = values.where(F.col("value").isNotNull()).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    ranges = materialize(counts.repartitionByRange("column_name", "value").withColumn("part", F.spark_partition_id()))
+    column = Window.partitionBy("column_name")
+    parts = ranges.groupBy("column_name", "part").agg(F.sum("n").alias("part_n"))
+    parts = parts.select("column_name", "part", "part_n",
+                         (F.sum("part_n").over(column.orderBy("part")) - F.col("part_n")).alias("before"),
+                         F.sum("part_n").over(column).alias("total"))
+    low, high = F.floor((F.col("total") + 1) / 2), F.floor(F.col("total") / 2) + 1
+    middle = parts.where((F.col("before") < high) & (F.col("before") + F.col("part_n") >= low))
+    up_to = F.col("before") + F.sum("n").over(Window.partitionBy("column_name", "part").orderBy("value"))
+    ranked = ranges.join(middle, ["column_name", "part"]).withColumn("up_to", up_to)
+    return (ranked.where((F.col("up_to") >= low) & (F.col("up_to") - F.col("n") < high))
+            .groupBy("column_name").agg(((F.min("value") + F.max("value")) / 2).alias("median")))
 
 
 def summary_stats(df: DataFrame, columns) -> DataFrame:
-    """Rows, non-NULL count, truncated mean, min, max and exact median per column."""
-    spark = df.sparkSession
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for c in columns:
-        v = F.col(c).cast("double")
-        aggs += [F.count(v).alias(f"{c}__nn"), F.avg(v).alias(f"{c}__mean"),
-                 F.min(v).alias(f"{c}__min"), F.max(v).alias(f"{c}__max")]
-    head = df.agg(*aggs).first()
-    out = []
-    for c in columns:
-        nn = head[f"{c}__nn"]
-        values = df.select(F.col(c).cast("double").alias("value")).where(F.col("value").isNotNull())
-        median = exact_median(values, nn)
-        mean = head[f"{c}__mean"]
-        # With no values every statistic but the row count is NULL.
-        out.append((c, head["rows"], nn or None, None if mean is None else int(mean),
-                    head[f"{c}__min"], head[f"{c}__max"], median))
-    schema = ("column_name string, rows long, non_null long, mean_trunc long, "
-              "min double, max double, median double")
-    return spark.createDataFrame(out, schema)
+    """Rows, non-NULL count, truncated mean, min, max and exact median per column.
+
+    With no values every statistic but the row count is NULL.
+    """
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    values = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns])).alias("v")).select("v.*")
+    found = values.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("rows"), F.count("value").alias("non_null"), F.avg("value").cast("long").alias("mean_trunc"),
+        F.min("value").alias("min"), F.max("value").alias("max"))
+    return (names.join(found, "column_name", "left").join(exact_medians(values), "column_name", "left")
+            .select("column_name", F.coalesce("rows", F.lit(0)).alias("rows"),
+                    F.when(F.col("non_null") > 0, F.col("non_null")).alias("non_null"),
+                    "mean_trunc", "min", "max", "median"))

@@ -71,7 +71,8 @@ def test_keyed_sample_size_and_keys(spark, sf001):
     n = s.count()
     assert within(n, contact.count(), 0.2)
     kept = {r.cust_id for r in s.collect()}
-    assert all(r.cust_id in kept for r in contact.collect() if r.cust_id in kept)
+    # All rows of a drawn customer come along.
+    assert n == sum(r.cust_id in kept for r in contact.collect())
 
 
 def test_not_in_with_null_is_empty(spark):

@@ -88,15 +88,6 @@ def test_similar_movies_by_title_and_unknown_seed(spark, sf001):
     assert search.similar_movies(corpus, movie_id=-5).count() == 0
 
 
-def test_exact_median_by_selection(spark):
-    values = [float(x) for x in [5, 1, 9, 3, 3, 7, 8, 2]] * 7000 + [4.0]
-    df = spark.createDataFrame([(v,) for v in values], "value double")
-    assert stats.exact_median(df, len(values)) == statistics.median(values)
-    even = values[:-1]
-    df2 = spark.createDataFrame([(v,) for v in even], "value double")
-    assert stats.exact_median(df2, len(even)) == statistics.median(even)
-
-
 def test_table_function_matches_direct_ranking(spark, sf001):
     from cinemetry.plans import movies as movie_jobs
     movie_jobs.register_similar_movies_function(spark, sf001)
@@ -174,20 +165,21 @@ def test_pruned_candidates_keep_exact_scores(spark, sf001):
     assert all(abs(exact[k] - truth[k]) < 1e-9 for k in exact)
 
 
-def test_exact_median_with_a_dominant_value(spark):
-    values = [5.0] * 60000 + [float(i) for i in range(1000)] + [1e6 + i for i in range(3000)]
-    df = spark.createDataFrame([(v,) for v in values], "value double")
-    assert stats.exact_median(df, len(values)) == statistics.median(values)
-    assert stats._kth_smallest(df, 10) == sorted(values)[9]
-    assert stats._kth_smallest(df, len(values)) == max(values)
-    assert stats._kth_smallest(df, 3) == sorted(values)[2]
-
-
-def test_exact_median_when_quantiles_collapse(spark):
-    # Nearly every value equal: the approximate quantiles all fall on it.
-    values = [7.0] * 200000 + [1.0, 2.0, 9.0]
-    df = spark.createDataFrame([(v,) for v in values], "value double")
-    assert stats._kth_smallest(df, 1) == 1.0
-    assert stats._kth_smallest(df, 2) == 2.0
-    assert stats._kth_smallest(df, len(values)) == 9.0
-    assert stats.exact_median(df, len(values)) == 7.0
+def test_exact_medians(spark):
+    many = [float(x) for x in [5, 1, 9, 3, 3, 7, 8, 2]] * 7000
+    cases = {
+        "odd": [*many, 4.0], "even": many, "one": [3.5], "two": [1.0, 2.0],
+        "dominant": [5.0] * 60000 + [float(i) for i in range(1000)] + [1e6 + i for i in range(3000)],
+        "nearly all equal": [7.0] * 50000 + [1.0, 2.0, 9.0],
+        "between two halves": [1.0] * 20000 + [4.0] * 20000,
+        "distinct": [float(i * 7919 % 30011) for i in range(30000)],
+    }
+    rows = [(name, v) for name, values in cases.items() for v in values] + [("odd", None), ("none", None)]
+    found = stats.exact_medians(spark.createDataFrame(rows, "column_name string, value double"))
+    assert {r.column_name: r["median"] for r in found.collect()} == {n: statistics.median(v) for n, v in cases.items()}
+
+
+def test_summary_of_no_rows(spark):
+    empty = spark.createDataFrame([], "a long, b double")
+    assert sorted(tuple(r) for r in stats.summary_stats(empty, ["a", "b"]).collect()) == [
+        ("a", 0, None, None, None, None, None), ("b", 0, None, None, None, None, None)]

@@ -11,7 +11,8 @@ short document is read without its neighbours.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from functools import reduce
 from operator import or_
 
@@ -30,7 +31,35 @@ DICTIONARY_BYTES = 1 << 16
 SAMPLE_DOCS = 1000  # documents that the dictionary is trained on, about
 SAMPLE_TEXT_BYTES = 20_000  # and the longest text among them
 
-_KEPT = 300_000
+_KEPT = 400_000
+_PUNCTUATION = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum())
+_LETTERS = "".join(c for c in map(chr, range(97, 256)) if c.isalpha() and c.islower() and c not in "\xaa\xb5\xba")
+_WORD_ENDS = re.compile(f"(?<=[{_LETTERS}])(?=[{re.escape(_PUNCTUATION)}])")
+
+
+class _Remembered:
+    """Answers for distinct words; those unused for longest are forgotten and learned anew."""
+
+    def __init__(self, learn: Callable[[list], list[bytes]], kept: int = _KEPT):
+        self._learn, self._kept = learn, kept
+        self._recent: dict = {}
+        self._older: dict = {}
+
+    def look_up(self, words: list) -> bytes:
+        """The answers of all words, joined."""
+        self.prepare(words)
+        return b"".join(map(self._recent.__getitem__, words))
+
+    def prepare(self, words: list) -> dict:
+        new = set(words).difference(self._recent)
+        if new and len(self._recent) + len(new) > self._kept:
+            self._recent, self._older = {}, self._recent
+            new = set(words)
+        if new:
+            self._recent.update((w, self._older[w]) for w in new if w in self._older)
+            new = list(new.difference(self._older))
+            self._recent.update(zip(new, self._learn(new), strict=True))
+        return self._recent
 
 
 class TextEncoder:
@@ -38,6 +67,8 @@ class TextEncoder:
 
     A vocabulary that drops white space never joins what it parts, so each
     distinct stretch between blanks is encoded once and looked up afterwards.
+    One that also ignores case and parts words from the punctuation after them
+    needs to encode only the distinct lower-case pieces of new stretches.
     """
 
     def __init__(self, vocabulary: str, end_id: int | None):
@@ -45,36 +76,49 @@ class TextEncoder:
         self._library.no_truncation()
         self._library.no_padding()
         self._end = b"" if end_id is None else np.uint32(end_id).tobytes()
-        self._drops_blanks = not self._ids([" \n\t"])[0]
-        self._known: dict[bytes, bytes] = {}
-        marks = (t for t in self._library.get_added_tokens_decoder().items() if t[1].special and not t[1].normalized)
-        self._mark, mark = next(marks, (None, None))
-        self._mark_text = mark and mark.content
+        self._marks = [t.content.encode().lower() for t in self._library.get_added_tokens_decoder().values()]
+        self._drops_blanks = not self._ids([" \n\t"])[0] and not any(len(m.split()) != 1 for m in self._marks)
+        glued = [f"{a.upper() if a.isascii() else a}x{a}{p}" for a in _LETTERS for p in _PUNCTUATION]
+        parted = [f"{w[:-1].lower()} {w[-1]}" for w in glued]
+        self._has_pieces = self._drops_blanks and self._ids([" ".join(glued)]) == self._ids([" ".join(parted)])
+        self._zero = np.frombuffer(self._ids(["0"])[0], "<u4")
+        self._pieces = _Remembered(self._learn_pieces)
+        self._words = _Remembered(self._learn_words)
         self.width = 2 if self._library.get_vocab_size() <= 1 << 16 and (end_id or 0) < 1 << 16 else 4
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self._library.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, words: list[str]) -> list[bytes]:
-        """Ids of distinct stretches, encoded as one text with a special token between them."""
-        if self._mark is None or any("<" in w and "|" in w for w in words):
-            return self._ids(words)
-        ids = np.frombuffer(self._ids([self._mark_text.join(words)])[0], "<u4")
-        ends = np.append(np.flatnonzero(ids == self._mark), len(ids)).tolist()
-        return [ids[a:b].tobytes() for a, b in zip([0, *(e + 1 for e in ends)], ends)]
+    def _learn_pieces(self, pieces: list[str]) -> list[bytes]:
+        """Ids of distinct pieces, encoded as one text with a zero between them.
+
+        No other character gives the id of a zero, so pieces that hold one are encoded apart.
+        """
+        own = [p for p in pieces if "0" in p]
+        found = dict(zip(own, self._ids(own), strict=True))
+        rest = [p for p in pieces if "0" not in p]
+        ids = np.frombuffer(self._ids([" 0 ".join(rest)])[0], "<u4")
+        ends = np.append(np.flatnonzero(ids == self._zero[0]), len(ids)).tolist()
+        found.update(zip(rest, (ids[a:b].tobytes() for a, b in zip([0, *(e + 1 for e in ends)], ends)), strict=bool(rest)))
+        return [found[p] for p in pieces]
+
+    def _learn_words(self, words: list[bytes]) -> list[bytes]:
+        """Ids of distinct stretches; those with a special token in them are encoded as they are."""
+        if not self._has_pieces or len(self._zero) != 1:
+            return self._ids([w.decode() for w in words])
+        special = {w for w in words if any(m in w.lower() for m in self._marks)}
+        found = dict(zip(special, self._ids([w.decode() for w in special]), strict=True))
+        plain = [w for w in words if w not in special]
+        text = _WORD_ENDS.sub(" ", b"\n".join(plain).lower().decode())
+        ids = self._pieces.prepare(text.replace("\n", " ").split(" ")) if plain else {}
+        found.update((w, b"".join([ids[p] for p in line.split(" ")])) for w, line in zip(plain, text.split("\n")))
+        return [found[w] for w in words]
 
     def encode(self, text: str | None) -> bytes:
         """Little-endian 32-bit ids, with the end id; null counts as empty."""
         if not self._drops_blanks:
             return self._ids([text or ""])[0] + self._end
-        words = (text or "").encode().split()
-        if new := set(words).difference(self._known):
-            if len(self._known) + len(new) > _KEPT:
-                self._known.clear()
-                new = set(words)
-            new = list(new)
-            self._known.update(zip(new, self._learn([w.decode() for w in new]), strict=True))
-        return b"".join(map(self._known.__getitem__, words)) + self._end
+        return self._words.look_up((text or "").encode().split()) + self._end
 
 
 class _Setup:

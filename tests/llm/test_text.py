@@ -146,6 +146,17 @@ def test_token_files_round_trip_and_single_documents(spark, tmp_path):
     assert [x.key for x in token_files.read_token_files(spark, path, keys=[7]).collect()] == [7]
 
 
+def test_words_encoded_in_pieces_match_the_library():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        vocabulary = file.read()
+    library, encoder, r = Tokenizer.from_str(vocabulary), token_files.TextEncoder(vocabulary, None), random.Random(7)
+    encoder._words._kept = encoder._pieces._kept = 500  # so that words are forgotten and learned again
+    parts = [*"abSTREvmld'\u20190190 .,!?-\u2026<|>\n\u0301\u0323\u00e9\u1e9e\u00df\u00c9\u00d7\u00aa\u00ba\u00b5\u0130\u03c3\u03a3\u4e2d\u2163\u212a\xa0\x85\x1c_", "<|endoftext|>", "<|ENDOFTEXT|>", "..."]
+    for _ in range(5000):
+        text = "".join(r.choice(parts) for _ in range(r.randrange(40)))
+        assert memoryview(encoder.encode(text)).cast("I").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_licenses_are_found_whatever_their_form(spark):
     mit = licenses.KNOWN["MIT"]
     texts = ["MIT Licence" + mit, "Copyright (c) 2001 A. Nobody\n\n" + mit.upper().replace("\n", "  \n"),

@@ -191,3 +191,17 @@ def shift_months_for(sales: DataFrame, customers: DataFrame, months, by: int) ->
     return flagged.withColumn(
         "day_id", F.when(hit, shift_months("day_id", by)).otherwise(F.col("day_id"))
     ).select(*SALES_COLUMNS)
+
+
+def slow_down(sales: DataFrame, customers: DataFrame, seed: int = DEFAULT_SEED, days: int = 60,
+              last: dt.date = dt.date(2020, 12, 1), before: dt.date = dt.date(2020, 11, 1)) -> DataFrame:
+    """Move the given customers' sales of month ``last`` back by some days.
+
+    Half of the customers, drawn by their id, also have their sales of month
+    ``before`` moved.  The original date decides, so no sale moves twice.
+    """
+    slowed = keyed_uniform(seed, "slow_down", "cust_id") < 0.5
+    hit = F.col("_in_cohort") & (months_filter("day_id", [last]) | (slowed & months_filter("day_id", [before])))
+    earlier = F.col("day_id") - F.make_dt_interval(F.lit(days))
+    return _with_cohort_flag(sales.select(*SALES_COLUMNS), customers).withColumn(
+        "day_id", F.when(hit, earlier).otherwise(F.col("day_id"))).select(*SALES_COLUMNS)

@@ -163,6 +163,13 @@ def move_sales_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_month_partitioned(spark, path, churn.SALES_COLUMNS)
 
 
+def slow_down_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales in which at-risk customers fade out towards the end of 2020."""
+    t = Tables(spark, data_dir)
+    profile = marts.at_risk_profile(t.custsales, t.customer_extension)
+    return churn.slow_down(t.custsales, profile, seed=SEED)
+
+
 def sales_in_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales of November and December 2020, read through month partitions.
 

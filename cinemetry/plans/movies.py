@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cinemetry.operators import movies, search
 from cinemetry.session import materialize, table_path
@@ -84,9 +85,11 @@ def fielded_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.fielded_search(_corpus(spark, data_dir), query)
 
 
-def similar_movies(spark: SparkSession, data_dir: str, movie_id: int | None = SEED_MOVIE,
+def similar_movies(spark: SparkSession, data_dir: str, movie_id: int | None = None,
                    title: str | None = None) -> DataFrame:
     """Ten movies most similar to a seed given by id or exact title."""
+    if movie_id is None and title is None:
+        movie_id = SEED_MOVIE
     return search.similar_movies(_corpus(spark, data_dir), movie_id=movie_id, title=title)
 
 
@@ -116,3 +119,16 @@ def register_similar_movies_function(spark: SparkSession, data_dir: str,
     stored = replace_table(search.similar_movies_batch(corpus), table_path(spark, "similar_movies"))
     search.register_similar_movies_function(spark, corpus, stored, name)
     return stored
+
+
+def similar_movies_title(spark: SparkSession, data_dir: str, title: str | None = None) -> DataFrame:
+    """Ten movies most similar to the one with an exact title, by the SQL table function.
+
+    Without a title, the one that most movies share is taken.
+    """
+    register_similar_movies_function(spark, data_dir)
+    if title is None:
+        shared = _corpus(spark, data_dir).where(F.col("title").isNotNull()).groupBy("title").count()
+        top = shared.orderBy(F.col("count").desc(), "title").first()
+        title = top and top["title"]
+    return spark.sql("SELECT rank, movie_id, title, score FROM similar_movies(seed_title => :title)", args={"title": title})

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cinemetry.config import GENRE_GROUPS
 from cinemetry.operators import churn, movies, search, spatial
+from cinemetry.plans import movies as movie_jobs
 from cinemetry.plans import usage
 from cinemetry.sources.tables import read_table
 
@@ -70,3 +71,32 @@ def test_neighbours_of_a_customer_with_two_points_count_once(spark):
 def test_nearest_takes_the_lower_id_of_equal_distances(spark):
     pairs = spark.createDataFrame([(1, 8, 2.0), (1, 5, 2.0), (1, 4, 3.0), (2, 9, 1.0)], "a long, b long, distance_km double")
     assert sorted((r.a, r.b) for r in spatial.nearest(pairs, ["a"], "b").collect()) == [(1, 5), (2, 9)]
+
+
+def test_slowed_customers_fade_out(spark):
+    days = ["2020-12-31 10:00:00", "2020-12-01 00:00:00", "2020-11-30 23:59:59", "2020-10-31 00:00:00"]
+    rows = [(d, c) for c in range(400) for d in days]
+    sales = spark.createDataFrame(rows, "t string, cust_id long").select(
+        F.to_timestamp_ntz("t").alias("day_id"), "cust_id",
+        *[F.lit(None).cast("string").alias(c) for c in churn.SALES_COLUMNS if c not in ("day_id", "cust_id")])
+    out = churn.slow_down(sales, spark.range(200).select(F.col("id").alias("cust_id")), seed=5)
+    found = {}
+    for r in out.collect():
+        found.setdefault(r.cust_id, []).append(str(r.day_id))
+    moved = ["2020-11-01 10:00:00", "2020-10-02 00:00:00"]
+    slowed = sum(sorted(found[c]) == sorted([*moved, "2020-10-01 23:59:59", days[3]]) for c in range(200))
+    steady = sum(sorted(found[c]) == sorted([*moved, *days[2:]]) for c in range(200))
+    assert slowed + steady == 200 and 70 <= slowed <= 130
+    assert all(sorted(found[c]) == sorted(days) for c in range(200, 400))
+
+
+def test_similar_movies_by_title_equal_those_by_id(spark, sf001):
+    corpus = movies.corpus(read_table(spark, sf001, "movie_docs"))
+    titles = [(r.title, r.movie_id) for r in corpus.collect() if r.title is not None]
+    names = [t for t, _ in titles]
+    title = min(set(names), key=lambda t: (-names.count(t), t))
+    by_id = movie_jobs.similar_movies(spark, sf001, movie_id=min(i for t, i in titles if t == title))
+    want = sorted(tuple(r) for r in by_id.collect())
+    assert sorted(tuple(r) for r in movie_jobs.similar_movies_title(spark, sf001).collect()) == want
+    assert sorted(tuple(r) for r in movie_jobs.similar_movies(spark, sf001, title=title).collect()) == want
+    assert movie_jobs.similar_movies_title(spark, sf001, title="no such film").count() == 0

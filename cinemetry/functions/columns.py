@@ -72,6 +72,18 @@ def rounded_ratio_difference(n1: Column, d1: Column, n2: Column, d2: Column,
     return rounded_ratio(n1 * d2 - n2 * d1, d1 * d2, scale)
 
 
+def exact_product(quantity: Column, price: Column) -> Column:
+    """decimal(28,10) times decimal(18,6) with all 16 decimals.
+
+    One product of these types would be rounded to fit 38 digits, so the whole
+    part and the fraction are multiplied apart.
+    """
+    q, p = quantity.cast("decimal(28,10)"), price.cast("decimal(18,6)")
+    whole = F.floor(q)
+    fraction = (q - whole).cast("decimal(11,10)")
+    return ((whole * p).cast("decimal(37,16)") + (fraction * p).cast("decimal(37,16)")).cast("decimal(38,16)")
+
+
 def keyed_uniform(seed: int, step: str, *keys: Column | str) -> Column:
     """Uniform draw in [0, 1) from a hash of (seed, step, keys).
 

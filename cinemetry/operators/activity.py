@@ -245,19 +245,25 @@ def trend_delta(sales: DataFrame, anchor: dt.date = ANCHOR_MONTH,
 def inactivity_label(sales: DataFrame, anchor: dt.date = ANCHOR_MONTH,
                      active_from: int = 3, active_to: int = 8) -> DataFrame:
     """1 when active in each month m3..m8 and silent in the anchor month m1."""
+    return sales.groupBy("cust_id").agg(churner_flag(anchor, active_from, active_to))
+
+
+def churner_flag(anchor: dt.date = ANCHOR_MONTH, active_from: int = 3, active_to: int = 8) -> Column:
+    """Aggregate ``is_churner`` of a customer's sales."""
     off = month_offset("day_id", anchor)
-    agg = sales.groupBy("cust_id").agg(
-        F.count_if(off == 1).alias("m1"),
-        *[F.count_if(off == k).alias(f"m{k}") for k in range(active_from, active_to + 1)])
-    active = F.lit(True)
+    churned = F.count_if(off == 1) == 0
     for k in range(active_from, active_to + 1):
-        active = active & (F.col(f"m{k}") > 0)
-    return agg.select("cust_id", F.when(active & (F.col("m1") == 0), 1).otherwise(0)
-                      .cast("int").alias("is_churner"))
+        churned = churned & (F.count_if(off == k) > 0)
+    return F.when(churned, 1).otherwise(0).cast("int").alias("is_churner")
 
 
 def period_comparison(sales: DataFrame, anchor: dt.date = ANCHOR_MONTH) -> DataFrame:
     """Recent transactions and sales against the months before them."""
+    return sales.groupBy("cust_id").agg(*period_totals(anchor)).select("cust_id", *period_changes())
+
+
+def period_totals(anchor: dt.date = ANCHOR_MONTH) -> list[Column]:
+    """Aggregates of a customer's sales that :func:`period_changes` compares."""
     off = month_offset("day_id", anchor)
     price = actual_price()
     aggs = []
@@ -265,8 +271,11 @@ def period_comparison(sales: DataFrame, anchor: dt.date = ANCHOR_MONTH) -> DataF
         aggs += [F.count_if(off == k).alias(f"agg_ntrans_m{k}"),
                  F.coalesce(F.sum(F.when(off == k, price)), F.lit(0.0)).alias(f"agg_sales_m{k}")]
     aggs.append(F.avg(F.when(off == 3, F.col("discount_percent"))).alias("avg_disc_m3"))
-    agg = sales.groupBy("cust_id").agg(*aggs)
+    return aggs
 
+
+def period_changes() -> list[Column]:
+    """Monthly figures, recent averages and changes in percent, from :func:`period_totals`."""
     def total(prefix: str, ks) -> Column:
         out = None
         for k in ks:
@@ -275,16 +284,15 @@ def period_comparison(sales: DataFrame, anchor: dt.date = ANCHOR_MONTH) -> DataF
 
     t35, t68 = total("agg_ntrans_m", (3, 4, 5)), total("agg_ntrans_m", (6, 7, 8))
     s35, s68 = total("agg_sales_m", (3, 4, 5)), total("agg_sales_m", (6, 7, 8))
-    return agg.select(
-        "cust_id",
+    return [
         *[F.col(f"agg_ntrans_m{k}") for k in range(3, 7)],
         *[F.col(f"agg_sales_m{k}") for k in range(3, 7)],
         (t35 / 3.0).alias("avg_ntrans_m3_5"),
         (s35 / 3.0).alias("avg_sales_m3_5"),
-        "avg_disc_m3",
+        F.col("avg_disc_m3"),
         F.when(t68 != 0, 100.0 * (t35 - t68) / t68).alias("trans_pct_dif_m3_5_m6_8"),
         F.when(s68 != 0, 100.0 * (s35 - s68) / s68).alias("sales_pct_dif_m3_5_m6_8"),
-    )
+    ]
 
 
 def declining_views(sales: DataFrame, month: dt.date = ANCHOR_MONTH,

@@ -14,11 +14,12 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinemetry.config import ANCHOR_MONTH, GENRE_GROUPS, GENRES
+from cinemetry.config import ANCHOR_MONTH, GENRE_GROUPS, GENRES, HISTORY_START
 from cinemetry.functions.columns import (actual_price, age_band, count_text,
                                          list_text, month_offset, rounded_ratio,
                                          rounded_ratio_difference)
-from cinemetry.operators.activity import genre_group_counts
+from cinemetry.operators.activity import (churner_flag, genre_group_counts,
+                                          period_changes, period_totals)
 
 CONTACT_COLUMNS = (
     "cust_id", "last_name", "first_name", "email", "street_address",
@@ -173,6 +174,73 @@ def churn_features(sales: DataFrame, contact: DataFrame, extension: DataFrame,
         *GENRE_GROUPS.keys(), *GENRES)
 
 
+def churn_model_table(sales: DataFrame, contact: DataFrame, extension: DataFrame,
+                      anchor: dt.date = ANCHOR_MONTH) -> DataFrame:
+    """Labelled model table: attributes, genre counts, recent spending and discounts.
+
+    One aggregate over the fact gives the label and all features.  The anchor
+    month and the one before it decide the label only, so no feature reads them.
+    """
+    off = month_offset("day_id", anchor)
+    genres = {f"genre_{name}": i for i, name in enumerate(GENRES, start=1) if name != "lifestyle"}
+
+    def discount(first: int, last: int) -> F.Column:
+        return F.avg(F.when(off.between(first, last), F.col("discount_percent"))).alias(f"avg_disc_m{first}_{last}")
+
+    def change(before: str) -> F.Column:
+        recent, earlier = F.col("avg_disc_m3_5"), F.col(f"avg_disc_{before}")
+        return F.when(earlier != 0, 100.0 * (recent - earlier) / earlier).alias(f"disc_pct_dif_m3_5_{before}")
+
+    facts = sales.groupBy("cust_id").agg(
+        churner_flag(anchor), *[F.count_if((off >= 3) & (F.col("genre_id") == i)).alias(g) for g, i in genres.items()],
+        *period_totals(anchor), discount(3, 11), discount(3, 5), discount(6, 8), discount(6, 11))
+    features = facts.select("cust_id", "is_churner", *genres, *period_changes(), "avg_disc_m3_11", "avg_disc_m3_5",
+                            change("m6_11"), change("m6_8"))
+    own = ("last_name", "first_name", "city", "email", "loc_lat", "loc_long", "yrs_customer")
+    person = contact.groupBy("cust_id").agg(F.max(F.struct(*own)).alias("c")).select("cust_id", "c.*")
+    attributes = extension.select("cust_id", "age", "credit_balance", "education", "gender", "household_size",
+                                  "income_level", "job_type", "marital_status", "yrs_residence")
+    return features.join(person, "cust_id").join(attributes, "cust_id").select(
+        "cust_id", "is_churner", "age", "city", "credit_balance", "education", "email", "first_name", "gender",
+        "household_size", "income_level", "job_type", "last_name", "loc_lat", "loc_long", "marital_status",
+        "yrs_customer", "yrs_residence", *genres, *[f"agg_ntrans_m{k}" for k in range(3, 7)],
+        *[f"agg_sales_m{k}" for k in range(3, 7)], "avg_disc_m3", "avg_disc_m3_11", "avg_disc_m3_5",
+        "avg_ntrans_m3_5", "avg_sales_m3_5", "disc_pct_dif_m3_5_m6_11", "disc_pct_dif_m3_5_m6_8",
+        "sales_pct_dif_m3_5_m6_8", "trans_pct_dif_m3_5_m6_8")
+
+
+def sales_growth(sales: DataFrame, extension: DataFrame, segment: DataFrame, genre: DataFrame,
+                 year: int = HISTORY_START.year + 1, everything: str = "All") -> DataFrame:
+    """Views and sales of each month of ``year`` against the year before, with subtotals.
+
+    Sales are counted per customer, genre and month before any join, so a very
+    active customer is one row per month there.  Sales without a segment or
+    genre are a group of their own (NULL); subtotals say ``everything``.
+    """
+    now = F.year("day_id") == year
+    price = actual_price()
+    counts = sales.where(F.year("day_id").isin(year, year - 1)).groupBy(
+        "cust_id", "genre_id", F.make_date(F.lit(year), F.month("day_id"), F.lit(1)).alias("month")).agg(
+        F.count_if(now).alias("views"), F.count_if(~now).alias("views_prior_year"),
+        F.sum(F.when(now, price)).alias("sales"), F.sum(F.when(~now, price)).alias("sales_prior_year"))
+    figures = ("views", "views_prior_year", "sales", "sales_prior_year")
+    segments = extension.select("cust_id", "segment_id").join(segment, "segment_id").select(
+        "cust_id", F.col("short_name").alias("customer_segment"))
+    named = counts.join(segments, "cust_id", "left").join(
+        genre.select("genre_id", F.col("name").alias("genre")), "genre_id", "left")
+    cells = named.groupBy("month", "customer_segment", "genre").agg(*[F.sum(c).alias(c) for c in figures])
+    m, s, g = (F.col(c) for c in ("month", "customer_segment", "genre"))
+    rolled = cells.groupingSets([[m, s, g], [m, s], [m, g], [m]], m, s, g).agg(
+        F.grouping("customer_segment").alias("all_segments"), F.grouping("genre").alias("all_genres"),
+        *[F.sum(c).alias(c) for c in figures])
+    views, before = F.col("views"), F.col("views_prior_year")
+    return rolled.select(
+        "month", F.when(F.col("all_segments") == 1, everything).otherwise(s).alias("customer_segment"),
+        F.when(F.col("all_genres") == 1, everything).otherwise(g).alias("genre"), "views", "views_prior_year",
+        rounded_ratio((views - before) * 100, before, 1).alias("views_change_pct"),
+        F.coalesce("sales", F.lit(0.0)).alias("sales"), F.coalesce("sales_prior_year", F.lit(0.0)).alias("sales_prior_year"))
+
+
 def calendar_dimension(days: DataFrame) -> DataFrame:
     """Calendar attributes of each date in ``days`` (column ``day_id``).
 

@@ -15,7 +15,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinemetry.functions.json import looks_like_object, strip_item_nulls
+from cinemetry.functions.columns import exact_product
+from cinemetry.functions.json import looks_like_object, member_kind, strip_item_nulls
 from cinemetry.operators.relational import latest_load
 
 SNAPSHOT_COLUMNS = ("acct_name", "month_end_date", "loaded_at", "usage_payload")
@@ -69,18 +70,17 @@ def good_snapshots(snapshots: DataFrame) -> DataFrame:
             .withColumn("items", F.transform("_iv", _item_struct)).drop("_iv"))
 
 
-def usage_items(snapshots: DataFrame) -> DataFrame:
-    """One row per item of every good payload, beside its snapshot columns.
+def usage_items(snapshots: DataFrame, keep=("acct_name", "month_end_date", "loaded_at")) -> DataFrame:
+    """One row per item of every good payload, beside the snapshot columns ``keep``.
 
     Items are exploded as variants and each member is a separate column, so
     a job that selects a few members extracts only those.
     """
     items = payload_items(F.col("usage_payload"))
     exploded = (snapshots.withColumn("_items", items).where(F.col("_items").isNotNull())
-                .select("acct_name", "month_end_date", "loaded_at", F.explode("_items").alias("_e")))
+                .select(*keep, F.explode("_items").alias("_e")))
     members = _item_struct(F.col("_e"))
-    return exploded.select("acct_name", "month_end_date", "loaded_at",
-                           *[members[n].alias(n) for n in ITEM_MEMBERS])
+    return exploded.select(*keep, *[members[n].alias(n) for n in ITEM_MEMBERS])
 
 
 def _normalised(items: DataFrame) -> DataFrame:
@@ -219,8 +219,88 @@ def cross_charge(snapshots: DataFrame, rate_card: DataFrame) -> DataFrame:
         "acct_name", F.trunc(F.to_date("timeUsageStarted"), "month").alias("usage_month"),
         F.col("resourceId").alias("resource_id"), F.col("skuName").alias("sku"), "unit",
         q.alias("quantity"), "cross_charge_price", "list_price",
-        (q * F.col("cross_charge_price")).cast("decimal(38,16)").alias("cross_charge_cost"),
-        (q * F.col("list_price")).cast("decimal(38,16)").alias("list_cost"))
+        exact_product(q, F.col("cross_charge_price")).alias("cross_charge_cost"),
+        exact_product(q, F.col("list_price")).alias("list_cost"))
+
+
+def billing_adjustments(snapshots: DataFrame, rate_card: DataFrame) -> DataFrame:
+    """Closed months that were restated after billing: both quantities and the priced difference.
+
+    A closing snapshot ends on the 1st.  The first one loaded was billed, the
+    last one restates it; months whose payload did not change are dropped
+    before any item is read.  Usage without a rate stays, unpriced.
+    """
+    loaded = F.unix_micros(F.col("loaded_at").cast("timestamp"))
+    closing = snapshots.where((F.dayofmonth("month_end_date") == 1) & payload_items(F.col("usage_payload")).isNotNull())
+    both = closing.groupBy("acct_name", "month_end_date").agg(
+        F.max_by("usage_payload", F.struct(-loaded, "usage_payload")).alias("billed"),
+        F.max_by("usage_payload", F.struct(loaded, "usage_payload")).alias("restated")).where("billed != restated")
+    sides = both.select("acct_name", F.add_months("month_end_date", -1).alias("usage_month"), F.inline(F.array(
+        F.struct(F.lit(False).alias("late"), F.col("billed").alias("usage_payload")),
+        F.struct(F.lit(True).alias("late"), F.col("restated").alias("usage_payload")))))
+    items = usage_items(sides, keep=("acct_name", "usage_month", "late"))
+
+    def total(side: Column) -> Column:
+        return F.coalesce(F.sum(F.when(side, F.col("computedQuantity"))), F.lit(0)).cast("decimal(38,10)")
+
+    changed = items.groupBy("acct_name", "usage_month", F.col("skuName").alias("sku"), "unit").agg(
+        total(~F.col("late")).alias("billed_quantity"), total(F.col("late")).alias("restated_quantity")
+    ).where("billed_quantity != restated_quantity")
+    rates = rate_card.select(F.upper(F.trim("resource_name")).alias("_key"), "resource_name", "cross_charge_price")
+    best = F.min(F.struct(F.col("resource_name") != F.col("sku"), "resource_name", "cross_charge_price"))
+    priced = (changed.join(rates, F.upper(F.trim("sku")) == F.col("_key"), "left")
+              .groupBy(*changed.columns).agg(best["cross_charge_price"].alias("cross_charge_price")))
+    difference = F.col("restated_quantity") - F.col("billed_quantity")
+    return priced.withColumn("adjustment", exact_product(difference, F.col("cross_charge_price")))
+
+
+def daily_usage(snapshots: DataFrame, depth: int = 4) -> DataFrame:
+    """Month-to-date totals turned into usage a day, per account and group.
+
+    A group is a compartment prefix, region, SKU and unit.  The change of its
+    total since the account's previous snapshot of the month is spread evenly
+    over the days between, so a month's days add up to its last snapshot and
+    corrections can be negative.  Lists hold at most a month's days.
+    """
+    month = Window.partitionBy("acct_name", "month")
+    last = Window.partitionBy("acct_name", "month", "month_end_date").orderBy(
+        F.col("loaded_at").desc(), F.col("usage_payload").desc())
+    counted = (snapshots.where(payload_items(F.col("usage_payload")).isNotNull())
+               .withColumn("month", F.trunc(F.date_sub("month_end_date", 1), "month"))
+               .withColumn("ends", F.sort_array(F.collect_set("month_end_date").over(month)))
+               .withColumn("_r", F.row_number().over(last)).where("_r = 1"))
+    group = ("compartment", "region", "sku", "unit")
+    totals = (usage_items(counted, keep=("acct_name", "month", "ends", "month_end_date"))
+              .groupBy("acct_name", "month", "ends", "month_end_date",
+                       F.substring_index("compartmentPath", "/", depth).alias("compartment"), "region",
+                       F.col("skuName").alias("sku"), F.upper("unit").alias("unit"))
+              .agg(F.coalesce(F.sum("computedQuantity"), F.lit(0)).cast("decimal(38,10)").alias("total")))
+    series = totals.groupBy("acct_name", "month", "ends", *group).agg(
+        F.map_from_entries(F.collect_list(F.struct("month_end_date", "total"))).alias("totals"))
+
+    def at(end: Column) -> Column:
+        return F.coalesce(F.try_element_at("totals", end), F.lit(0).cast("decimal(38,10)"))
+
+    starts = F.concat(F.array("month"), F.slice("ends", F.lit(1), F.size("ends") - 1))
+    spans = F.transform(F.arrays_zip(starts.alias("start"), F.col("ends").alias("end")), lambda s: F.struct(
+        s["start"].alias("start"), s["end"].alias("end"),
+        (at(s["end"]) - at(s["start"])).cast("double").alias("change")))
+    return (series.select("acct_name", *group, F.inline(spans))
+            .select("acct_name", F.explode(F.sequence("start", F.date_sub("end", 1))).alias("day"), *group,
+                    (F.col("change") / F.datediff("end", "start")).alias("quantity")))
+
+
+def usage_reports(snapshots: DataFrame, needle: str = "group") -> DataFrame:
+    """Snapshots without the payloads that are no usage reports: those that never say ``needle``."""
+    return snapshots.where(F.col("usage_payload").isNull() | F.col("usage_payload").contains(needle))
+
+
+def grouped_by(snapshots: DataFrame) -> DataFrame:
+    """What each payload was grouped by: its ``groupBy`` array or object as JSON text."""
+    v = F.when(looks_like_object(F.col("usage_payload")), F.try_parse_json("usage_payload"))
+    nested = member_kind(v, "$.groupBy").rlike("^(ARRAY|OBJECT)")
+    return snapshots.select("acct_name", "month_end_date", "loaded_at", F.when(
+        nested, F.to_json(F.try_variant_get(v, "$.groupBy", "variant"))).alias("group_by"))
 
 
 def incremental_usage(stored: DataFrame, records: DataFrame, today: dt.date,

@@ -121,6 +121,19 @@ def churn_features(spark: SparkSession, data_dir: str, anchor: dt.date | None =
                                 t.customer_segment, t.genre, **kwargs)
 
 
+def churn_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled churn model table, written and read back."""
+    t = Tables(spark, data_dir)
+    return replace_table(marts.churn_model_table(t.custsales, t.customer_contact, t.customer_extension),
+                         table_path(spark, "churn_model_table"))
+
+
+def sales_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly views and sales of 2020 against 2019 by customer segment and genre."""
+    t = Tables(spark, data_dir)
+    return marts.sales_growth(t.custsales, t.customer_extension, t.customer_segment, t.genre)
+
+
 def sales_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar dimension over the days of the sales history, written."""
     days = marts.sales_calendar_days(Tables(spark, data_dir).custsales)

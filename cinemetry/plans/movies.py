@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinemetry.operators import movies, search
+from cinemetry.operators import audience, movies, search
 from cinemetry.session import materialize, table_path
 from cinemetry.sources.json_lines import load_json_collection
 from cinemetry.sources.sinks import replace_table
@@ -99,6 +99,12 @@ def similar_movies_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return replace_table(df, table_path(spark, "similar_movies"))
 
 
+def also_watched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recommendations from shared audiences for every movie, written and read back."""
+    t = Tables(spark, data_dir)
+    return replace_table(audience.also_watched(t.custsales, movies.shred(t.movie_docs)), table_path(spark, "also_watched"))
+
+
 def similar_movies_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.similar_movies_approx(_corpus(spark, data_dir))
 

@@ -63,6 +63,23 @@ def cross_charge(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.cross_charge(t.usage_snapshots, t.rate_card)
 
 
+def billing_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corrections owed for months that were restated after billing."""
+    t = Tables(spark, data_dir)
+    return usage.billing_adjustments(t.usage_snapshots, t.rate_card)
+
+
+def daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usage a day from month-to-date snapshots."""
+    return usage.daily_usage(_snapshots(spark, data_dir))
+
+
+def clean_usage_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshot table without payloads that are no usage reports, written; what each was grouped by."""
+    kept = replace_table(usage.usage_reports(_snapshots(spark, data_dir)), table_path(spark, "usage_snapshots_cleaned"))
+    return usage.grouped_by(kept)
+
+
 def check_usage_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshots whose payload is present but not valid JSON."""
     return invalid_json_rows(_snapshots(spark, data_dir), "usage_payload").select(

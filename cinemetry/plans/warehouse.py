@@ -19,6 +19,14 @@ def ingest_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_month_partitioned(sales, table_path(spark, "custsales"))
 
 
+def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales of movies in the cleaned catalogue, replacing the stored sales table."""
+    t = Tables(spark, data_dir)
+    catalogue = movies.shred(t.movie_docs).select("movie_id").distinct()
+    df = t.custsales.join(catalogue, "movie_id", "left_semi").select(*churn.SALES_COLUMNS)
+    return replace_table(df, table_path(spark, "custsales_cleaned"))
+
+
 def promotion_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales of customers who responded to a promotion, written."""
     t = Tables(spark, data_dir)

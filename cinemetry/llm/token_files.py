@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 from operator import or_
 
@@ -32,6 +32,7 @@ SAMPLE_DOCS = 1000  # documents that the dictionary is trained on, about
 SAMPLE_TEXT_BYTES = 20_000  # and the longest text among them
 
 _KEPT = 400_000
+_TOGETHER_BYTES = 2_000_000
 _PUNCTUATION = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum())
 _LETTERS = "".join(c for c in map(chr, range(97, 256)) if c.isalpha() and c.islower() and c not in "\xaa\xb5\xba")
 _WORD_ENDS = re.compile(f"(?<=[{_LETTERS}])(?=[{re.escape(_PUNCTUATION)}])")
@@ -45,16 +46,12 @@ class _Remembered:
         self._recent: dict = {}
         self._older: dict = {}
 
-    def look_up(self, words: list) -> bytes:
-        """The answers of all words, joined."""
-        self.prepare(words)
-        return b"".join(map(self._recent.__getitem__, words))
-
-    def prepare(self, words: list) -> dict:
-        new = set(words).difference(self._recent)
+    def prepare(self, words: set) -> dict:
+        """Answers for these words at least."""
+        new = words.difference(self._recent)
         if new and len(self._recent) + len(new) > self._kept:
             self._recent, self._older = {}, self._recent
-            new = set(words)
+            new = words
         if new:
             self._recent.update((w, self._older[w]) for w in new if w in self._older)
             new = list(new.difference(self._older))
@@ -106,19 +103,39 @@ class TextEncoder:
         """Ids of distinct stretches; those with a special token in them are encoded as they are."""
         if not self._has_pieces or len(self._zero) != 1:
             return self._ids([w.decode() for w in words])
-        special = {w for w in words if any(m in w.lower() for m in self._marks)}
+        together = b"\n".join(words).lower()
+        marks = [m for m in self._marks if m in together]
+        special = {w for w in words if any(m in w.lower() for m in marks)} if marks else set()
         found = dict(zip(special, self._ids([w.decode() for w in special]), strict=True))
-        plain = [w for w in words if w not in special]
-        text = _WORD_ENDS.sub(" ", b"\n".join(plain).lower().decode())
-        ids = self._pieces.prepare(text.replace("\n", " ").split(" ")) if plain else {}
-        found.update((w, b"".join([ids[p] for p in line.split(" ")])) for w, line in zip(plain, text.split("\n")))
+        plain = [w for w in words if w not in special] if special else words
+        text = _WORD_ENDS.sub(" ", (b"\n".join(plain).lower() if special else together).decode())
+        ids = self._pieces.prepare(set(text.replace("\n", " ").split(" "))) if plain else {}
+        found.update((w, b"".join([ids[p] for p in line.split(" ")]) if " " in line else ids[line])
+                     for w, line in zip(plain, text.split("\n")))
         return [found[w] for w in words]
 
-    def encode(self, text: str | None) -> bytes:
-        """Little-endian 32-bit ids, with the end id; null counts as empty."""
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """Little-endian 32-bit ids of each text, with the end id; null counts as empty.
+
+        Texts are taken together up to a few megabytes, so that the words new to
+        all of them are learned at once.
+        """
         if not self._drops_blanks:
-            return self._ids([text or ""])[0] + self._end
-        return self._words.look_up((text or "").encode().split()) + self._end
+            yield from (self._ids([text or ""])[0] + self._end for text in texts)
+            return
+        taken, size = [], 0
+        for text in texts:
+            taken.append((text or "").encode())
+            size += len(taken[-1])
+            if size >= _TOGETHER_BYTES:
+                yield from self._look_up(taken)
+                taken, size = [], 0
+        yield from self._look_up(taken)
+
+    def _look_up(self, texts: list[bytes]) -> Iterator[bytes]:
+        words = [text.split() for text in texts]
+        known = self._words.prepare(set().union(*words))
+        return (b"".join(map(known.__getitem__, own)) + self._end for own in words)
 
 
 class _Setup:
@@ -149,7 +166,7 @@ def _train(docs: DataFrame, vocabulary: str, end_id: int | None) -> bytes:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared.value.encoder()
         for batch in batches:
-            ids = [_narrow(encoder.encode(t), encoder.width) for t in batch["text"].to_pylist()]
+            ids = [_narrow(i, encoder.width) for i in encoder.encode_all(batch["text"].to_pylist())]
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.binary())], names=["ids"])
 
     samples = sorted(sample.mapInArrow(encode, "ids binary").toArrow()["ids"].to_pylist())
@@ -189,8 +206,8 @@ def write_token_files(docs: DataFrame, path: str, vocabulary_file: str, end_id:
             return pa.RecordBatch.from_pylist([row], schema=_schema())
 
         for batch in batches:
-            for k, t in zip(batch["key"].to_pylist(), batch["text"], strict=True):
-                ids = encoder.encode(t.as_py())
+            texts = (t.as_py() for t in batch["text"])
+            for k, ids in zip(batch["key"].to_pylist(), encoder.encode_all(texts), strict=True):
                 keys.append(k)
                 counts.append(len(ids) // 4)
                 frames.append(packer.compress(_narrow(ids, encoder.width)))

@@ -154,7 +154,7 @@ def test_words_encoded_in_pieces_match_the_library():
     parts = [*"abSTREvmld'\u20190190 .,!?-\u2026<|>\n\u0301\u0323\u00e9\u1e9e\u00df\u00c9\u00d7\u00aa\u00ba\u00b5\u0130\u03c3\u03a3\u4e2d\u2163\u212a\xa0\x85\x1c_", "<|endoftext|>", "<|ENDOFTEXT|>", "..."]
     for _ in range(5000):
         text = "".join(r.choice(parts) for _ in range(r.randrange(40)))
-        assert memoryview(encoder.encode(text)).cast("I").tolist() == library.encode(text, add_special_tokens=False).ids
+        assert memoryview(next(encoder.encode_all([text]))).cast("I").tolist() == library.encode(text, add_special_tokens=False).ids
 
 
 def test_licenses_are_found_whatever_their_form(spark):

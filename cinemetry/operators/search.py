@@ -81,22 +81,20 @@ def phrase_matches(elem_toks: DataFrame, phrases: DataFrame) -> DataFrame:
     """Occurrences of each phrase (field, ptoks) per movie, as ``tf``.
 
     A phrase occurs where its tokens appear consecutively within one
-    element.  Candidates come from an equi-join on (field, first token);
-    longer phrases are then checked against the element's tokens.
+    element.  Elements are cut into runs of the lengths that the field's
+    phrases have, and whole runs are looked up, so phrases that begin with a
+    common word meet only their own occurrences.
     """
-    positions = elem_toks.select("movie_id", "field", "elem",
-                                 F.posexplode("toks").alias("pos", "token"))
-    ph = (phrases.where(F.size("ptoks") > 0).select("field", phrase_key("ptoks").alias("pkey"))
-          .distinct()
-          .withColumn("ptoks", F.split("pkey", " "))
-          .withColumn("token", F.col("ptoks")[0]).withColumn("plen", F.size("ptoks")))
-    cand = ph.join(positions, ["field", "token"])
-    single = cand.where(F.col("plen") == 1).select("field", "pkey", "movie_id")
-    multi = (cand.where(F.col("plen") > 1)
-             .join(elem_toks, ["movie_id", "field", "elem"])
-             .where(F.slice("toks", F.col("pos") + 1, F.col("plen")) == F.col("ptoks"))
-             .select("field", "pkey", "movie_id"))
-    return (single.unionByName(multi).groupBy("field", "pkey", "movie_id")
+    wanted = phrases.where(F.size("ptoks") > 0).select(
+        "field", phrase_key("ptoks").alias("pkey"), F.size("ptoks").alias("length")).distinct()
+    lengths = wanted.groupBy("field").agg(F.collect_set("length").alias("lengths"))
+    runs = (elem_toks.join(lengths, "field")
+            .select("movie_id", "field", "toks", F.explode("lengths").alias("length"))
+            .where(F.size("toks") >= F.col("length"))
+            .select("movie_id", "field", "toks", "length",
+                    F.explode(F.sequence(F.lit(1), F.size("toks") - F.col("length") + 1)).alias("start"))
+            .select("movie_id", "field", phrase_key(F.slice("toks", F.col("start"), F.col("length"))).alias("pkey")))
+    return (runs.join(wanted, ["field", "pkey"], "left_semi").groupBy("field", "pkey", "movie_id")
             .agg(F.count(F.lit(1)).alias("tf")))
 
 
@@ -241,10 +239,6 @@ def similar_movies_approx(corpus: DataFrame, k: int = 10, max_df_fraction: float
     matches = materialize(phrase_matches(elem_toks, queries))
     dfs = matches.groupBy("field", "pkey").agg(F.count(F.lit(1)).alias("df"))
     cap = max(1, int(max_df_fraction * n))
-    if dfs.where(F.col("df") > cap).limit(1).count() == 0:
-        # No phrase is common: every pair would be proposed, so score them all.
-        scored = score_queries(queries, elem_toks, n, exclude_self=True, matches=matches)
-        return top_k(scored, k).select(F.col("query_id").alias("seed_id"), "rank", "movie_id", "score")
     rare = dfs.where(F.col("df") <= cap)
     rare_matches = matches.join(rare.select("field", "pkey"), ["field", "pkey"], "left_semi")
     candidates = (queries.withColumn("pkey", phrase_key("ptoks"))

@@ -6,10 +6,10 @@ dated in the month of E minus one day other than its 1st, then is stored
 with null item members removed.  The result of applying a set of rows in
 order has a closed form: a row survives unless a later good row of the same
 account has the same end date or covers its month (mid-month rows only).
-Each micro-batch applies that rule to the stored rows of the accounts it
-touches plus the batch.  The stored table is partitioned by an account
-bucket; a batch reads and rewrites only its buckets (dynamic partition
-overwrite), so its cost follows the accounts it touches, not the table.
+A snapshot replaces only rows of the month it covers, that of its end date
+minus one day.  The stored table is partitioned by that month; a micro-batch
+applies the rule to the months it carries and rewrites only those (dynamic
+partition overwrite), so its cost does not grow with the history.
 Applying the rule is idempotent, so a batch replayed after a partial write
 leaves the same table.
 """
@@ -54,38 +54,35 @@ def apply_snapshots(state: DataFrame, batch: DataFrame) -> DataFrame:
         strip_item_nulls(F.col("usage_payload")).alias("usage_payload"))
 
 
-BUCKETS = 64
-
-
-def account_bucket(acct: F.Column, buckets: int = BUCKETS) -> F.Column:
-    return F.pmod(F.xxhash64(acct), F.lit(buckets)).cast("int")
+def usage_month() -> F.Column:
+    """First day of the month that a snapshot covers."""
+    return F.trunc(F.date_sub("month_end_date", 1), "month")
 
 
 def read_snapshot_table(spark: SparkSession, target: str) -> DataFrame:
     """The stored snapshot table (empty before the first batch)."""
     if not path_exists(spark, target):
         return spark.createDataFrame([], STATE_SCHEMA)
-    return spark.read.schema(STATE_SCHEMA + ", bucket int").parquet(target).drop("bucket")
+    return spark.read.schema(STATE_SCHEMA + ", usage_month date").parquet(target).drop("usage_month")
 
 
-def apply_batch(spark: SparkSession, batch: DataFrame, target: str, buckets: int = BUCKETS) -> None:
-    """Fold one batch into the stored table, rewriting only touched buckets."""
-    rows = batch.select(*SNAPSHOT_COLUMNS).withColumn("bucket", account_bucket(F.col("acct_name"), buckets))
-    touched = [r.bucket for r in rows.select("bucket").distinct().collect()]
+def apply_batch(spark: SparkSession, batch: DataFrame, target: str) -> None:
+    """Fold one batch into the stored table, rewriting only the months it carries."""
+    rows = batch.select(*SNAPSHOT_COLUMNS)
+    touched = [r.usage_month for r in rows.select(usage_month().alias("usage_month")).distinct().collect()]
     if not touched:
         return
     if path_exists(spark, target):
-        state = (spark.read.schema(STATE_SCHEMA + ", bucket int").parquet(target)
-                 .where(F.col("bucket").isin(touched)).drop("bucket"))
+        state = (spark.read.schema(STATE_SCHEMA + ", usage_month date").parquet(target)
+                 .where(F.col("usage_month").isin(touched)).drop("usage_month"))
     else:
         state = spark.createDataFrame([], STATE_SCHEMA)
-    new = apply_snapshots(state, rows.drop("bucket")).withColumn(
-        "bucket", account_bucket(F.col("acct_name"), buckets))
+    new = apply_snapshots(state, rows).withColumn("usage_month", usage_month())
     # The new rows are stored in the checkpoint folder first: the overwrite
     # below replaces files that the computation reads.
     new = materialize(new)
     (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(target))
+     .partitionBy("usage_month").parquet(target))
 
 
 def start_snapshot_stream(spark: SparkSession, source_dir: str, pattern: str,

@@ -1,8 +1,9 @@
 """Texts that are a known licence as a whole, found by canonical digest.
 
-A text is brought to a canonical form: lower case, without copyright lines,
-with one spelling for equivalent words, and with single blanks for punctuation
-and white space.  Its digest is looked up among those of known licences.
+A text is brought to a canonical form: lower case, without copyright lines and
+the title at its start, with one spelling for equivalent words, and with single
+blanks for punctuation and white space.  Its digest is looked up among those of
+known licences.
 """
 
 from __future__ import annotations
@@ -13,6 +14,14 @@ from pyspark.sql import functions as F
 # Lines that differ between copies of one licence: who holds the copyright, and since when.
 COPYRIGHT_LINE = r"(?m)^[^\p{L}\n©]*+(?:copyright\s*+(?:\(c\)|©|[0-9<\[{])|\(c\)\s|©|all rights reserved).*+$"
 
+# Lines before the licence proper: its title, such as "The MIT License (MIT)", and holders without (c) or a year.
+# Only at the start, as wrapped lines further down may begin with "copyright holders" too.
+TITLE_WORD = (r"(?:licen[cs]e|agreement|version|v?[0-9]++(?:\.[0-9]++)*+|clause|mit|expat|x11|isc|0?bsd|zlib|libpng|apache"
+              r"|gnu|[al]?gpl|gfdl|mpl|cc0|general|lesser|library|affero|public|free|documentation|mozilla|artistic"
+              r"|boost|software|open|source|new|simplified|revised|modified)(?![\p{L}\p{N}])")
+HEADING = (r"(?m)\G[^\p{L}\p{N}]*+(?:(?=[^\p{L}\n]*+\p{L})(?:the\s++)?+(?:" + TITLE_WORD + r"[^\p{L}\p{N}\n]*+){1,16}+"
+           r"|copyright(?![\p{L}\p{N}]).*+)(?=\R|\z)")
+
 # Spellings that are equivalent in licences: variant, canonical.
 SPELLINGS = (
     ("licence", "license"), ("sub-license", "sublicense"), ("acknowledgement", "acknowledgment"),
@@ -79,7 +88,7 @@ required.
 
 def canonical(text: Column | str) -> Column:
     """The canonical form of a whole text; null stays null."""
-    out = F.regexp_replace(F.lower(text), COPYRIGHT_LINE, "")
+    out = F.regexp_replace(F.regexp_replace(F.lower(text), COPYRIGHT_LINE, ""), HEADING, "")
     for variant, usual in SPELLINGS:
         out = F.replace(out, F.lit(variant), F.lit(usual))
     return F.trim(F.regexp_replace(out, r"[^\p{L}\p{N}]++", " "))

@@ -163,3 +163,30 @@ def test_licenses_are_found_whatever_their_form(spark):
              mit.replace("sublicense", "sub-license"), mit + " more", *ODD_TEXTS]
     found = licenses.scan(documents(spark, texts), licenses.known_licenses(spark)).orderBy("doc_id").collect()
     assert [x.license for x in found] == [None, "MIT", "MIT", None] + [None] * len(ODD_TEXTS)
+
+
+def test_licenses_are_found_below_their_title_and_holders(spark):
+    heads = ["MIT License\n\nCopyright (c) 2020 A. Nobody\n\n", "The MIT License (MIT)\r\n=====\r\n\r\n", "(The MIT License)\n\n",
+             "Copyright Nobody Foundation and other contributors\n\n", "# MIT\n\nCopyright A. Nobody\nCopyright B. Nobody\n",
+             "Not the MIT License\n\n", "MIT License for friends only\n\n"]
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
+OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
+SOFTWARE.
+"""
+    texts = [head + mit for head in heads] + ["BSD 3-Clause License\n\n" + licenses.KNOWN["BSD-3-Clause"]]
+    found = licenses.scan(documents(spark, texts), licenses.known_licenses(spark)).orderBy("doc_id").collect()
+    assert [x.license for x in found] == ["MIT"] * 5 + [None, None, "BSD-3-Clause"]

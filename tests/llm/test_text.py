@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import pyarrow as pa
+import pyspark
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -190,3 +191,19 @@ SOFTWARE.
     texts = [head + mit for head in heads] + ["BSD 3-Clause License\n\n" + licenses.KNOWN["BSD-3-Clause"]]
     found = licenses.scan(documents(spark, texts), licenses.known_licenses(spark)).orderBy("doc_id").collect()
     assert [x.license for x in found] == ["MIT"] * 5 + [None, None, "BSD-3-Clause"]
+
+
+def test_long_licenses_are_found(spark):
+    files = {"CC0-1.0": os.path.join(os.path.dirname(pyspark.__file__), "licenses", "LICENSE-CC0.txt")}
+    common = "/usr/share/common-licenses"  # on Debian and its kin
+    if os.path.isdir(common):
+        files |= {name: os.path.join(common, file) for name, file in {
+            "Apache-2.0": "Apache-2.0", "GPL-2.0": "GPL-2", "GPL-3.0": "GPL-3", "LGPL-2.1": "LGPL-2.1", "LGPL-3.0": "LGPL-3",
+            "MPL-2.0": "MPL-2.0", "GFDL-1.3": "GFDL-1.3", "Artistic-1.0-Perl": "Artistic"}.items()}
+    texts = []
+    for path in files.values():
+        with open(path, encoding="utf-8") as file:
+            texts.append(file.read())
+    texts.append("Licensed under the Apache License, Version 2.0.")  # a notice, not the licence
+    found = licenses.scan(documents(spark, texts), licenses.known_licenses(spark)).orderBy("doc_id").collect()
+    assert [x.license for x in found] == [*files, None]

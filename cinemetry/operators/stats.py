@@ -7,15 +7,20 @@ middle lies is looked at value by value.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinemetry.session import materialize
 
 
-def exact_medians(values: DataFrame) -> DataFrame:
-    """Median of the non-NULL ``value`` of every ``column_name``; the mean of the middle two if even."""
-    counts = values.where(F.col("value").isNotNull()).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+def exact_medians(values: DataFrame, times: Column | str | None = None) -> DataFrame:
+    """Median of the non-NULL ``value`` of every ``column_name``; the mean of the middle two if even.
+
+    Each row counts ``times`` (a whole number) times, or once.
+    """
+    n = F.count(F.lit(1)) if times is None else F.sum(times)
+    counts = (values.where(F.col("value").isNotNull()).groupBy("column_name", "value").agg(n.alias("n"))
+              .where("n > 0"))
     ranges = materialize(counts.repartitionByRange("column_name", "value").withColumn("part", F.spark_partition_id()))
     column = Window.partitionBy("column_name")
     parts = ranges.groupBy("column_name", "part").agg(F.sum("n").alias("part_n"))

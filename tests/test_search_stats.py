@@ -179,6 +179,15 @@ def test_exact_medians(spark):
     assert {r.column_name: r["median"] for r in found.collect()} == {n: statistics.median(v) for n, v in cases.items()}
 
 
+def test_exact_medians_of_rows_that_count_several_times(spark):
+    cases = {"odd": [(5.0, 3), (1.0, 2)], "between two values": [(1.0, 2), (1.5, 0), (4.0, 1), (2.0, 1)],
+             "one dominates": [(float(i), 1) for i in range(500)] + [(900.0, 10000)]}
+    rows = [(name, v, n) for name, values in cases.items() for v, n in values] + [("odd", None, 9)]
+    found = stats.exact_medians(spark.createDataFrame(rows, "column_name string, value double, n int"), "n")
+    assert {r.column_name: r["median"] for r in found.collect()} == {
+        name: statistics.median([v for v, n in values for _ in range(n)]) for name, values in cases.items()}
+
+
 def test_summary_of_no_rows(spark):
     empty = spark.createDataFrame([], "a long, b double")
     assert sorted(tuple(r) for r in stats.summary_stats(empty, ["a", "b"]).collect()) == [

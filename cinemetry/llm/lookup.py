@@ -1,7 +1,9 @@
-"""Vectorised lookup of integer keys inside a task."""
+"""Lookups inside a task: integer keys as arrays, and answers kept for distinct words."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
@@ -43,3 +45,24 @@ class KeyIndex:
             wrong = (found >= 0) & (self._keys[slot] != keys[left])
             left, slot = left[wrong], slot[wrong]
         return rows
+
+
+class Remembered:
+    """Answers for distinct words; those unused for longest are forgotten and learned anew."""
+
+    def __init__(self, learn: Callable[[list], list[bytes]], kept: int = 400_000):
+        self._learn, self._kept = learn, kept
+        self._recent: dict = {}
+        self._older: dict = {}
+
+    def prepare(self, words: set) -> dict:
+        """Answers for these words at least."""
+        new = words.difference(self._recent)
+        if new and len(self._recent) + len(new) > self._kept:
+            self._recent, self._older = {}, self._recent
+            new = words
+        if new:
+            self._recent.update((w, self._older[w]) for w in new if w in self._older)
+            new = list(new.difference(self._older))
+            self._recent.update(zip(new, self._learn(new), strict=True))
+        return self._recent

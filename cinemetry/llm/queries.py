@@ -8,10 +8,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cinemetry.llm import bpe, chat, decontaminate, language, licenses, pii, repeats, simhash, token_files, vectors
+from cinemetry.llm import bpe, chat, decontaminate, language, licenses, pii, repeats, sentence_pieces, simhash, token_files, vectors
 from cinemetry.session import fresh_path
 
 
@@ -86,6 +87,28 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.mapInArrow(digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
+def piece_encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids, end id included, and of the text decoded from them."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    shared = sentence_pieces.share(docs, vocabulary("piece_bpe_32k.model"))
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = shared.value.get()
+        hashed = lambda texts: pa.array([hashlib.sha256(t.as_buffer()).hexdigest() for t in texts], pa.string())
+        for batch in batches:
+            at = 0
+            for texts in sentence_pieces.slices(batch["text"]):
+                ids = encoder.encode_all(texts, end=True)
+                numbers = pa.ListArray.from_arrays(ids.offsets, ids.flatten().cast(pa.string()))
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"].slice(at, len(texts)), ids.value_lengths().cast(pa.int64()),
+                     hashed(pc.binary_join(numbers, " ")), hashed(encoder.decode_all(ids))],
+                    names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+                at += len(texts)
+
+    return docs.mapInArrow(digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest others of every fiftieth vector."""
     return vectors.nearest(vectors.build_index(table(spark, data_dir, "embeddings")), F.col("key") % 50 == 0)

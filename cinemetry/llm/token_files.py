@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import reduce
 from operator import or_
 
@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from cinemetry.llm.lookup import Remembered
+
 BLOCKS = ("part int, block int, first_key long, last_key long, keys array<long>, n_tokens array<int>, "
           "offsets array<long>, width int, dictionary string, payload binary")
 BLOCK_BYTES = 1 << 20
@@ -31,34 +33,12 @@ DICTIONARY_BYTES = 1 << 16
 SAMPLE_DOCS = 1000  # documents that the dictionary is trained on, about
 SAMPLE_TEXT_BYTES = 20_000  # and the longest text among them
 
-_KEPT = 400_000
 _TOGETHER_BYTES = 2_000_000
 _PUNCTUATION = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum())
 _LETTERS = "".join(c for c in map(chr, range(97, 256)) if c.isalpha() and c.islower() and c not in "\xaa\xb5\xba")
 _WORD_ENDS = re.compile(f"(?<=[{_LETTERS}])(?=[{re.escape(_PUNCTUATION)}])")
 
 
-class _Remembered:
-    """Answers for distinct words; those unused for longest are forgotten and learned anew."""
-
-    def __init__(self, learn: Callable[[list], list[bytes]], kept: int = _KEPT):
-        self._learn, self._kept = learn, kept
-        self._recent: dict = {}
-        self._older: dict = {}
-
-    def prepare(self, words: set) -> dict:
-        """Answers for these words at least."""
-        new = words.difference(self._recent)
-        if new and len(self._recent) + len(new) > self._kept:
-            self._recent, self._older = {}, self._recent
-            new = words
-        if new:
-            self._recent.update((w, self._older[w]) for w in new if w in self._older)
-            new = list(new.difference(self._older))
-            self._recent.update(zip(new, self._learn(new), strict=True))
-        return self._recent
-
-
 class TextEncoder:
     """Ids of whole texts by the tokenizers library.
 
@@ -79,8 +59,8 @@ class TextEncoder:
         parted = [f"{w[:-1].lower()} {w[-1]}" for w in glued]
         self._has_pieces = self._drops_blanks and self._ids([" ".join(glued)]) == self._ids([" ".join(parted)])
         self._zero = np.frombuffer(self._ids(["0"])[0], "<u4")
-        self._pieces = _Remembered(self._learn_pieces)
-        self._words = _Remembered(self._learn_words)
+        self._pieces = Remembered(self._learn_pieces)
+        self._words = Remembered(self._learn_words)
         self.width = 2 if self._library.get_vocab_size() <= 1 << 16 and (end_id or 0) < 1 << 16 else 4
 
     def _ids(self, texts: list[str]) -> list[bytes]:

@@ -54,3 +54,14 @@ def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the shared folder."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write to a new table in the shared folder and read it back.
+
+    Unlike a checkpoint, a written table has its true size, which loops need:
+    estimates that are carried from round to round grow beyond all bounds.
+    """
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -11,6 +11,9 @@ runs after one shuffle on ``acct_name``.
 from __future__ import annotations
 
 import datetime as dt
+import json
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -200,9 +203,8 @@ def filter_usage(snapshots: DataFrame, dimensions: dict | None = None, tags=())
     cond = F.lit(True)
     for key, value in dimensions.items():
         cond = cond & (F.col(key) == value)
-    for ns, key, value in tags:
-        cond = cond & F.coalesce(F.exists("tags", lambda t: (t["namespace"] == ns)
-                                          & (t["key"] == key) & (t["value"] == value)), F.lit(False))
+    for tag in tags:
+        cond = cond & _tagged(*tag)
     return items.where(cond).select(
         "acct_name", "month_end_date", F.col("resourceId").alias("resource_id"), "region",
         F.col("skuName").alias("sku"), "unit", F.col("computedQuantity").alias("quantity"))
@@ -303,20 +305,44 @@ def grouped_by(snapshots: DataFrame) -> DataFrame:
         nested, F.to_json(F.try_variant_get(v, "$.groupBy", "variant"))).alias("group_by"))
 
 
-def incremental_usage(stored: DataFrame, records: DataFrame, today: dt.date,
-                      grain: str = "daily") -> DataFrame:
-    """Per account, the records from its last stored run up to yesterday.
+def _tagged(namespace: str, key: str, value: str) -> Column:
+    """Whether an item holds this tag; false where its tags are null."""
+    same = lambda t: F.coalesce((t["namespace"] == namespace) & (t["key"] == key) & (t["value"] == value), F.lit(False))
+    return F.coalesce(F.exists("tags", same), F.lit(False))
 
-    ``stored`` and ``records`` carry acct_name and usage_date.  An account
-    with no stored rows is a first load and goes back 90 days (daily grain)
-    or 365 days (monthly grain).  Returns the rows to append.
+
+def matches(request: dict) -> Column:
+    """A nested filter over usage items as one condition, never null.
+
+    A filter has an ``operator`` (AND, OR, NOT), ``dimensions`` (key, value),
+    ``tags`` (namespace, key, value) and nested ``filters``.  AND asks for all
+    of its parts, OR for at least one, NOT for none.  A missing or null member
+    equals nothing.
     """
-    back = 90 if grain == "daily" else 365
-    last = stored.groupBy("acct_name").agg(F.max("usage_date").alias("_last"))
-    first_day = F.coalesce(F.date_add("_last", 1), F.date_sub(F.lit(today), back))
-    return (records.join(last, "acct_name", "left")
-            .where((F.col("usage_date") >= first_day) & (F.col("usage_date") < F.lit(today)))
-            .drop("_last"))
+    parts = [F.coalesce(F.col(d["key"]) == d["value"], F.lit(False)) if d["key"] in ITEM_MEMBERS else F.lit(False)
+             for d in request.get("dimensions") or ()]
+    parts += [_tagged(t["namespace"], t["key"], t["value"]) for t in request.get("tags") or ()]
+    parts += [matches(f) for f in request.get("filters") or ()]
+    match request["operator"]:
+        case "AND":
+            return reduce(and_, parts, F.lit(True))
+        case "OR":
+            return reduce(or_, parts, F.lit(False))
+        case "NOT":
+            return ~reduce(or_, parts, F.lit(False))
+        case other:
+            raise ValueError(f"unknown filter operator: {other}")
+
+
+def usage_report(snapshots: DataFrame, request: str, depth: int = 4) -> DataFrame:
+    """Quantity of the items that a filter, given as JSON text, lets through.
+
+    Grouped by month, tenant, compartment (the first ``depth`` parts of its path), region, SKU and unit.
+    """
+    return (usage_items(latest_per_month(snapshots)).where(matches(json.loads(request)))
+            .groupBy(F.trunc(F.to_date("timeUsageStarted"), "month").alias("usage_month"), F.col("tenantName").alias("tenant"),
+                     F.substring_index("compartmentPath", "/", depth).alias("compartment"), "region", F.col("skuName").alias("sku"), "unit")
+            .agg(F.sum("computedQuantity").cast("decimal(38,10)").alias("quantity")))
 
 
 def customer_usage_extract(metrics: DataFrame, month: dt.date = dt.date(2022, 10, 1)) -> DataFrame:

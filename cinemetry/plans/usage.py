@@ -9,12 +9,17 @@ from pyspark.sql import functions as F
 
 from cinemetry.operators import usage
 from cinemetry.operators.quality import invalid_json_rows
-from cinemetry.session import table_path
+from cinemetry.session import fresh_path, table_path
+from cinemetry.sources import usage_store
 from cinemetry.sources.sinks import replace_table
 from cinemetry.sources.tables import Tables
 
 REFRESH_END_DATE = dt.date(2022, 9, 1)
 REPORT_MONTH = dt.date(2022, 10, 1)
+REPORT_FILTER = """{"operator": "AND", "filters": [
+    {"operator": "OR", "dimensions": [{"key": "region", "value": "eu-central-1x"}, {"key": "region", "value": "us-east-1x"}]},
+    {"operator": "NOT", "dimensions": [{"key": "skuName", "value": "SUPPORT_PLAN"}],
+     "tags": [{"namespace": "ops", "key": "costcenter", "value": "cc3"}]}]}"""
 FILTER_DIMENSIONS = {"region": "eu-central-1x"}
 FILTER_TAGS = (("ops", "costcenter", "cc3"),)
 
@@ -92,21 +97,33 @@ def customer_usage_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return replace_table(df, table_path(spark, "customer_usage_report"))
 
 
-def incremental_usage(spark: SparkSession, data_dir: str,
-                      today: dt.date = dt.date(2022, 12, 20),
-                      stored_before: dt.date = dt.date(2022, 10, 1)) -> DataFrame:
-    """Daily usage rows to append per account since its last stored run.
+def incremental_usage(spark: SparkSession, data_dir: str, today: dt.date = dt.date(2022, 12, 20),
+                      last_run: dt.date = dt.date(2022, 9, 30)) -> DataFrame:
+    """Usage that a load up to yesterday takes into a table last loaded on ``last_run``.
 
-    Payloads hold month-to-date totals, so only the snapshot that counts for
-    each account and month is flattened; a month restated later is counted
-    once, as restated.  Rows of snapshots loaded
-    before ``stored_before`` stand for what earlier runs stored; accounts
-    with nothing stored by then load their first 90 days.
+    Payloads hold totals since the start of a month, so months that newer ones
+    report are replaced as a whole, also those restated late.  Accounts new to
+    the table load their last 365 days.
     """
-    snaps = _snapshots(spark, data_dir)
-    records = usage.monthly_usage(usage.latest_per_month(snaps)).select(
-        "acct_name", F.to_date("time_usage_ended").alias("usage_date"), "month_end_date",
-        "compartment", "region", "sku", "resource_id", "unit", "ocpu_hours", "tb")
-    stored = usage.monthly_usage(snaps.where(F.col("loaded_at") < F.lit(stored_before).cast("timestamp_ntz"))) \
-        .select("acct_name", F.to_date("time_usage_ended").alias("usage_date"))
-    return usage.incremental_usage(stored, records, today, "daily")
+    snaps, path = _snapshots(spark, data_dir), fresh_path(spark, "usage_store")
+    usage_store.load_usage(snaps, path, last_run, first_days=365)
+    usage_store.load_usage(snaps, path, today - dt.timedelta(days=1), first_days=365)
+    latest = usage_store.read_log(spark, path).where(F.col("run_date") > F.lit(last_run)).select(
+        "acct_name", F.col("usage_month").alias("reported_month"))
+    return usage_store.read_usage(spark, path).join(latest, ["acct_name", "reported_month"], "left_semi")
+
+
+def usage_load_runs(spark: SparkSession, data_dir: str, catch_up: tuple[dt.date | None, ...] = (dt.date(2022, 7, 1), None)) -> DataFrame:
+    """What each day's usage load replaced, from an empty table on.
+
+    The load is started at each date of ``catch_up`` and makes up the days since the one before.
+    """
+    snaps, path = _snapshots(spark, data_dir), fresh_path(spark, "usage_store")
+    for until in catch_up:
+        usage_store.load_usage(snaps, path, until)
+    return usage_store.read_log(spark, path).drop("loaded_at")
+
+
+def usage_report(spark: SparkSession, data_dir: str, request: str = REPORT_FILTER) -> DataFrame:
+    """Usage by month, tenant, compartment, region and SKU, of the items that a nested filter lets through."""
+    return usage.usage_report(_snapshots(spark, data_dir), request)

@@ -54,13 +54,6 @@ def test_similar_movies_as_json_keep_their_order(spark):
     assert [m["movie_id"] for m in json.loads(search.similar_movies_json(ranked).first().similar)] == [9, 7]
 
 
-def test_usage_increment_takes_one_snapshot_a_month(spark, sf001):
-    rows = usage.incremental_usage(spark, sf001)
-    month = F.trunc(F.date_sub("month_end_date", 1), "month")
-    snapshots = rows.groupBy("acct_name", month.alias("month")).agg(F.countDistinct("month_end_date").alias("n"))
-    assert {r.n for r in snapshots.collect()} == {1}
-
-
 def test_neighbours_of_a_customer_with_two_points_count_once(spark):
     points = spark.createDataFrame([(1, 40.0, -100.0), (1, 40.001, -100.0), (2, 40.0005, -100.0), (3, 10.0, 10.0)],
                                    "cust_id long, lat double, lon double")

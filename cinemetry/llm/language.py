@@ -8,11 +8,11 @@ every escape to a shorter context.  The language with the shortest code wins.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
@@ -22,7 +22,7 @@ from cinemetry.llm.lookup import KeyIndex
 UNDETERMINED = "und"
 RESULT = "lang string, score double, bits_per_byte double"
 
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 _PAD = b"\n\n\n"  # context of a text's first bytes
 _CHUNK = 1 << 19
 
@@ -125,9 +125,13 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "d
     """
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang")).where(
         F.col("lang").isNotNull() & F.octet_length("text").between(1, max_bytes))
-    share = rows.groupBy("lang").agg(F.least(F.lit(1.0), docs_per_language / F.count("*")).alias("share"))
+    # One row for each language; texts are then chosen where they lie, without a shuffle.
+    shares = rows.groupBy("lang").agg(F.least(F.lit(1.0), docs_per_language / F.count("*")).alias("share")).collect()
+    if not shares:
+        return LanguageModel([], [], [])
+    share = F.create_map(*(F.lit(x) for r in shares for x in (r["lang"], r["share"])))[F.col("lang")]
     draw = F.pmod(F.xxhash64("key", F.lit("language sample")), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    sample = rows.join(share, "lang").where(draw < F.col("share")).select("lang", "text")
+    sample = rows.where(draw < share).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

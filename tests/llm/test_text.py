@@ -8,6 +8,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pyspark
 import pytest
@@ -120,14 +121,30 @@ def test_simhash_groups_match_all_pairs(spark):
     assert simhash.one_of_each_group(documents(spark, texts)).count() == len(set(root))
 
 
+@pytest.mark.parametrize("at_once", [1 << 21, 1 << 10])
+def test_links_in_one_step_or_many_match_all_pairs(monkeypatch, at_once):
+    monkeypatch.setattr(simhash, "_VARIANTS_AT_ONCE", at_once)
+    r = random.Random(8)
+    marks = [r.getrandbits(54) for _ in range(30)]
+    for mark in marks[:]:
+        for _ in range(4):
+            marks.append(mark := mark ^ sum(1 << b for b in r.sample(range(54), r.randrange(1, 7))))
+    marks = sorted(set(marks))
+    root = list(range(len(marks)))
+    for _ in marks:
+        root = [min(root[j] for j, y in enumerate(marks) if (x ^ y).bit_count() <= 4) for x in marks]
+    found = simhash._collide(np.array(marks, np.uint64), np.full(len(marks), 2), 54, 4)
+    assert dict(found.T.tolist()) == {marks[i]: marks[j] for i, j in enumerate(root) if i != j}
+
+
 def test_language_on_held_out_texts(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").where("lang is not null and text is not null")
     held = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     model = language.train(docs.where(~held))
     right = docs.where(held).select((language.identify("text", model, docs)["lang"] == F.col("lang")).alias("ok"))
     assert right.agg(F.avg(F.col("ok").cast("int"))).first()[0] > 0.9
-    odd = model.classify(pa.array([None, "", "123 !?", "of the and"])).to_pylist()
-    assert [x["lang"] for x in odd[:3]] == ["und"] * 3 and odd[3]["lang"] == "en"
+    odd = model.classify(pa.array([None, "", "123 !?", "\u00bd \u00b2 \u2460 \u2167", "of the and"])).to_pylist()
+    assert [x["lang"] for x in odd[:4]] == ["und"] * 4 and odd[4]["lang"] == "en"
     nothing = language.train(docs.limit(0))
     assert nothing.classify(pa.array(["text"])).to_pylist()[0]["lang"] == "und"
 

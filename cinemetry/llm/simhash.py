@@ -11,6 +11,7 @@ the variants that start with its bits.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 from itertools import combinations
 
 import numpy as np
@@ -25,11 +26,13 @@ from cinemetry.session import materialize
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
-LEAD_BITS = 10  # of a variant; they choose its task
+LEAD_BITS = 10  # of a variant, at least; they choose its task
 SEED = 42
 
 _WORDS_AT_ONCE = 1 << 16
 _VARIANTS_AT_ONCE = 1 << 21
+_NEXT_BITS = 6
+_GROUP = 1 << 14  # fingerprints for each lead, about
 
 
 def fingerprint(text: str | None, words: int = SHINGLE_WORDS) -> int:
@@ -84,44 +87,48 @@ def _roots(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
         root = after
 
 
-def _collide(marks: np.ndarray, left: np.ndarray, below: list[np.ndarray], max_bits: int) -> np.ndarray:
-    """Pairs (mark, smallest mark linked to it) among marks sent to one lead.
+@cache
+def _masks(bits: int, most: int) -> np.ndarray:
+    return np.array([m for m, _ in _flips(bits, most)], np.uint64)
 
-    ``left`` says how many bits each may still change; ``below`` has the
-    changes.  Variants are made in slices by their last bits, so memory stays
-    bounded however many marks meet.
+
+def _links(marks: np.ndarray, left: np.ndarray, free: int, max_bits: int) -> Iterator[np.ndarray]:
+    """Links (2 rows of places) between marks that share a variant in their lowest ``free`` bits.
+
+    ``left`` says how many bits each may still change.  Where the variants
+    would be too many at once, the next bits part them: each mark goes on to
+    all values of these bits in its reach, so every variant is made once.
     """
-    total = sum(int((left == r).sum()) * len(own) for r, own in enumerate(below))
-    slices = 1 << max(0, (total // _VARIANTS_AT_ONCE).bit_length())
-    low = np.uint64((1 << 64 - LEAD_BITS) - 1)
-    first, second = [], []
-    for part in range(slices):
-        variants, owners = [], []
-        for r, own in enumerate(below):
-            at = np.flatnonzero(left == r)
-            step = max(1, _VARIANTS_AT_ONCE // len(own))
-            for i in range(0, len(at), step):
-                made = ((marks[at[i:i + step]] & low)[:, None] ^ own).ravel()
-                mine = np.repeat(at[i:i + step], len(own))
-                if slices > 1:
-                    here = np.flatnonzero(made & np.uint64(slices - 1) == part)
-                    made, mine = made[here], mine[here]
-                variants.append(made)
-                owners.append(mine)
-        variants, owners = np.concatenate(variants), np.concatenate(owners)
-        order = np.argsort(variants, kind="stable")
-        again = np.flatnonzero(np.diff(variants[order]) == 0)
-        if len(again):
-            # each variant's first owner stands for it
-            head = again[np.concatenate([[True], np.diff(again) > 1])]
-            hub = owners[order[head[np.searchsorted(head, again, "right") - 1]]]
-            pairs = np.unique(np.stack([hub, owners[order[again + 1]]]), axis=1)
-            near = np.bitwise_count(marks[pairs[0]] ^ marks[pairs[1]]) <= max_bits
-            first.append(pairs[0][near])
-            second.append(pairs[1][near])
-    if not first:
+    if sum(int((left == r).sum()) * len(_masks(free, r)) for r in range(int(left.max()) + 1)) > _VARIANTS_AT_ONCE and free > _NEXT_BITS:
+        free -= _NEXT_BITS
+        own = marks >> np.uint64(free) & np.uint64((1 << _NEXT_BITS) - 1)
+        for value in range(1 << _NEXT_BITS):
+            then = left - np.bitwise_count(own ^ np.uint64(value)).astype(left.dtype)
+            here = np.flatnonzero(then >= 0)
+            if len(here) > 1:
+                for found in _links(marks[here], then[here], free, max_bits):
+                    yield here[found]
+        return
+    low = np.uint64((1 << free) - 1)
+    at = [np.flatnonzero(left == r) for r in range(int(left.max()) + 1)]
+    variants = np.concatenate([((marks[own] & low)[:, None] ^ _masks(free, r)).ravel() for r, own in enumerate(at)])
+    owners = np.concatenate([np.repeat(own, len(_masks(free, r))) for r, own in enumerate(at)])
+    order = np.argsort(variants, kind="stable")
+    again = np.flatnonzero(np.diff(variants[order]) == 0)
+    if len(again):
+        # each variant's first owner stands for it
+        head = again[np.concatenate([[True], np.diff(again) > 1])]
+        hub = owners[order[head[np.searchsorted(head, again, "right") - 1]]]
+        pairs = np.unique(np.stack([hub, owners[order[again + 1]]]), axis=1)
+        yield pairs[:, np.bitwise_count(marks[pairs[0]] ^ marks[pairs[1]]) <= max_bits]
+
+
+def _collide(marks: np.ndarray, left: np.ndarray, free: int, max_bits: int) -> np.ndarray:
+    """Pairs (mark, smallest mark linked to it) among marks sent to one lead."""
+    found = list(_links(marks, left.astype(np.int8), free, max_bits))
+    if not found:
         return np.empty((2, 0), np.uint64)
-    root = _roots(np.concatenate(first), np.concatenate(second), len(marks))
+    root = _roots(*np.concatenate(found, axis=1), len(marks))
     moved = np.flatnonzero(root != np.arange(len(marks)))
     return np.unique(np.stack([marks[moved], marks[root[moved]]]), axis=1)
 
@@ -136,16 +143,19 @@ def connect(marks: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """
     if max_bits % 2:
         raise ValueError("max_bits must be even")
-    radius, low = max_bits // 2, 64 - LEAD_BITS
+    # More fingerprints get more groups, so that a group stays small.
+    lead_bits = max(LEAD_BITS, (marks.count() // _GROUP).bit_length())
+    radius, low = max_bits // 2, 64 - lead_bits
     leads = F.array(*(F.struct(F.lit(m).cast("long").alias("mask"), F.lit(radius - k).alias("left"))
-                      for m, k in _flips(LEAD_BITS, radius)))
-    sent = marks.select("mark", F.explode(leads).alias("flip")).select(
+                      for m, k in _flips(lead_bits, radius)))
+    # Spread out first: the few bytes of fingerprints grow many times.
+    spread = marks.repartition(int(marks.sparkSession.conf.get("spark.sql.shuffle.partitions")), "mark")
+    sent = spread.select("mark", F.explode(leads).alias("flip")).select(
         F.shiftrightunsigned("mark", low).bitwiseXOR(F.col("flip.mask")).alias("lead"),
         "mark", F.col("flip.left").alias("left"))
-    below = [np.array([m for m, _ in _flips(low, r)], np.uint64) for r in range(radius + 1)]
 
     def collide(rows: pa.Table) -> pa.Table:
-        found = _collide(rows["mark"].to_numpy().view(np.uint64), rows["left"].to_numpy(), below, max_bits)
+        found = _collide(rows["mark"].to_numpy().view(np.uint64), rows["left"].to_numpy(), low, max_bits)
         return pa.table({"a": found[0].view(np.int64), "b": found[1].view(np.int64)})
 
     return sent.groupBy("lead").applyInArrow(collide, "a long, b long")

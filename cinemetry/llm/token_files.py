@@ -33,6 +33,7 @@ DICTIONARY_BYTES = 1 << 16
 SAMPLE_DOCS = 1000  # documents that the dictionary is trained on, about
 SAMPLE_TEXT_BYTES = 20_000  # and the longest text among them
 
+_KEPT_WORDS = 700_000
 _TOGETHER_BYTES = 2_000_000
 _PUNCTUATION = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum())
 _LETTERS = "".join(c for c in map(chr, range(97, 256)) if c.isalpha() and c.islower() and c not in "\xaa\xb5\xba")
@@ -60,7 +61,7 @@ class TextEncoder:
         self._has_pieces = self._drops_blanks and self._ids([" ".join(glued)]) == self._ids([" ".join(parted)])
         self._zero = np.frombuffer(self._ids(["0"])[0], "<u4")
         self._pieces = Remembered(self._learn_pieces)
-        self._words = Remembered(self._learn_words)
+        self._words = Remembered(self._learn_words, _KEPT_WORDS)
         self.width = 2 if self._library.get_vocab_size() <= 1 << 16 and (end_id or 0) < 1 << 16 else 4
 
     def _ids(self, texts: list[str]) -> list[bytes]:

@@ -11,11 +11,10 @@ from cinemetry.config import ANCHOR_MONTH, DEFAULT_SEED
 from cinemetry.operators import activity, churn, marts, model, movies
 from cinemetry.operators.relational import keyed_sample, not_in
 from cinemetry.session import fresh_path, materialize, table_path
-from cinemetry.sources.sinks import (read_month_partitioned, replace_table,
-                                     rewrite_months, select_months,
-                                     write_month_partitioned)
-from cinemetry.sources.files import _fs
-from cinemetry.sources.tables import Tables
+from cinemetry.sources import month_store
+from cinemetry.sources.files import content_stamp
+from cinemetry.sources.sinks import replace_table, select_months, write_month_partitioned
+from cinemetry.sources.tables import Tables, table_file
 
 SEED = DEFAULT_SEED
 
@@ -41,31 +40,28 @@ def _months(first: dt.date, last: dt.date) -> list[dt.date]:
     return out
 
 
-def _drop_emptied(spark: SparkSession, folders) -> None:
-    """Remove month folders emptied by a rewrite of a table this job created."""
-    for folder in folders:
-        fs, p, _ = _fs(spark, folder)
-        if fs.exists(p):
-            fs.delete(p, True)
+def _stored_sales(t: Tables) -> str:
+    """Folder of the month store that holds the raw sales as table ``sales``.
+
+    They are stored once; a replaced raw file gets a store of its own.
+    """
+    root = table_path(t.spark, f"sales_by_month-{content_stamp(t.spark, table_file(t.data_dir, 'custsales'))}")
+    if not month_store.has_table(t.spark, root, "sales"):
+        month_store.store_table(t.custsales, root, "sales")
+    return root
 
 
 def shift_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort sales of November and December 2020 moved back 3-11 months.
 
-    The fact is stored month-partitioned by this job; the rewrite then
-    touches only the months rows can leave or reach (December 2019 to
-    December 2020), read through partition pruning, so no stale row
-    remains and the rest of the history is not rewritten.
+    Only the months that rows can leave or reach (December 2019 to December
+    2020) are rewritten; the result shares all others with the stored sales.
     """
     t = Tables(spark, data_dir)
-    cohort = _cohorts(t)
-    path = fresh_path(spark, "custsales")
-    stored = write_month_partitioned(t.custsales, path)
-    affected = _months(dt.date(2019, 12, 1), dt.date(2020, 12, 1))
-    emptied = rewrite_months(stored, path, affected,
-                             lambda rows: churn.shift_activity(rows, cohort, seed=SEED))
-    _drop_emptied(spark, emptied)
-    return read_month_partitioned(spark, path, churn.SALES_COLUMNS).drop("month_start")
+    cohort, root, schema = _cohorts(t), _stored_sales(t), t.custsales.schema
+    month_store.rewrite_months(spark, root, "sales", _months(dt.date(2019, 12, 1), dt.date(2020, 12, 1)),
+                               lambda rows: churn.shift_activity(rows, cohort, seed=SEED), schema, into="sales_shifted")
+    return month_store.read_table(spark, root, "sales_shifted", schema).select(*churn.SALES_COLUMNS)
 
 
 def remove_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,21 +142,16 @@ def sample_customers(spark: SparkSession, data_dir: str, percent: float = 0.2) -
 def move_sales_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """December 2020 sales of profile customers moved back one month.
 
-    The fact is stored month-partitioned by this job; only the December and
-    November 2020 partitions are then read (partition pruning) and
-    rewritten.  A month the move empties is removed from the table this
-    job created, so no stale rows remain.
+    Only November and December 2020 are read and rewritten; the result shares
+    all other months with the stored sales.
     """
     t = Tables(spark, data_dir)
-    path = fresh_path(spark, "custsales")
-    stored = write_month_partitioned(t.custsales, path)
+    root, schema = _stored_sales(t), t.custsales.schema
     profile = materialize(marts.at_risk_profile(t.custsales, t.customer_extension).select("cust_id"))
     december = [dt.date(2020, 12, 1)]
-    affected = [dt.date(2020, 11, 1), dt.date(2020, 12, 1)]
-    emptied = rewrite_months(stored, path, affected,
-                             lambda rows: churn.shift_months_for(rows, profile, december, -1))
-    _drop_emptied(spark, emptied)
-    return read_month_partitioned(spark, path, churn.SALES_COLUMNS)
+    month_store.rewrite_months(spark, root, "sales", [dt.date(2020, 11, 1), *december],
+                               lambda rows: churn.shift_months_for(rows, profile, december, -1), schema, into="sales_moved")
+    return month_store.read_table(spark, root, "sales_moved", schema).select(*churn.SALES_COLUMNS, "month_start")
 
 
 def slow_down_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,13 +162,7 @@ def slow_down_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_in_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales of November and December 2020, read through month partitions.
-
-    The fact is stored partitioned by month_start; the filter names both the
-    day range and the partition values, so only two partitions are listed
-    and read.
-    """
+    """Sales of November and December 2020, from the stored sales of these months alone."""
     t = Tables(spark, data_dir)
-    months = [dt.date(2020, 11, 1), dt.date(2020, 12, 1)]
-    stored = write_month_partitioned(t.custsales, fresh_path(spark, "custsales_by_month"))
-    return select_months(stored, months).select(*churn.SALES_COLUMNS)
+    stored = month_store.read_table(spark, _stored_sales(t), "sales", t.custsales.schema)
+    return select_months(stored, [dt.date(2020, 11, 1), dt.date(2020, 12, 1)]).select(*churn.SALES_COLUMNS)

@@ -39,17 +39,21 @@ def month_start(ts: str = "day_id", floor: dt.date = PARTITION_FLOOR,
         .otherwise(F.trunc(F.to_date(c), "month"))
 
 
-def write_month_partitioned(df: DataFrame, path: str, ts: str = "day_id") -> DataFrame:
-    """Write a fact partitioned by ``month_start`` and read it back.
+def write_months(df: DataFrame, path: str, ts: str = "day_id") -> None:
+    """Write a fact partitioned by ``month_start``.
 
     Rows are clustered by month before writing so each task writes few
     partition files.  The ``rebalance`` hint lets adaptive execution split a
     large month over several tasks (and merge small ones), so no single
     task writes a whole month of a large fact.
     """
-    out = df.withColumn("month_start", month_start(ts))
-    (out.hint("rebalance", "month_start").write.mode("overwrite")
-     .partitionBy("month_start").parquet(path))
+    (df.withColumn("month_start", month_start(ts)).hint("rebalance", "month_start")
+     .write.mode("overwrite").partitionBy("month_start").parquet(path))
+
+
+def write_month_partitioned(df: DataFrame, path: str, ts: str = "day_id") -> DataFrame:
+    """Write a fact partitioned by ``month_start`` and read it back."""
+    write_months(df, path, ts)
     return read_month_partitioned(df.sparkSession, path, df.columns)
 
 
@@ -78,28 +82,3 @@ def select_months(fact: DataFrame, months, ts: str = "day_id") -> DataFrame:
     """
     starts = [F.lit(m) for m in months]
     return fact.where(F.col("month_start").isin(*starts) & months_filter(ts, months))
-
-
-def rewrite_months(fact: DataFrame, path: str, months, change) -> list[str]:
-    """Rewrite only the given month partitions of a month-partitioned fact.
-
-    ``fact`` is the table stored at ``path``; ``change`` maps the rows of the
-    affected months (without month_start) to their new values, whose dates
-    must stay inside ``months``.  The new rows are checkpointed (the
-    overwrite replaces the files they are read from), then only the
-    partitions that have rows are overwritten.  Returns the partition folders
-    of months left without rows: a partition cannot be emptied by a write,
-    so the table's owner removes them.
-    """
-    from cinemetry.session import materialize
-    starts = [F.lit(m) for m in months]
-    part = fact.where(F.col("month_start").isin(*starts)).drop("month_start")
-    new = change(part).withColumn("month_start", month_start("day_id"))
-    new = materialize(new)
-    written = {r.month_start for r in new.select("month_start").distinct().collect()}
-    outside = written - set(months)
-    if outside:
-        raise ValueError(f"changed rows left the rewritten months: {sorted(outside)}")
-    (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("month_start").parquet(path))
-    return [f"{path.rstrip('/')}/month_start={m.isoformat()}" for m in months if m not in written]

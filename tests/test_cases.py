@@ -89,24 +89,6 @@ def test_delimited_cleaning(spark):
     assert got == [(1, "Smith, Jr.", "12345", 41.5), (2, "Short", None, None), (3, "Longname", "1234567890", None)]
 
 
-def test_rewrite_months_reports_emptied_month(spark):
-    from cinemetry.operators.churn import shift_months_for
-    from cinemetry.sources.sinks import read_month_partitioned, rewrite_months, write_month_partitioned
-    rows = [(1, "2020-12-31", 1, 1.0, 0.0), (1, "2020-12-05", 1, 1.0, 0.0), (2, "2020-11-02", 1, 1.0, 0.0),
-            (2, "2020-10-02", 1, 1.0, 0.0)]
-    df = sales(spark, rows)
-    path = tempfile.mkdtemp(prefix="fact-") + "/t"
-    stored = write_month_partitioned(df, path)
-    customer = spark.createDataFrame([(1,)], "cust_id long")
-    emptied = rewrite_months(stored, path, [dt.date(2020, 11, 1), dt.date(2020, 12, 1)],
-                             lambda r: shift_months_for(r, customer, [dt.date(2020, 12, 1)], -1))
-    assert emptied == [f"{path}/month_start=2020-12-01"]
-    out = read_month_partitioned(spark, path, df.columns).where(
-        F.col("month_start") != F.lit(dt.date(2020, 12, 1))).collect()
-    assert len(out) == 4
-    assert sorted(str(r.day_id.date()) for r in out) == ["2020-10-02", "2020-11-02", "2020-11-05", "2020-11-30"]
-
-
 def test_rounded_ratio_matches_exact_fractions(spark):
     import random
     from decimal import Decimal

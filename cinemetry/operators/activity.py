@@ -309,3 +309,24 @@ def declining_views(sales: DataFrame, month: dt.date = ANCHOR_MONTH,
         (others / float(months - 1)).alias("other_avg"),
         (F.col("month_views") * (months - 1) < others).alias("declining"),
     )
+
+
+def discount_effect(sales: DataFrame, days: int = 30) -> DataFrame:
+    """How often a sale of each discount type leads to a full-price sale within ``days`` days.
+
+    Judged are sales whose following ``days`` days lie within the history.  Sales
+    are counted by customer, day and type first, so the window that looks ahead
+    holds a customer's days and not its rows.
+    """
+    full_price = (F.col("list_price") > 0) & (F.col("discount_percent") == 0)
+    daily = sales.groupBy("cust_id", F.unix_date(F.to_date("day_id")).alias("day"), "discount_type").agg(
+        F.count(F.lit(1)).alias("sales"), F.count_if(full_price).alias("full_price"))
+    ahead = Window.partitionBy("cust_id").orderBy("day").rangeBetween(1, days)
+    wait = F.min(F.when(F.col("full_price") > 0, F.col("day"))).over(ahead) - F.col("day")
+    by_day = daily.withColumn("wait", wait).groupBy("discount_type", "day").agg(
+        F.sum("sales").alias("sales"), F.sum(F.when(F.col("wait").isNotNull(), F.col("sales")).otherwise(0)).alias("followed"),
+        F.sum(F.col("wait") * F.col("sales")).alias("waited"))
+    judged = by_day.withColumn("last", F.max("day").over(Window.partitionBy(F.lit(1)))).where(F.col("day") <= F.col("last") - days)
+    return judged.groupBy("discount_type").agg(F.sum("sales").alias("sales"), F.sum("followed").alias("followed"), F.sum("waited").alias("waited")).select(
+        "discount_type", "sales", "followed", (F.col("followed") / F.col("sales")).alias("follow_rate"),
+        F.when(F.col("followed") > 0, F.col("waited") / F.col("followed")).alias("avg_days"))

@@ -30,3 +30,24 @@ def also_watched(sales: DataFrame, movies: DataFrame, k: int = 10) -> DataFrame:
     best = Window.partitionBy("seed_id").orderBy(F.col("similarity").desc(), "movie_id")
     return directed.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
         "seed_id", "rank", "movie_id", "both", "similarity")
+
+
+def recommend_movies(sales: DataFrame, related: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` unseen movies to which most of a customer's seen movies point.
+
+    ``related`` holds ranked movies for each seed, as :func:`also_watched` gives
+    them.  A rank is worth 11 points less the rank; ``because_of`` is the seen
+    movie that gave the most, the lower id where several did.
+    """
+    seen = sales.select("cust_id", "movie_id").distinct()
+    points = F.lit(11) - F.col("rank")
+    pointed = seen.withColumnRenamed("movie_id", "seed_id").join(related.select("seed_id", "movie_id", "rank"), "seed_id").select(
+        "cust_id", "movie_id", points.cast("long").alias("points"), "seed_id")
+    # Seen movies join the sum without points, which spares a second join to leave them out.
+    own = seen.select("cust_id", "movie_id", F.lit(None).cast("long").alias("points"), F.lit(None).cast("long").alias("seed_id"))
+    scored = pointed.unionAll(own).groupBy("cust_id", "movie_id").agg(
+        F.sum("points").alias("score"), F.count_if(F.col("points").isNull()).alias("seen"),
+        F.max(F.when(F.col("points").isNotNull(), F.struct("points", (-F.col("seed_id")).alias("negative_id")))).alias("top"))
+    best = Window.partitionBy("cust_id").orderBy(F.desc("score"), "movie_id")
+    return scored.where("seen = 0").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
+        "cust_id", "rank", "movie_id", "score", (-F.col("top.negative_id")).alias("because_of"))

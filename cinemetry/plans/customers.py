@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinemetry.operators import activity, marts, stats
+from cinemetry.operators import activity, marts, profiles, stats
 from cinemetry.operators.movies import shred
 from cinemetry.session import table_path
 from cinemetry.sources.sinks import replace_table
@@ -121,6 +121,17 @@ def churn_features(spark: SparkSession, data_dir: str, anchor: dt.date | None =
                                 t.customer_segment, t.genre, **kwargs)
 
 
+def churn_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attribute combinations that go with churn."""
+    t = Tables(spark, data_dir)
+    return profiles.churn_profiles(activity.inactivity_label(t.custsales), t.customer_extension)
+
+
+def discount_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full-price sales that follow sales of each discount type."""
+    return activity.discount_effect(Tables(spark, data_dir).custsales)
+
+
 def churn_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled churn model table, written and read back."""
     t = Tables(spark, data_dir)

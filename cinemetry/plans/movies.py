@@ -105,6 +105,11 @@ def also_watched(spark: SparkSession, data_dir: str) -> DataFrame:
     return replace_table(audience.also_watched(t.custsales, movies.shred(t.movie_docs)), table_path(spark, "also_watched"))
 
 
+def recommend_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten unseen movies for every customer, from shared audiences."""
+    return audience.recommend_movies(Tables(spark, data_dir).custsales, also_watched(spark, data_dir))
+
+
 def similar_movies_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.similar_movies_approx(_corpus(spark, data_dir))
 

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinemetry.operators import usage
+from cinemetry.operators import capacity, usage
 from cinemetry.operators.quality import invalid_json_rows
 from cinemetry.session import fresh_path, table_path
 from cinemetry.sources import usage_store
@@ -97,6 +97,11 @@ def customer_usage_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return replace_table(df, table_path(spark, "customer_usage_report"))
 
 
+def database_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which each database kept its setting."""
+    return capacity.database_history(Tables(spark, data_dir).database_metrics)
+
+
 def incremental_usage(spark: SparkSession, data_dir: str, today: dt.date = dt.date(2022, 12, 20),
                       last_run: dt.date = dt.date(2022, 9, 30)) -> DataFrame:
     """Usage that a load up to yesterday takes into a table last loaded on ``last_run``.

@@ -124,15 +124,11 @@ def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("key").alias("doc_id"), (F.col("start") + F.col("start_in_block")).alias("start"), "n_tokens", "ids_crc32")
 
 
-def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+def describe_formatted(rows: DataFrame) -> DataFrame:
     """Digests of every conversation and of its trained part, read back from the formatted text.
 
-    A conversation whose texts hold the template's own control strings is
-    added under the id -1.
+    ``rows`` holds conv_id, turn, role and text; turns follow each other.
     """
-    marks = f"{chat.END}{chat.START}assistant ok"
-    own = spark.createDataFrame([(-1, 0, "user", marks), (-1, 1, "assistant", marks)], "conv_id long, turn long, role string, text string")
-    rows = table(spark, data_dir, "conversations").select("conv_id", "turn", "role", "text").unionAll(own)
     node = F.row_number().over(Window.partitionBy("conv_id").orderBy("turn", "role", "text"))
     messages = rows.select(F.col("conv_id").alias("tree"), node.alias("node"), "role", "text", F.lit(0.0).alias("score"))
     found = chat.conversations(messages.withColumn("parent", F.col("node") - 1))

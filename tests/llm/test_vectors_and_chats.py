@@ -26,6 +26,20 @@ def test_nearest_vectors_match_brute_force(spark):
     assert len(found) == 60 and hits >= 57
 
 
+def test_blocks_of_queries_and_lengths_miss_no_vector(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "QUERY_BLOCK", 7)
+    rng = np.random.default_rng(2)
+    own = {i: rng.standard_normal(8 if i % 3 else 5) for i in range(60)} | {60: rng.standard_normal(3)}
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in own.items()], "vec_id long, embedding array<double>")
+    found = vectors.nearest(vectors.build_index(table), F.col("key") % 2 == 0, k=40).collect()
+    cosine = lambda a, b: float(a @ b / np.sqrt(a @ a) / np.sqrt(b @ b))
+    for q in range(0, 62, 2):
+        alike = [i for i in own if q in own and i != q and len(own[i]) == len(own[q])]
+        got = sorted((r for r in found if r.query_id == q), key=lambda r: r["rank"])
+        assert len(got) == min(40, len(alike))
+        np.testing.assert_allclose([r.score for r in got], sorted((cosine(own[q], own[i]) for i in alike), reverse=True)[:40])
+
+
 def test_no_vectors_give_no_rows(spark):
     empty = spark.createDataFrame([], "vec_id long, embedding array<double>")
     assert vectors.nearest(vectors.build_index(empty), F.col("key") % 50 == 0).count() == 0

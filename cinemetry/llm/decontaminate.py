@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from cinemetry.llm.lookup import KeyIndex
-from cinemetry.session import materialize
+from cinemetry.session import fresh_path, materialize
 
 WORDS_PER_WINDOW = 10
-BLOCK_BYTES = 32 << 20  # benchmark text in one broadcast
+BLOCK_BYTES = 8 << 20  # benchmark text in one broadcast
 HITS = "n_words long, hits array<struct<first int, last int>>, items array<string>"
 
 # Words are runs of digits, ASCII letters and non-ASCII characters, A-Z lower-cased.
@@ -43,33 +42,52 @@ class _WordIds(dict):
 
 
 class WindowIndex:
-    """The distinct windows of benchmark items, by a rolling hash of word numbers."""
+    """The distinct windows of benchmark items, by a hash of their word numbers.
+
+    Windows are kept as places in the words of all items, and their items as
+    numbers: an index has about 16 times the bytes of its texts, twice that while it is built.
+    """
 
     def __init__(self, items: list[tuple[str | None, str | None]], window: int = WORDS_PER_WINDOW):
         self.ids = _WordIds()
-        windows: dict[int, dict[tuple[int, ...], set[str]]] = {}
-        for item, text in items:
-            words = [self.ids.setdefault(w, len(self.ids)) for w in words_of(text)]
-            size = min(window, len(words))
-            for i in range(len(words) - size + 1 if size else 0):
-                owners = windows.setdefault(size, {}).setdefault(tuple(words[i:i + size]), set())
-                if item is not None:
-                    owners.add(item)
+        self.names = [item for item, _ in items]
+        texts = [np.array([self.ids.setdefault(w, len(self.ids)) for w in words_of(text)], np.int32) for _, text in items]
+        self.words = np.concatenate([np.empty(0, np.int32), *texts])
+        counts = np.fromiter(map(len, texts), np.int64, len(texts))
+        first, sizes = np.cumsum(counts) - counts, np.minimum(counts, window)
         self._by_size = []
-        for size, own in sorted(windows.items()):
-            rows = np.array(list(own), np.int64)
-            factor = np.uint64(0x9E3779B97F4A7C15)
-            while len(np.unique(keys := self._hash(rows, factor))) < len(rows):
-                factor += np.uint64(2)
-            self._by_size.append((size, factor, KeyIndex(keys), rows, [sorted(x) for x in own.values()]))
+        for size in np.unique(sizes[sizes > 0]).tolist():
+            own = np.flatnonzero(sizes == size)
+            windows = counts[own] - size + 1
+            starts = np.repeat(first[own] - np.cumsum(windows) + windows, windows) + np.arange(windows.sum())
+            self._by_size.append((size, *self._distinct(starts, np.repeat(own, windows), size)))
+
+    def _distinct(self, starts: np.ndarray, owners: np.ndarray, size: int) -> tuple:
+        """Hash factor, index, places and items of the distinct windows among these."""
+        factor = np.uint64(0x9E3779B97F4A7C15)
+        while True:
+            keys, at, row = np.unique(self._hash(self.words, starts, size, factor), return_index=True, return_inverse=True)
+            if self._same(self.words, starts, starts[at][row], size).all():
+                break
+            factor += np.uint64(2)
+        pairs = np.unique(row * len(self.names) + owners)
+        ends = np.searchsorted(pairs, np.arange(len(keys) + 1) * len(self.names))
+        return factor, KeyIndex(keys), starts[at], ends, (pairs % len(self.names)).astype(np.int32)
 
     @staticmethod
-    def _hash(rows: np.ndarray, factor: np.uint64) -> np.ndarray:
-        out = np.zeros(len(rows), np.uint64)
-        for column in rows.T:
-            out = out * factor + column.astype(np.uint64) + np.uint64(1)
+    def _hash(ids: np.ndarray, at: np.ndarray, size: int, factor: np.uint64) -> np.ndarray:
+        out = np.zeros(len(at), np.uint64)
+        for i in range(size):
+            out = out * factor + ids[at + i].astype(np.uint64) + np.uint64(1)
         return out
 
+    def _same(self, ids: np.ndarray, at: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+        """Whether the words at each place are those of the window that starts at ``starts``."""
+        same = np.ones(len(at), bool)
+        for i in range(size):
+            same &= ids[at + i] == self.words[starts + i]
+        return same
+
     def scan(self, texts: list[str | None]) -> list[tuple[int, list[dict], list[str]]]:
         """For each text: its word count, merged hit ranges and the items hit."""
         words = [words_of(t) for t in texts]
@@ -80,21 +98,21 @@ class WindowIndex:
             ids[at:at + len(own)] = np.fromiter(map(self.ids.__getitem__, own), np.int64, len(own))
         change = np.zeros(len(ids) + 1, np.int64)
         items: dict[int, set[str]] = {}
-        for size, factor, index, rows, owners in self._by_size:
+        for size, factor, index, places, ends, owners in self._by_size:
             if len(ids) < size:
                 continue
-            view = np.lib.stride_tricks.sliding_window_view(ids, size)
             known = np.concatenate([[0], np.cumsum(ids >= 0)])
             at = np.flatnonzero(known[size:] - known[:-size] == size)
-            found = index.find(self._hash(view[at], factor))
+            found = index.find(self._hash(ids, at, size, factor))
             at, found = at[found >= 0], found[found >= 0]
-            same = (view[at] == rows[found]).all(1)
+            same = self._same(ids, at, places[found], size)
             at, found = at[same], found[same]
             np.add.at(change, at, 1)
             np.add.at(change, at + size, -1)
             doc = np.searchsorted(starts, at, "right") - 1
             for d, row in np.unique(np.stack([doc, found], 1), axis=0):
-                items.setdefault(int(d), set()).update(owners[row])
+                names = (self.names[i] for i in owners[ends[row]:ends[row + 1]])
+                items.setdefault(int(d), set()).update(n for n in names if n is not None)
         hit = np.diff(np.concatenate([[0], np.cumsum(change[:-1]) > 0, [0]]).astype(np.int8))
         first, last = np.flatnonzero(hit > 0), np.flatnonzero(hit < 0)
         doc = np.searchsorted(starts, first, "right") - 1
@@ -135,22 +153,30 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", te
     item shorter than ``window`` words counts as one window, an item without
     words never hits, and items without an id hit but are not listed.  Null
     and empty texts have no words.  ``key`` must be unique.
+
+    The result of each block of the benchmark is stored before the next block
+    is read, so one block is in memory at a time.
     """
     source = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     known = benchmark.select(F.col(item).cast("string").alias("item"), F.col(item_text).alias("text"))
-    found = [source.select("key", _scan(shared)("text").alias("r")).select("key", "r.*")
-             for shared in _blocks(known, window)]
-    if len(found) > 1:
-        joined = reduce(DataFrame.unionAll, found).groupBy("key").agg(
+    path = fresh_path(docs.sparkSession, "passages")
+    for i, shared in enumerate(_blocks(known, window)):
+        found = source.select("key", _scan(shared)("text").alias("r")).select("key", "r.*")
+        # The first block names every document; later ones add only what they hit.
+        (found.where(F.size("hits") > 0) if i else found).write.mode("append").parquet(path)
+        shared.destroy()
+    found = docs.sparkSession.read.parquet(path)
+    if i:
+        found = found.groupBy("key").agg(
             F.max("n_words").alias("n_words"), F.array_sort(F.flatten(F.collect_list("hits"))).alias("hits"),
             F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
-        found = [joined.withColumn("hits", F.expr("""
+        found = found.withColumn("hits", F.expr("""
             aggregate(hits, cast(array() as array<struct<first int, last int>>), (done, h) ->
                 if(size(done) > 0 and h.first <= element_at(done, -1).last,
                    concat(slice(done, 1, size(done) - 1), array(named_struct('first', element_at(done, -1).first,
                           'last', greatest(element_at(done, -1).last, h.last)))),
-                   concat(done, array(h))))"""))]
-    return found[0].withColumnRenamed("key", key)
+                   concat(done, array(h))))"""))
+    return found.withColumnRenamed("key", key)
 
 
 def _scan(shared):
@@ -183,7 +209,7 @@ def without_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text")
     Other columns stay as they are.  A document goes if the cuts leave it no
     word; untouched documents stay, also null and empty ones.  Each further
     block of the benchmark reads what the blocks before it left, from a
-    checkpoint, so one block is in memory at a time.
+    checkpoint, so at most two blocks are in memory at a time.
     """
 
     def cutter(shared):
@@ -199,7 +225,12 @@ def without_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text")
 
         return apply.asNondeterministic()
 
-    for i, shared in enumerate(_blocks(benchmark.select(F.lit(None).cast("string").alias("item"), "text"))):
-        docs = (materialize(docs) if i else docs).withColumn(text, cutter(shared)(text)).where(F.col(text).isNotNull())
+    before = None
+    for shared in _blocks(benchmark.select(F.lit(None).cast("string").alias("item"), "text")):
+        if before:
+            docs = materialize(docs)
+            before.destroy()
+        before = shared
+        docs = docs.withColumn(text, cutter(shared)(text)).where(F.col(text).isNotNull())
         docs = docs.withColumn(text, F.when(F.col(text) != _NULL, F.col(text)))
     return docs

@@ -6,6 +6,7 @@ All of them are JVM-side built-ins, so they stay inside whole-stage codegen.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -65,6 +66,17 @@ def rounded_ratio(num: Column, den: Column, scale: int = 2) -> Column:
     return F.when(d != 0, value.cast(f"decimal(18,{scale})"))
 
 
+def count_ratio(num: Column, den: Column) -> Column:
+    """The same as :func:`rounded_ratio` with two decimals, for counts of rows.
+
+    Counts are never negative and fit into 64 bits with room to spare, so whole
+    numbers do, which are several times faster than wide decimals.
+    """
+    n, d = num.cast("long"), den.cast("long")
+    hundredths = F.call_function("div", n * 200 + d, F.when(d != 0, d * 2))
+    return (hundredths.cast("decimal(15,0)") * F.lit(Decimal("0.01"))).cast("decimal(18,2)")
+
+
 def rounded_ratio_difference(n1: Column, d1: Column, n2: Column, d2: Column,
                              scale: int = 2) -> Column:
     """n1/d1 - n2/d2 rounded half away from zero, exactly (one denominator)."""

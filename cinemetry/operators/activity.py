@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cinemetry.config import (ANCHOR_MONTH, GENRE_GROUPS, GENRES,
                               HISTORY_MONTHS, HISTORY_START)
-from cinemetry.functions.columns import (actual_price, month_index,
+from cinemetry.functions.columns import (actual_price, count_ratio, month_index,
                                          month_number, month_offset,
                                          rounded_ratio, rounded_ratio_difference)
 
@@ -141,7 +141,7 @@ def prior_month_ratio(grid: DataFrame) -> DataFrame:
     prev = F.lag("views").over(_by_customer())
     return grid.select(
         "cust_id", "month", "month_no", "views",
-        rounded_ratio(F.col("views"), prev, 2).alias("ratio"),
+        count_ratio(F.col("views"), prev).alias("ratio"),
     ).where(F.col("month_no") >= 1).drop("month_no")
 
 
@@ -162,10 +162,10 @@ def rolling_share(grid: DataFrame) -> DataFrame:
     wl = _by_customer().rowsBetween(Window.unboundedPreceding, 0)
     return grid.select(
         "cust_id", "month",
-        rounded_ratio(F.col("paid_views"), F.col("views")).alias("paid_ratio_1m"),
-        rounded_ratio(F.sum("paid_views").over(w3), F.sum("views").over(w3))
+        count_ratio(F.col("paid_views"), F.col("views")).alias("paid_ratio_1m"),
+        count_ratio(F.sum("paid_views").over(w3), F.sum("views").over(w3))
         .alias("paid_ratio_3m"),
-        rounded_ratio(F.sum("paid_views").over(wl), F.sum("views").over(wl))
+        count_ratio(F.sum("paid_views").over(wl), F.sum("views").over(wl))
         .alias("paid_ratio_life"),
     )
 

@@ -93,7 +93,7 @@ def test_rounded_ratio_matches_exact_fractions(spark):
     import random
     from decimal import Decimal
     from fractions import Fraction
-    from cinemetry.functions.columns import rounded_ratio
+    from cinemetry.functions.columns import count_ratio, rounded_ratio
 
     rng = random.Random(7)
     pairs = [(rng.randint(-10**9, 10**9), rng.choice([0, rng.randint(1, 10**6)])) for _ in range(2000)]
@@ -109,3 +109,5 @@ def test_rounded_ratio_matches_exact_fractions(spark):
     df = spark.createDataFrame(pairs, "n long, d long")
     got = [r.r for r in df.select(rounded_ratio(F.col("n"), F.col("d")).alias("r")).collect()]
     assert got == [half_away(n, d) for n, d in pairs]
+    counts = df.where("n >= 0")
+    assert [r.r for r in counts.select(count_ratio(F.col("n"), F.col("d")).alias("r")).collect()] == [half_away(n, d) for n, d in pairs if n >= 0]

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from cinemetry.llm.lookup import KeyIndex
+from cinemetry.llm.sentence_pieces import slices
 
 UNDETERMINED = "und"
 RESULT = "lang string, score double, bits_per_byte double"
@@ -166,7 +167,7 @@ def identify(text: Column | str, model: LanguageModel, docs: DataFrame) -> Colum
     @arrow_udf(RESULT)
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield shared.value.classify(texts)
+            yield pa.concat_arrays([shared.value.classify(part) for part in slices(texts)])
 
     return apply.asNondeterministic()(text)
 

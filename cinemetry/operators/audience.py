@@ -5,6 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinemetry.operators.relational import few
+from cinemetry.session import materialize
+
+
+# Sales whose recommendations are added up in one task.
+PART_ROWS = 200_000
+
 
 def also_watched(sales: DataFrame, movies: DataFrame, k: int = 10) -> DataFrame:
     """For every movie, the ``k`` others whose audience overlaps most with its own.
@@ -35,19 +42,24 @@ def also_watched(sales: DataFrame, movies: DataFrame, k: int = 10) -> DataFrame:
 def recommend_movies(sales: DataFrame, related: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` unseen movies to which most of a customer's seen movies point.
 
-    ``related`` holds ranked movies for each seed, as :func:`also_watched` gives
-    them.  A rank is worth 11 points less the rank; ``because_of`` is the seen
+    ``related`` holds movies ranked from 1 to 10 for each seed, as :func:`also_watched`
+    gives them.  A rank is worth 11 points less the rank; ``because_of`` is the seen
     movie that gave the most, the lower id where several did.
+
+    Each customer's seen movies come together once, and the points are dealt out
+    and added up there, in parts small enough for the memory of a task.
     """
-    seen = sales.select("cust_id", "movie_id").distinct()
-    points = F.lit(11) - F.col("rank")
-    pointed = seen.withColumnRenamed("movie_id", "seed_id").join(related.select("seed_id", "movie_id", "rank"), "seed_id").select(
-        "cust_id", "movie_id", points.cast("long").alias("points"), "seed_id")
-    # Seen movies join the sum without points, which spares a second join to leave them out.
-    own = seen.select("cust_id", "movie_id", F.lit(None).cast("long").alias("points"), F.lit(None).cast("long").alias("seed_id"))
-    scored = pointed.unionAll(own).groupBy("cust_id", "movie_id").agg(
-        F.sum("points").alias("score"), F.count_if(F.col("points").isNull()).alias("seen"),
-        F.max(F.when(F.col("points").isNotNull(), F.struct("points", (-F.col("seed_id")).alias("negative_id")))).alias("top"))
+    parts = sales.count() // PART_ROWS + 1
+    lists = few(materialize(related.groupBy(F.col("seed_id").alias("seen_id")).agg(
+        F.collect_list(F.struct("movie_id", "rank")).alias("related"))))
+    seen = (sales.select("cust_id", F.col("movie_id").alias("seen_id")).repartition(parts, "cust_id").distinct()
+            .join(lists, "seen_id", "left"))
+    # The seen movie itself joins its list without a rank, which spares a second join to leave it out.
+    own = F.array(F.struct(F.col("seen_id").alias("movie_id"), F.lit(None).cast("int").alias("rank")))
+    pointed = seen.select("cust_id", "seen_id", F.inline(F.concat(own, F.coalesce("related", F.array().cast("array<struct<movie_id:bigint,rank:int>>")))))
+    scored = pointed.groupBy("cust_id", "movie_id").agg(
+        F.sum(11 - F.col("rank")).alias("score"), F.count_if(F.col("rank").isNull()).alias("seen"),
+        F.coalesce(*[F.min(F.when(F.col("rank") == r, F.col("seen_id"))) for r in range(1, 11)]).alias("because_of"))
     best = Window.partitionBy("cust_id").orderBy(F.desc("score"), "movie_id")
     return scored.where("seen = 0").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
-        "cust_id", "rank", "movie_id", "score", (-F.col("top.negative_id")).alias("because_of"))
+        "cust_id", "rank", "movie_id", "score", "because_of")

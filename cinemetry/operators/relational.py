@@ -8,6 +8,18 @@ from pyspark.sql import functions as F
 from cinemetry.functions.columns import keyed_uniform
 
 
+FEW_ROWS = 1_000_000
+
+
+def few(df: DataFrame) -> DataFrame:
+    """A stored list of narrow rows, marked for broadcast unless it is long.
+
+    Joined to a marked list, a large table stays where it is.  Spark's own
+    estimate of a computed list is often far too high for it to see this.
+    """
+    return F.broadcast(df) if df.count() <= FEW_ROWS else df
+
+
 def keyed_sample(df: DataFrame, percent: float, seed: int, step: str,
                  keys=("cust_id",)) -> DataFrame:
     """Rows kept with probability percent/100, decided per key value.

@@ -9,6 +9,9 @@ from cinemetry.operators.relational import few
 from cinemetry.session import materialize
 
 
+# So many of the customers with the most movies are counted as bits of a number.
+BUSIEST = 8
+
 # Sales whose recommendations are added up in one task.
 PART_ROWS = 200_000
 
@@ -18,25 +21,66 @@ def also_watched(sales: DataFrame, movies: DataFrame, k: int = 10) -> DataFrame:
 
     Similarity is the share of customers of either movie who watched both.
     Each customer's distinct movies come together once and give their pairs
-    there, counted before they are shuffled.  A customer has no more movies
-    than the catalogue, so the busiest one is bounded however many rows it has.
+    there, counted before they are shuffled.  An account that has seen most of
+    the catalogue would pair nearly all movies with each other, so the few
+    busiest customers give no pairs: each movie carries a bit for each of them,
+    and two movies share as many of these customers as they have bits in common.
     """
-    watched = sales.join(movies.select("movie_id").distinct(), "movie_id", "left_semi").groupBy("cust_id").agg(
-        F.sort_array(F.collect_set("movie_id")).alias("seen"))
-    sizes = watched.select(F.explode("seen").alias("movie_id")).groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"))
-    pairs = (watched.select("seen", F.posexplode("seen").alias("at", "a"))
+    watched = materialize(sales.join(movies.select("movie_id").distinct(), "movie_id", "left_semi").groupBy("cust_id").agg(
+        F.sort_array(F.collect_set("movie_id")).alias("seen")))
+    busiest = (watched.select("cust_id", F.size("seen").alias("n")).orderBy(F.desc("n"), "cust_id").limit(BUSIEST)
+               .select("cust_id", F.expr("shiftleft(1L, row_number() OVER (ORDER BY n DESC, cust_id) - 1)").alias("bit")))
+    flagged = watched.join(F.broadcast(busiest), "cust_id", "left")
+    sizes = materialize(flagged.select(F.explode("seen").alias("movie_id"), "bit").groupBy("movie_id").agg(
+        F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("bit"), F.lit(0)).alias("bits")))
+    pairs = (flagged.where("bit IS NULL").select("seen", F.posexplode("seen").alias("at", "a"))
              .select("a", F.explode(F.slice("seen", F.col("at") + 2, F.size("seen"))).alias("b"))
              .groupBy("a", "b").agg(F.count(F.lit(1)).alias("both")))
-    either = F.col("n_a") + F.col("n_b") - F.col("both")
-    similar = (pairs.join(sizes.select(F.col("movie_id").alias("a"), F.col("n").alias("n_a")), "a")
-               .join(sizes.select(F.col("movie_id").alias("b"), F.col("n").alias("n_b")), "b")
-               .select("a", "b", "both", (F.col("both") / either).alias("similarity")))
+    both = F.col("both") + F.bit_count(F.col("bits_a").bitwiseAND(F.col("bits_b")))
+    similar = (pairs.join(_side(sizes, "a"), "a").join(_side(sizes, "b"), "b")
+               .select("a", "b", both.alias("both"), "n_a", "n_b"))
     directed = similar.select(F.inline(F.array(
         F.struct(F.col("a").alias("seed_id"), F.col("b").alias("movie_id")),
-        F.struct(F.col("b").alias("seed_id"), F.col("a").alias("movie_id")))), "both", "similarity")
+        F.struct(F.col("b").alias("seed_id"), F.col("a").alias("movie_id")))), "both", "n_a", "n_b")
+    # A pair found both ways is listed twice among few rows; its full count is the greater one.
+    found = _closest(directed, k).unionByName(_shared_by_busiest(sizes, k)).groupBy("seed_id", "movie_id").agg(
+        F.max("both").alias("both"), F.max("similarity").alias("similarity"))
+    return _ranked(found, k).select("seed_id", "rank", "movie_id", "both", "similarity")
+
+
+def _side(sizes: DataFrame, side: str) -> DataFrame:
+    return sizes.select(F.col("movie_id").alias(side), F.col("n").alias(f"n_{side}"), F.col("bits").alias(f"bits_{side}"))
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
     best = Window.partitionBy("seed_id").orderBy(F.col("similarity").desc(), "movie_id")
-    return directed.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
-        "seed_id", "rank", "movie_id", "both", "similarity")
+    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+
+
+def _closest(directed: DataFrame, k: int) -> DataFrame:
+    similarity = F.col("both") / (F.col("n_a") + F.col("n_b") - F.col("both"))
+    return _ranked(directed.select("seed_id", "movie_id", "both", similarity.alias("similarity")), k).drop("rank")
+
+
+def _shared_by_busiest(sizes: DataFrame, k: int) -> DataFrame:
+    """The closest movies of each movie as far as the busiest customers tell.
+
+    Of movies that share equally many of these customers with a seed, those with
+    the smallest audience are closest.  So the first ``k`` (and one, as the seed
+    may be among them) are enough, and they are the same for all seeds with the
+    same bits, of which there are at most 2 ** BUSIEST.
+    """
+    marked = sizes.where("bits > 0")
+    smallest = Window.partitionBy("bits").orderBy("n", "movie_id")
+    first = marked.withColumn("at", F.row_number().over(smallest)).where(F.col("at") <= k + 1).drop("at")
+    shared = F.bit_count(F.col("seed_bits").bitwiseAND(F.col("bits")))
+    by_shared = Window.partitionBy("seed_bits", "both").orderBy("n", "movie_id")
+    near = (marked.select(F.col("bits").alias("seed_bits")).distinct().crossJoin(F.broadcast(first))
+            .withColumn("both", shared.cast("long")).where("both > 0")
+            .withColumn("at", F.row_number().over(by_shared)).where(F.col("at") <= k + 1)
+            .select("seed_bits", "movie_id", "both", F.col("n").alias("n_b")))
+    seeds = marked.select(F.col("movie_id").alias("seed_id"), F.col("n").alias("n_a"), F.col("bits").alias("seed_bits"))
+    return _closest(seeds.join(F.broadcast(near), "seed_bits").where("seed_id <> movie_id"), k)
 
 
 def recommend_movies(sales: DataFrame, related: DataFrame, k: int = 10) -> DataFrame:

@@ -42,3 +42,14 @@ def test_recommendations_shuffle_sales_once(spark, monkeypatch):
         df = audience.recommend_movies(sales(spark, rows), related)
         assert plan_of(df).count("Exchange hashpartitioning") == 1
     assert [tuple(r) for r in df.orderBy("rank").collect()] == [(1, 1, 3, 18, 1), (1, 2, 4, 18, 2)]
+
+
+def test_account_with_whole_catalogue_gives_no_pairs(spark):
+    # One account has seen 30,000 movies, which would be 450 million pairs.
+    wide = spark.range(30_000).select(F.lit(0).cast("long").alias("cust_id"), F.col("id").alias("movie_id"))
+    few = spark.createDataFrame([(c, m) for c in range(1, 12) for m in (7, 20 + c)], "cust_id long, movie_id long")
+    df = audience.also_watched(wide.unionByName(few), spark.range(30_000).select(F.col("id").alias("movie_id")))
+    got = {(r.seed_id, r["rank"]): (r.movie_id, r.both, round(r.similarity, 4)) for r in df.where("seed_id IN (7, 21, 29999)").collect()}
+    assert len(got) == 30
+    assert got[7, 1] == (21, 2, round(2 / 12, 4)) and got[7, 10] == (30, 2, round(2 / 12, 4))
+    assert got[21, 1] == (0, 1, 0.5) and got[29999, 10] == (10, 1, 1.0)

@@ -48,7 +48,7 @@ def not_in(df: DataFrame, other: DataFrame, col: str, other_col: str | None = No
     if has_null:
         return df.limit(0)
     return (df.where(F.col(col).isNotNull())
-            .join(keys, F.col(col) == F.col("_k"), "left_anti"))
+            .join(few(keys), F.col(col) == F.col("_k"), "left_anti"))
 
 
 def latest_load(df: DataFrame, ts_col: str = "loaded_at") -> DataFrame:

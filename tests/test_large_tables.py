@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import functions as F
 
 from cinemetry.operators import audience
+from cinemetry.operators.relational import not_in
 
 
 @contextmanager
@@ -53,3 +54,10 @@ def test_account_with_whole_catalogue_gives_no_pairs(spark):
     assert len(got) == 30
     assert got[7, 1] == (21, 2, round(2 / 12, 4)) and got[7, 10] == (30, 2, round(2 / 12, 4))
     assert got[21, 1] == (0, 1, 0.5) and got[29999, 10] == (10, 1, 1.0)
+
+
+def test_not_in_leaves_large_table_in_place(spark):
+    with static_plans(spark):
+        df = not_in(spark.range(10).toDF("cust_id"), spark.range(8).toDF("cust_id"), "cust_id")
+        assert "Exchange hashpartitioning" not in plan_of(df)
+    assert sorted(r.cust_id for r in df.collect()) == [8, 9]

@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import functions as F
 
-from cinemetry.operators import audience
+from cinemetry.operators import activity, audience
 from cinemetry.operators.relational import not_in
 
 
@@ -35,6 +35,9 @@ def sales(spark, rows):
     return df.select("*", F.lit(1).cast("long").alias("genre_id"), F.lit(2.0).alias("list_price"), *texts)
 
 
+VIEWS = [(1, 5, "2019-01-03", 0.0), (1, 5, "2019-01-04", 1.0), (1, 6, "2019-02-01", 0.5), (1, 6, "2019-04-01", 0.0)]
+
+
 def test_recommendations_shuffle_sales_once(spark, monkeypatch):
     monkeypatch.setattr(audience, "PART_ROWS", 1)
     rows = [(1, 1, "2020-01-01", 0.0), (1, 2, "2020-01-01", 0.0), (2, 3, "2020-01-01", 0.0)]
@@ -61,3 +64,10 @@ def test_not_in_leaves_large_table_in_place(spark):
         df = not_in(spark.range(10).toDF("cust_id"), spark.range(8).toDF("cust_id"), "cust_id")
         assert "Exchange hashpartitioning" not in plan_of(df)
     assert sorted(r.cust_id for r in df.collect()) == [8, 9]
+
+
+def test_prior_month_ratio_sorts_no_months(spark):
+    df = activity.prior_month_ratio(activity.monthly_grid(sales(spark, VIEWS)))
+    assert "Window" not in plan_of(df)
+    got = {str(r.month): (r.views, r.ratio and float(r.ratio)) for r in df.collect()}
+    assert len(got) == 23 and got["2019-02-01"] == (1, 0.5) and got["2019-04-01"] == (1, None)

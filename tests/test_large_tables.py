@@ -71,3 +71,9 @@ def test_prior_month_ratio_sorts_no_months(spark):
     assert "Window" not in plan_of(df)
     got = {str(r.month): (r.views, r.ratio and float(r.ratio)) for r in df.collect()}
     assert len(got) == 23 and got["2019-02-01"] == (1, 0.5) and got["2019-04-01"] == (1, None)
+
+
+def test_trend_vs_prior_sorts_no_months(spark):
+    df = activity.trend_vs_prior(activity.monthly_grid(sales(spark, VIEWS)))
+    assert "Window" not in plan_of(df)
+    assert [r.trend for r in df.orderBy("month").limit(4).collect()] == ["up", "flat", "down", "down"]

@@ -77,3 +77,9 @@ def test_trend_vs_prior_sorts_no_months(spark):
     df = activity.trend_vs_prior(activity.monthly_grid(sales(spark, VIEWS)))
     assert "Window" not in plan_of(df)
     assert [r.trend for r in df.orderBy("month").limit(4).collect()] == ["up", "flat", "down", "down"]
+
+
+def test_rolling_sums_sort_no_months(spark):
+    df = activity.rolling_sums(activity.monthly_grid(sales(spark, VIEWS)))
+    assert "Window" not in plan_of(df)
+    assert [tuple(r)[2:] for r in df.orderBy("month").limit(5).collect()] == [(2, 1, 1), (3, 2, 2), (3, 2, 2), (2, 2, 1), (1, 1, 0)]

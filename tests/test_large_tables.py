@@ -83,3 +83,10 @@ def test_rolling_sums_sort_no_months(spark):
     df = activity.rolling_sums(activity.monthly_grid(sales(spark, VIEWS)))
     assert "Window" not in plan_of(df)
     assert [tuple(r)[2:] for r in df.orderBy("month").limit(5).collect()] == [(2, 1, 1), (3, 2, 2), (3, 2, 2), (2, 2, 1), (1, 1, 0)]
+
+
+def test_rolling_share_sorts_no_months(spark):
+    df = activity.rolling_share(activity.monthly_grid(sales(spark, VIEWS)))
+    assert "Window" not in plan_of(df)
+    got = [tuple(None if x is None else float(x) for x in tuple(r)[2:]) for r in df.orderBy("month").limit(4).collect()]
+    assert got == [(0.5, 0.5, 0.5), (1.0, 0.67, 0.67), (None, 0.67, 0.67), (1.0, 1.0, 0.75)]

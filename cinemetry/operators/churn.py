@@ -18,6 +18,7 @@ from cinemetry.config import DEFAULT_SEED, GENRE_GROUPS
 from cinemetry.functions.columns import (keyed_int, keyed_uniform,
                                          month_number, shift_months)
 from cinemetry.operators.activity import customer_totals
+from cinemetry.operators.relational import few
 from cinemetry.sources.sinks import months_filter
 from cinemetry.session import materialize
 
@@ -63,7 +64,7 @@ def churn_cohorts(sales: DataFrame, extension: DataFrame, seed: int = DEFAULT_SE
 
 
 def _with_cohort_flag(sales: DataFrame, cohort: DataFrame, name: str = "_in_cohort") -> DataFrame:
-    ids = cohort.select("cust_id").distinct().withColumn(name, F.lit(True))
+    ids = few(materialize(cohort.select("cust_id").distinct())).withColumn(name, F.lit(True))
     return (sales.join(ids, "cust_id", "left")
             .withColumn(name, F.coalesce(F.col(name), F.lit(False))))
 

@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import functions as F
 
-from cinemetry.operators import activity, audience
+from cinemetry.operators import activity, audience, churn
 from cinemetry.operators.relational import not_in
 
 
@@ -90,3 +90,11 @@ def test_rolling_share_sorts_no_months(spark):
     assert "Window" not in plan_of(df)
     got = [tuple(None if x is None else float(x) for x in tuple(r)[2:]) for r in df.orderBy("month").limit(4).collect()]
     assert got == [(0.5, 0.5, 0.5), (1.0, 0.67, 0.67), (None, 0.67, 0.67), (1.0, 1.0, 0.75)]
+
+
+def test_slow_down_leaves_sales_in_place(spark):
+    rows = [(1, 1, "2020-12-31", 0.0), (2, 1, "2020-12-31", 0.0)]
+    with static_plans(spark):
+        df = churn.slow_down(sales(spark, rows), spark.createDataFrame([(1,)], "cust_id long"))
+        assert "Exchange hashpartitioning" not in plan_of(df)
+    assert {r.cust_id: str(r.day_id)[:10] for r in df.collect()} == {1: "2020-11-01", 2: "2020-12-31"}

@@ -16,7 +16,7 @@ leaves the same table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinemetry.functions.json import strip_item_nulls
@@ -35,20 +35,18 @@ def apply_snapshots(state: DataFrame, batch: DataFrame) -> DataFrame:
     """Stored snapshots after applying ``batch`` to ``state``, in order."""
     good = batch.where(payload_items(F.col("usage_payload")).isNotNull()).select(*SNAPSHOT_COLUMNS)
     rows = state.select(*SNAPSHOT_COLUMNS).unionByName(good)
-    order = F.struct("loaded_at", "month_end_date", "usage_payload")
-    rows = rows.withColumn("_o", order)
     # Same account and end date: only the last one stays.
-    w_same = Window.partitionBy("acct_name", "month_end_date")
-    rows = (rows.withColumn("_last", F.max("_o").over(w_same))
-            .where(F.col("_o") == F.col("_last")).drop("_last")
-            .dropDuplicates(["acct_name", "month_end_date", "_o"]))
-    # A mid-month row is removed by any later row covering its month.
+    rows = rows.groupBy("acct_name", "month_end_date").agg(F.max(F.struct("loaded_at", "usage_payload")).alias("last")).select(
+        "acct_name", "month_end_date", "last.*")
+    # A mid-month row is removed by any later row covering its month.  End dates
+    # are unique within an account now, so the order needs no payloads.
+    order = F.struct("loaded_at", "month_end_date")
     covers = rows.groupBy(F.col("acct_name").alias("_acct"),
                           F.trunc(F.date_sub("month_end_date", 1), "month").alias("_m")) \
-        .agg(F.max("_o").alias("_last_cover"))
+        .agg(F.max(order).alias("_last_cover"))
     joined = rows.join(covers, (F.col("acct_name") == F.col("_acct"))
                        & (F.trunc(F.col("month_end_date"), "month") == F.col("_m")), "left")
-    removed = (F.dayofmonth("month_end_date") != 1) & F.coalesce(F.col("_last_cover") > F.col("_o"), F.lit(False))
+    removed = (F.dayofmonth("month_end_date") != 1) & F.coalesce(F.col("_last_cover") > order, F.lit(False))
     return joined.where(~removed).select(
         "acct_name", "month_end_date", "loaded_at",
         strip_item_nulls(F.col("usage_payload")).alias("usage_payload"))

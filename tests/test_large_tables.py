@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cinemetry.operators import activity, audience, churn
 from cinemetry.operators.relational import not_in
+from cinemetry.streaming.usage_snapshots import apply_snapshots
 
 
 @contextmanager
@@ -98,3 +99,15 @@ def test_slow_down_leaves_sales_in_place(spark):
         df = churn.slow_down(sales(spark, rows), spark.createDataFrame([(1,)], "cust_id long"))
         assert "Exchange hashpartitioning" not in plan_of(df)
     assert {r.cust_id: str(r.day_id)[:10] for r in df.collect()} == {1: "2020-11-01", 2: "2020-12-31"}
+
+
+def test_snapshot_payloads_stay_out_of_windows(spark):
+    # Made-up payloads; the first account's mid-month snapshot is replaced by a later one.
+    batch = spark.createDataFrame([("a", dt.date(2021, 5, 10), dt.datetime(2021, 5, 10), '{"items": []}'),
+                                   ("a", dt.date(2021, 5, 20), dt.datetime(2021, 5, 20), '{"items": []}'),
+                                   ("a", dt.date(2021, 5, 20), dt.datetime(2021, 5, 20), '{"items": []}'),
+                                   ("b", dt.date(2021, 5, 10), dt.datetime(2021, 5, 10), '{"items": []}')],
+                                  "acct_name string, month_end_date date, loaded_at timestamp_ntz, usage_payload string")
+    df = apply_snapshots(batch.limit(0), batch)
+    assert "Window" not in plan_of(df)
+    assert sorted((r.acct_name, r.month_end_date.day) for r in df.collect()) == [("a", 20), ("b", 10)]

@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import functions as F
 
-from cinemetry.operators import activity, audience, churn
+from cinemetry.operators import activity, audience, churn, quality
 from cinemetry.operators.relational import not_in
 from cinemetry.streaming.usage_snapshots import apply_snapshots
 
@@ -111,3 +111,9 @@ def test_snapshot_payloads_stay_out_of_windows(spark):
     df = apply_snapshots(batch.limit(0), batch)
     assert "Window" not in plan_of(df)
     assert sorted((r.acct_name, r.month_end_date.day) for r in df.collect()) == [("a", 20), ("b", 10)]
+
+
+def test_primary_keys_are_counted_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(quality, "PART_KEYS", 2)
+    df = spark.createDataFrame([(1, "a"), (1, "a"), (1, "b"), (2, "a"), (None, "a"), (None, "a"), (3, None)], "k long, v string")
+    assert quality.count_primary_key_violations(df, ["k", "v"]) == 5

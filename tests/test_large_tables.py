@@ -67,6 +67,12 @@ def test_not_in_leaves_large_table_in_place(spark):
     assert sorted(r.cust_id for r in df.collect()) == [8, 9]
 
 
+def counts_gathered_sales(df) -> bool:
+    """Whether sales are brought together by customer before any wide row of counts is held."""
+    plan = plan_of(df)
+    return -1 < plan.rfind("HashAggregate") < plan.find("REBALANCE_PARTITIONS_BY_COL")
+
+
 def test_prior_month_ratio_sorts_no_months(spark):
     df = activity.prior_month_ratio(activity.monthly_grid(sales(spark, VIEWS)))
     assert "Window" not in plan_of(df)
@@ -93,6 +99,10 @@ def test_rolling_share_sorts_no_months(spark):
     assert got == [(0.5, 0.5, 0.5), (1.0, 0.67, 0.67), (None, 0.67, 0.67), (1.0, 1.0, 0.75)]
 
 
+def test_trend_vs_prior_counts_gathered_sales(spark):
+    assert counts_gathered_sales(activity.trend_vs_prior(activity.monthly_grid(sales(spark, VIEWS))))
+
+
 def test_slow_down_leaves_sales_in_place(spark):
     rows = [(1, 1, "2020-12-31", 0.0), (2, 1, "2020-12-31", 0.0)]
     with static_plans(spark):

@@ -107,6 +107,10 @@ def test_rolling_sums_count_gathered_sales(spark):
     assert counts_gathered_sales(activity.rolling_sums(activity.monthly_grid(sales(spark, VIEWS))))
 
 
+def test_rolling_share_counts_gathered_sales(spark):
+    assert counts_gathered_sales(activity.rolling_share(activity.monthly_grid(sales(spark, VIEWS))))
+
+
 def test_slow_down_leaves_sales_in_place(spark):
     rows = [(1, 1, "2020-12-31", 0.0), (2, 1, "2020-12-31", 0.0)]
     with static_plans(spark):

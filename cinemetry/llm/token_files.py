@@ -33,8 +33,10 @@ DICTIONARY_BYTES = 1 << 16
 SAMPLE_DOCS = 1000  # documents that the dictionary is trained on, about
 SAMPLE_TEXT_BYTES = 20_000  # and the longest text among them
 
-_KEPT_WORDS = 700_000
-_TOGETHER_BYTES = 2_000_000
+_KEPT_WORDS = 500_000
+_KEPT_PIECES = 340_000
+_TOGETHER_BYTES = 1_000_000
+_TOGETHER_PIECES = 512  # the library takes over a hundred bytes for each letter of a text
 _PUNCTUATION = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum())
 _LETTERS = "".join(c for c in map(chr, range(97, 256)) if c.isalpha() and c.islower() and c not in "\xaa\xb5\xba")
 _WORD_ENDS = re.compile(f"(?<=[{_LETTERS}])(?=[{re.escape(_PUNCTUATION)}])")
@@ -60,7 +62,7 @@ class TextEncoder:
         parted = [f"{w[:-1].lower()} {w[-1]}" for w in glued]
         self._has_pieces = self._drops_blanks and self._ids([" ".join(glued)]) == self._ids([" ".join(parted)])
         self._zero = np.frombuffer(self._ids(["0"])[0], "<u4")
-        self._pieces = Remembered(self._learn_pieces)
+        self._pieces = Remembered(self._learn_pieces, _KEPT_PIECES)
         self._words = Remembered(self._learn_words, _KEPT_WORDS)
         self.width = 2 if self._library.get_vocab_size() <= 1 << 16 and (end_id or 0) < 1 << 16 else 4
 
@@ -68,16 +70,18 @@ class TextEncoder:
         return [np.array(e.ids, "<u4").tobytes() for e in self._library.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn_pieces(self, pieces: list[str]) -> list[bytes]:
-        """Ids of distinct pieces, encoded as one text with a zero between them.
+        """Ids of distinct pieces, encoded as short texts with a zero between the pieces.
 
         No other character gives the id of a zero, so pieces that hold one are encoded apart.
         """
         own = [p for p in pieces if "0" in p]
         found = dict(zip(own, self._ids(own), strict=True))
         rest = [p for p in pieces if "0" not in p]
-        ids = np.frombuffer(self._ids([" 0 ".join(rest)])[0], "<u4")
-        ends = np.append(np.flatnonzero(ids == self._zero[0]), len(ids)).tolist()
-        found.update(zip(rest, (ids[a:b].tobytes() for a, b in zip([0, *(e + 1 for e in ends)], ends)), strict=bool(rest)))
+        for at in range(0, len(rest), _TOGETHER_PIECES):
+            some = rest[at:at + _TOGETHER_PIECES]
+            ids = np.frombuffer(self._ids([" 0 ".join(some)])[0], "<u4")
+            ends = np.append(np.flatnonzero(ids == self._zero[0]), len(ids)).tolist()
+            found.update(zip(some, (ids[a:b].tobytes() for a, b in zip([0, *(e + 1 for e in ends)], ends)), strict=True))
         return [found[p] for p in pieces]
 
     def _learn_words(self, words: list[bytes]) -> list[bytes]:
@@ -98,7 +102,7 @@ class TextEncoder:
     def encode_all(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Little-endian 32-bit ids of each text, with the end id; null counts as empty.
 
-        Texts are taken together up to a few megabytes, so that the words new to
+        Texts are taken together up to a megabyte, so that the words new to
         all of them are learned at once.
         """
         if not self._drops_blanks:

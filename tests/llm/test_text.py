@@ -175,6 +175,17 @@ def test_words_encoded_in_pieces_match_the_library():
         assert memoryview(next(encoder.encode_all([text]))).cast("I").tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_new_words_reach_the_library_in_short_texts(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        vocabulary = file.read()
+    encoder, taken = token_files.TextEncoder(vocabulary, None), []
+    encode = encoder._ids
+    monkeypatch.setattr(encoder, "_ids", lambda texts: taken.extend(map(len, texts)) or encode(texts))
+    text = " ".join(f"w{i:b}".replace("0", "a").replace("1", "b") for i in range(20_000))
+    assert memoryview(next(encoder.encode_all([text]))).cast("I").tolist() == Tokenizer.from_str(vocabulary).encode(text, add_special_tokens=False).ids
+    assert max(taken) < 20_000 < len(text)
+
+
 def test_licenses_are_found_whatever_their_form(spark):
     mit = licenses.KNOWN["MIT"]
     texts = ["MIT Licence" + mit, "Copyright (c) 2001 A. Nobody\n\n" + mit.upper().replace("\n", "  \n"),

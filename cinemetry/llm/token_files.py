@@ -12,9 +12,12 @@ from __future__ import annotations
 
 import hashlib
 import re
+import struct
 from collections.abc import Iterable, Iterator
 from functools import reduce
+from itertools import product
 from operator import or_
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +36,7 @@ DICTIONARY_BYTES = 1 << 16
 SAMPLE_DOCS = 1000  # documents that the dictionary is trained on, about
 SAMPLE_TEXT_BYTES = 20_000  # and the longest text among them
 
-_KEPT_WORDS = 500_000
+_KEPT_WORDS = 690_000
 _KEPT_PIECES = 340_000
 _TOGETHER_BYTES = 1_000_000
 _TOGETHER_PIECES = 512  # the library takes over a hundred bytes for each letter of a text
@@ -55,12 +58,14 @@ class TextEncoder:
         self._library = Tokenizer.from_str(vocabulary)
         self._library.no_truncation()
         self._library.no_padding()
+        self._merges = self._library.model
         self._end = b"" if end_id is None else np.uint32(end_id).tobytes()
         self._marks = [t.content.encode().lower() for t in self._library.get_added_tokens_decoder().values()]
         self._drops_blanks = not self._ids([" \n\t"])[0] and not any(len(m.split()) != 1 for m in self._marks)
         glued = [f"{a.upper() if a.isascii() else a}x{a}{p}" for a in _LETTERS for p in _PUNCTUATION]
         parted = [f"{w[:-1].lower()} {w[-1]}" for w in glued]
         self._has_pieces = self._drops_blanks and self._ids([" ".join(glued)]) == self._ids([" ".join(parted)])
+        self._split_letters = self._can_split_letters()
         self._zero = np.frombuffer(self._ids(["0"])[0], "<u4")
         self._pieces = Remembered(self._learn_pieces, _KEPT_PIECES)
         self._words = Remembered(self._learn_words, _KEPT_WORDS)
@@ -69,14 +74,28 @@ class TextEncoder:
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self._library.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _can_split_letters(self) -> bool:
+        """Whether words of the letters a to z reach the vocabulary's merges whole and unchanged."""
+        word, known = "".join(map("".join, product(ascii_lowercase, repeat=2))), self._library
+        same = known.normalizer is None or known.normalizer.normalize_str(word) == word
+        whole = known.pre_tokenizer is not None and [w for w, _ in known.pre_tokenizer.pre_tokenize_str(word)] == [word]
+        return same and whole and not any(m.isalpha() for m in self._marks)
+
+    def _merge_letters(self, word: str) -> bytes:
+        ids = [t.id for t in self._merges.tokenize(word)]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
     def _learn_pieces(self, pieces: list[str]) -> list[bytes]:
-        """Ids of distinct pieces, encoded as short texts with a zero between the pieces.
+        """Ids of distinct lower-case pieces: of plain letters by the merges alone, of others as short texts.
 
-        No other character gives the id of a zero, so pieces that hold one are encoded apart.
+        These texts have a zero between the pieces.  No other character gives the
+        id of a zero, so pieces that hold one are encoded apart.
         """
-        own = [p for p in pieces if "0" in p]
-        found = dict(zip(own, self._ids(own), strict=True))
-        rest = [p for p in pieces if "0" not in p]
+        found = {p: self._merge_letters(p) for p in pieces if p.isascii() and p.isalpha()} if self._split_letters else {}
+        others = [p for p in pieces if p not in found]
+        own = [p for p in others if "0" in p]
+        found.update(zip(own, self._ids(own), strict=True))
+        rest = [p for p in others if "0" not in p]
         for at in range(0, len(rest), _TOGETHER_PIECES):
             some = rest[at:at + _TOGETHER_PIECES]
             ids = np.frombuffer(self._ids([" 0 ".join(some)])[0], "<u4")

@@ -181,7 +181,7 @@ def test_new_words_reach_the_library_in_short_texts(monkeypatch):
     encoder, taken = token_files.TextEncoder(vocabulary, None), []
     encode = encoder._ids
     monkeypatch.setattr(encoder, "_ids", lambda texts: taken.extend(map(len, texts)) or encode(texts))
-    text = " ".join(f"w{i:b}".replace("0", "a").replace("1", "b") for i in range(20_000))
+    text = " ".join(f"\u00e9{i:b}".replace("0", "a").replace("1", "b") for i in range(20_000))
     assert memoryview(next(encoder.encode_all([text]))).cast("I").tolist() == Tokenizer.from_str(vocabulary).encode(text, add_special_tokens=False).ids
     assert max(taken) < 20_000 < len(text)
 

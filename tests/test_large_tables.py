@@ -70,7 +70,7 @@ def test_not_in_leaves_large_table_in_place(spark):
 def counts_gathered_sales(df) -> bool:
     """Whether sales are brought together by customer before any wide row of counts is held."""
     plan = plan_of(df)
-    return -1 < plan.rfind("HashAggregate") < plan.find("REBALANCE_PARTITIONS_BY_COL")
+    return -1 < plan.rfind("HashAggregate") < plan.find("REPARTITION_BY_COL")
 
 
 def test_prior_month_ratio_sorts_no_months(spark):

@@ -11,6 +11,9 @@ so a run of about 170 windows travels as one row.
 2. Runs that are equal as a whole are repeated as a whole.
 3. Of runs that share an anchor but differ, one of each kind is compared
    window by window.
+
+Passages that are long in words but shorter than a window stay in the text.
+``shared_stretches`` counts them, so that they can be looked at.
 """
 
 from __future__ import annotations
@@ -27,6 +30,8 @@ from cinemetry.session import materialize
 
 WINDOW = 400
 ANCHOR = 64
+PASSAGE = 51  # words in a row that are always noticed where another document has them too
+STRETCH = 32  # fewer words in a row never are
 
 _SEGMENT = 1 << 20  # bytes hashed at once
 _ROOM = 21  # bits for a place in a segment with its overlap
@@ -191,6 +196,49 @@ def repeated_ranges(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
                 F.struct(start.alias("start"), (F.col("first") + F.col("high") + WINDOW - 1).alias("end")))).alias("spans")))
 
 
+def _word_hashes(raw: bytes) -> np.ndarray:
+    """A hash of each word, whatever white space stands between them."""
+    out, at = [np.zeros(0, np.uint64)], 0
+    while at < len(raw):
+        part = raw[at:at + _SEGMENT]
+        if at + _SEGMENT < len(raw):  # a word stays whole, unless it fills a segment
+            part = part[:max(part.rfind(b" "), part.rfind(b"\n")) + 1 or None]
+        letters = np.frombuffer(part, np.uint8)
+        edge = np.diff(np.pad(((letters != 32) & ((letters < 9) | (letters > 13))).astype(np.int8), 1))
+        out.append(_Hashes(part).of(np.flatnonzero(edge > 0), np.flatnonzero(edge < 0)))
+        at += len(part)
+    return np.concatenate(out)
+
+
+def _mark_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of the stretches in each passage, the one with the smallest hash."""
+    for batch in batches:
+        rows = []
+        for doc, text in zip(batch["doc"].to_pylist(), batch["text"], strict=True):
+            marks, size = _word_hashes((text.as_py() or "").encode()), 1
+            if len(marks) < PASSAGE:
+                continue
+            while size < STRETCH:
+                left = marks[:-size] * np.uint64(0x9E3779B97F4A7C15)
+                marks, size = (left ^ left >> np.uint64(32)) + marks[size:], 2 * size
+            least = np.unique(np.lib.stride_tricks.sliding_window_view(marks, PASSAGE - STRETCH + 1).min(1))
+            rows.append((least.view(np.int64), np.full(len(least), doc)))
+        if rows:
+            yield _batch("mark long, doc long", [np.concatenate(c) for c in zip(*rows, strict=True)])
+
+
+def shared_stretches(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """How many marked stretches of words each document shares with others: doc, n_shared.
+
+    Documents that have ``PASSAGE`` words in a row in common mark the same
+    stretch of ``STRETCH`` words in them, so comparing marks misses none.
+    Documents that share no mark have no row.
+    """
+    marks = _keyed(docs, key, text).where("doc is not null").mapInArrow(_mark_stretches, "mark long, doc long")
+    shared = marks.groupBy("mark").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
+    return marks.join(shared, "mark", "left_semi").groupBy("doc").agg(F.count("*").alias("n_shared"))
+
+
 def _merge(spans: list[dict] | None) -> list[tuple[int, int]]:
     out: list[tuple[int, int]] = []
     for span in spans or ():
@@ -213,11 +261,14 @@ def _cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
 
 
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Each document's bytes outside repeated passages: key, n_bytes, n_removed, n_spans, kept.
+    """Each document's bytes outside repeated passages: key, n_bytes, n_removed, n_spans, kept, n_shared.
 
     Both copies of a passage go.  ``kept`` is binary, as a cut may part the
     bytes of a character.  Null texts are empty, and texts shorter than a window stay whole.
+    ``n_shared`` also tells of passages that are too short to go, see :func:`shared_stretches`.
     """
-    joined = _keyed(docs, key, text).join(repeated_ranges(docs, key, text), "doc", "left")
+    joined = (_keyed(docs, key, text).join(repeated_ranges(docs, key, text), "doc", "left")
+              .join(shared_stretches(docs, key, text), "doc", "left"))
     cut = arrow_udf(_cut, "n_bytes long, n_removed long, n_spans long, kept binary").asNondeterministic()
-    return joined.select(F.col("doc").alias(key), cut("text", "spans").alias("r")).select(key, "r.*")
+    return joined.select(F.col("doc").alias(key), cut("text", "spans").alias("r"), F.coalesce("n_shared", F.lit(0).cast("long")).alias("n_shared")).select(
+        key, "r.*", "n_shared")

@@ -106,6 +106,23 @@ def test_repeats_match_brute_force(spark):
         assert (row.n_bytes, row.n_removed) == (len(t), len(gone))
 
 
+def test_passages_shorter_than_a_window_are_counted(spark):
+    r = random.Random(6)
+
+    def words(n):
+        return [random_text(r, r.randrange(3, 7), "abcdefgh") for _ in range(n)]
+
+    def around(passage, blank=" "):
+        return " ".join(words(r.randrange(90))) + " " + blank.join(passage) + " " + " ".join(words(r.randrange(90)))
+
+    shared, short, own = [words(repeats.PASSAGE) for _ in range(20)], words(repeats.STRETCH - 1), words(repeats.PASSAGE)
+    texts = [around(p, blank) for p in shared for blank in (" ", "\n")]
+    clean = [None, "", around(short), around(short), " ".join(own + words(60) + own), " ".join(words(500))]
+    found = {x.doc_id: x for x in repeats.without_repeats(documents(spark, texts + clean)).collect()}
+    assert [found[i].n_shared > 0 for i in range(len(found))] == [True] * len(texts) + [False] * len(clean)
+    assert all(found[i].n_removed == 0 for i in range(len(texts)))
+
+
 def test_simhash_groups_match_all_pairs(spark):
     r = random.Random(5)
     base = [random_text(r, 1500, "abcdefg ") for _ in range(12)]
